@@ -102,7 +102,7 @@ class Warehouse:
         return sorted(r[0] for r in lookup.where(~F.col("processed")).select("batch_hour").collect())
 
     def load(self, lake: Lake, readings: DataFrame, batches: list[str],
-             on_step=None) -> DataFrame:
+             on_step=None, mark_ledger: bool = True) -> DataFrame:
         """Transform, check, upsert, report and mark the given batches.
 
         ``readings`` are typed readings of exactly those batches.  Order of
@@ -127,10 +127,11 @@ class Warehouse:
         reports = run_reports(saved, lake.table("stage_log"), lake.run_ts)
         append_history(self.spark, self.history_path, reports)
         step("generate_report")
-        paths = self.spark.createDataFrame([(b,) for b in batches], "batch_hour string")
-        mark_processed(self.spark, self.ledger_path,
-                       paths.select(raw_file_path("batch_hour").alias("path")))
-        step("mark_ledger")
+        if mark_ledger:
+            paths = self.spark.createDataFrame([(b,) for b in batches], "batch_hour string")
+            mark_processed(self.spark, self.ledger_path,
+                           paths.select(raw_file_path("batch_hour").alias("path")))
+            step("mark_ledger")
         return (self.spark.read.parquet(self.history_path)
                 .where(F.col(settings.BATCH_COLUMN).isin(batches))
                 .select(settings.BATCH_COLUMN, *REPORT_COLUMNS))
