@@ -107,8 +107,8 @@ def anomaly_condition(temp, humid,
                       hot: float = settings.HOT_THRESHOLD,
                       cold: float = settings.COLD_THRESHOLD,
                       dry: float = settings.DRY_THRESHOLD) -> Column:
-    """Too hot, too cold or too dry; a missing value never qualifies."""
-    t, h = _col(temp), _col(humid)
+    """Too hot, too cold or too dry; a missing (null or NaN) value never qualifies."""
+    t, h = nan_to_null(temp), nan_to_null(humid)
     return F.coalesce(t > F.lit(hot), F.lit(False)) | \
         F.coalesce(t < F.lit(cold), F.lit(False)) | \
         F.coalesce(h < F.lit(dry), F.lit(False))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorflow import settings
-from sensorflow.functions.scalar import timestamp_literal
+from sensorflow.functions.scalar import nan_to_null, timestamp_literal
 from sensorflow.operators.enrich import utc_now
 
 ISSUE_COLUMNS = ("issue_type", "column", "count", "description")
@@ -75,7 +75,7 @@ def batch_check_counts(df: DataFrame, scope=(settings.BATCH_COLUMN,),
         issues.append(("calibration_check", "calibrated_temperature/humidity", F.lit(0).cast("long"),
                        F.lit("Missing calibrated columns"), F.lit(True)))
     if "outlier_check" in checks and has_calibrated:
-        t, h = F.col(CALIBRATED[0]), F.col(CALIBRATED[1])
+        t, h = nan_to_null(CALIBRATED[0]), nan_to_null(CALIBRATED[1])
         aggs["_hot_cold"] = F.count_if((t > settings.HOT_THRESHOLD) | (t < settings.COLD_THRESHOLD))
         aggs["_dry"] = F.count_if(h < settings.DRY_THRESHOLD)
         for name, c, word in (("_hot_cold", CALIBRATED[0], "temperature"),
@@ -130,7 +130,7 @@ def quality_report(df: DataFrame, validation_ts=None, scope=(settings.BATCH_COLU
 def outlier_rows(df: DataFrame, column: str, low: float | None, high: float | None
                  ) -> DataFrame:
     """Rows whose ``column`` lies strictly below ``low`` or above ``high``."""
-    c = F.col(column)
+    c = nan_to_null(column)
     cond = F.lit(False)
     if low is not None:
         cond = cond | (c < F.lit(low))
