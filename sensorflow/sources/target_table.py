@@ -13,6 +13,7 @@ moves partition columns last) is stored as a table property.
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,21 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+@contextmanager
+def overwrite_mode(spark: SparkSession, mode: str):
+    """Run table inserts with ``partitionOverwriteMode`` set, then restore it.
+
+    ``insertInto`` takes the mode from the session, not from write options.
+    """
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, mode)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to ``path`` completed (its success marker is readable)."""
     try:
@@ -105,23 +121,21 @@ class TelemetryTable:
         if emptied_dates:
             dynamic_part = staged.where(~F.col("event_date").isin(emptied_dates)
                                         | F.col("event_date").isNull())
-        (dynamic_part.select(*physical).write.option("partitionOverwriteMode", "dynamic")
-         .insertInto(self.name, overwrite=True))
+        with overwrite_mode(self.spark, "dynamic"):
+            dynamic_part.select(*physical).write.insertInto(self.name, overwrite=True)
         if emptied_dates:
             view = f"staged_{uuid.uuid4().hex[:10]}"
             staged.createOrReplaceTempView(view)
             data_cols = ", ".join(_quote(c) for c in physical if c != "event_date")
-            previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
             try:
                 for d in emptied_dates:
-                    self.spark.sql(
-                        f"INSERT OVERWRITE TABLE {_quote(self.name)} "
-                        f"PARTITION (event_date = DATE'{d.isoformat()}', device_type) "
-                        f"SELECT {data_cols} FROM {view} "
-                        f"WHERE event_date = DATE'{d.isoformat()}'")
+                    with overwrite_mode(self.spark, "static"):
+                        self.spark.sql(
+                            f"INSERT OVERWRITE TABLE {_quote(self.name)} "
+                            f"PARTITION (event_date = DATE'{d.isoformat()}', device_type) "
+                            f"SELECT {data_cols} FROM {view} "
+                            f"WHERE event_date = DATE'{d.isoformat()}'")
             finally:
-                self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
                 self.spark.catalog.dropTempView(view)
         self.spark.catalog.refreshTable(self.name)
 
@@ -193,7 +207,8 @@ def compact(table: TelemetryTable, staging_path: str, partitions=None,
     content = spread.drop("_rows", "_pieces")
     staged_rows = staged(spark, staging_path, lambda: content)
     physical = spark.table(table.name).columns
-    (staged_rows.repartition(*settings.PARTITION_COLUMNS, "_piece")
-     .select(*physical).write.option("partitionOverwriteMode", "dynamic")
-     .option("maxRecordsPerFile", target_rows).insertInto(table.name, overwrite=True))
+    with overwrite_mode(spark, "dynamic"):
+        (staged_rows.repartition(*settings.PARTITION_COLUMNS, "_piece")
+         .select(*physical).write.option("maxRecordsPerFile", target_rows)
+         .insertInto(table.name, overwrite=True))
     spark.catalog.refreshTable(table.name)

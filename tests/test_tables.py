@@ -77,3 +77,16 @@ def test_table_upsert_replay_and_type_change(spark):
     assert b_types == {"irrigation"}
     parts = {(r.event_date, r.device_type) for r in table.read().collect()}
     assert (D, "irrigation") in parts
+
+
+def test_upsert_leaves_untouched_dates_alone(spark):
+    target, batch = _frames(spark)
+    other_day = spark.createDataFrame([("Z", dt.datetime(2025, 7, 1, 1), "soil", 9.0,
+                                        dt.date(2025, 7, 1))], TARGET)
+    location = new_work_dir(spark, "test-dates")
+    table = TelemetryTable.create(spark, f"{location}/t", target.unionByName(other_day))
+    upsert(table, batch, f"{location}/s1")
+    later = batch.where("device_id = 'B'").withColumn("batch_hour", batch.batch_hour.substr(1, 1))
+    upsert(table, later, f"{location}/s2")
+    assert table.read().where("device_id = 'Z'").count() == 1
+    assert table.read().where("device_id = 'C'").count() == 1
