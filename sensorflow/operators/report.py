@@ -116,3 +116,8 @@ def run_duration_trends(history: DataFrame) -> DataFrame:
                  F.avg("transform_data_duration_sec").alias("mean_transform_sec"),
                  F.avg("load_to_iceberg_duration_sec").alias("mean_load_sec"),
                  F.count_if(timed).alias("timed_runs")))
+
+
+def history_rows(reports: DataFrame) -> DataFrame:
+    """Run reports in the run history's form: the run time as ISO text."""
+    return reports.withColumn("run_ts", F.date_format("run_ts", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"))

@@ -19,7 +19,7 @@ from sensorflow import settings
 from sensorflow.functions.scalar import raw_file_path
 from sensorflow.operators.analytics import ledger_lookup
 from sensorflow.operators.quality import quality_report
-from sensorflow.operators.report import REPORT_COLUMNS, run_reports
+from sensorflow.operators.report import REPORT_COLUMNS, history_rows, run_reports
 from sensorflow.operators.tables import (conform, delete_matching_keys, keyed,
                                          latest_batch_rows)
 from sensorflow.plans.lake import Lake
@@ -125,7 +125,7 @@ class Warehouse:
         upsert(self.table, saved, self.staging_path(batches))
         step("load_to_iceberg")
         reports = run_reports(saved, lake.table("stage_log"), lake.run_ts)
-        append_history(self.spark, self.history_path, reports)
+        append_history(self.spark, self.history_path, history_rows(reports))
         step("generate_report")
         if mark_ledger:
             paths = self.spark.createDataFrame([(b,) for b in batches], "batch_hour string")
@@ -134,6 +134,7 @@ class Warehouse:
             step("mark_ledger")
         return (self.spark.read.parquet(self.history_path)
                 .where(F.col(settings.BATCH_COLUMN).isin(batches))
+                .withColumn("run_ts", F.col("run_ts").cast("timestamp_ntz"))
                 .select(settings.BATCH_COLUMN, *REPORT_COLUMNS))
 
     def run_hour(self, lake: Lake, batch_hour: str, on_step=None) -> DataFrame:

@@ -9,7 +9,8 @@ from sensorflow import settings
 from sensorflow.operators import analytics as A
 from sensorflow.operators.quality import (issue_counts, outlier_rows, quality_issues,
                                           quality_report, quarantine_reasons)
-from sensorflow.operators.report import (anomaly_count, record_counts, run_duration_trends,
+from sensorflow.operators.report import (anomaly_count, history_rows, record_counts,
+                                         run_duration_trends,
                                          run_reports, stage_attempt_seconds, stage_durations,
                                          stage_retry_report)
 from sensorflow.operators.tables import keyed, merge_source
@@ -108,10 +109,6 @@ def run_report_job(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
     return reports
 
 
-def history_rows(reports: DataFrame) -> DataFrame:
-    """Run reports in the history's form: the run time as ISO text."""
-    return reports.withColumn("run_ts", F.date_format("run_ts", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"))
-
 
 def run_history_append_job(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
     """The run history after appending every batch's report (once per batch)."""
