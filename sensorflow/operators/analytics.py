@@ -16,14 +16,10 @@ from pyspark.sql import functions as F
 from sensorflow import settings
 from sensorflow.functions.scalar import (anomaly_condition, batch_hour_start,
                                          decimal_text_to_double, raw_file_path)
+from sensorflow.operators import sequences as seq
 from sensorflow.operators.enrich import sized_for_broadcast
 from sensorflow.sources.config import with_export_date
 
-def _micros(ts) -> "F.Column":
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_diff("MICROSECOND", epoch, F.col(ts) if isinstance(ts, str) else ts)
-
-
 def _keyed(df: DataFrame) -> DataFrame:
     return df.where(F.col("device_id").isNotNull() & F.col("event_ts").isNotNull())
 
@@ -119,14 +115,13 @@ def config_changes(configs: DataFrame) -> DataFrame:
 
 
 def silence_gaps(readings: DataFrame, gap_hours: float = 6.0) -> DataFrame:
-    """Consecutive distinct measurement times of a device more than ``gap_hours`` apart."""
+    """Consecutive distinct measurement times of a device more than ``gap_hours`` apart.
+
+    Split by device-day (see :mod:`sensorflow.operators.sequences`), so a
+    busy device's history is spread over many tasks.
+    """
     times = _keyed(readings).select("device_id", "event_ts").distinct()
-    w = Window.partitionBy("device_id").orderBy("event_ts")
-    paired = times.withColumn("gap_start", F.lag("event_ts").over(w))
-    span = _micros("event_ts") - _micros("gap_start")
-    return (paired.where(span > F.lit(int(gap_hours * 3600 * 1_000_000)))
-            .select("device_id", "gap_start", F.col("event_ts").alias("gap_end"),
-                    (span.cast("double") / F.lit(3_600_000_000.0)).alias("gap_hours")))
+    return seq.silence_gaps(times, int(gap_hours * 3600 * 1_000_000))
 
 
 def missing_hours(readings: DataFrame) -> DataFrame:
@@ -176,26 +171,34 @@ def anomaly_cube(enriched: DataFrame) -> DataFrame:
                                                                "anomalies")
 
 
-def top_anomalous_devices(enriched: DataFrame, k: int = 5) -> DataFrame:
-    """Per date, the ``k`` devices with most anomalous rows (ties by device id)."""
+def top_anomalous_devices(enriched: DataFrame, k: int = 5, salts: int = 64) -> DataFrame:
+    """Per date, the ``k`` devices with most anomalous rows (ties by device id).
+
+    Two-stage top-k: devices are hashed into ``salts`` groups per date and
+    each group keeps its own top ``k``; the final ranking sorts at most
+    ``k * salts`` rows per date, however many devices report.
+    """
     per_device = (enriched.where(F.col("device_id").isNotNull() & F.col("event_date").isNotNull())
                   .groupBy("event_date", "device_id")
                   .agg(F.count_if("anomaly_flag").alias("anomalies"))
                   .where(F.col("anomalies") > 0))
-    w = Window.partitionBy("event_date").orderBy(F.desc("anomalies"), F.asc("device_id"))
-    ranked = per_device.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    order = (F.desc("anomalies"), F.asc("device_id"))
+    salted = per_device.withColumn("_salt", F.pmod(F.xxhash64("device_id"), F.lit(salts)))
+    local = (salted.withColumn("_r", F.row_number().over(
+        Window.partitionBy("event_date", "_salt").orderBy(*order))).where(F.col("_r") <= k))
+    ranked = local.withColumn("rank", F.row_number().over(
+        Window.partitionBy("event_date").orderBy(*order))).where(F.col("rank") <= k)
     return ranked.select("event_date", "rank", "device_id", "anomalies")
 
 
 def anomaly_episodes(rows: DataFrame) -> DataFrame:
     """Maximal runs of consecutive flagged rows per device, with span and peak.
 
-    Each row's run id is the number of unflagged rows before it; flagged
-    rows sharing a run id form one episode.
+    Each row's run id is the number of unflagged rows before it (counted
+    per device-day plus earlier days); flagged rows sharing a run id form
+    one episode, reduced by a grouped aggregate.
     """
-    w = (Window.partitionBy("device_id").orderBy("event_ts")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    marked = rows.withColumn("_run", F.sum(F.when(F.col("anomaly_flag"), 0).otherwise(1)).over(w))
+    marked = seq.flagged_runs(rows)
     return (marked.where("anomaly_flag").groupBy("device_id", "_run")
             .agg(F.min("event_ts").alias("episode_start"), F.max("event_ts").alias("episode_end"),
                  F.count(F.lit(1)).alias("readings"),
@@ -216,26 +219,24 @@ def ewma(rows: DataFrame, alpha: float = 0.3, value: str = "calibrated_temperatu
 
     ``s = alpha * x + (1 - alpha) * s`` over non-null values, starting at the
     first value; null values leave ``s`` unchanged.  Weights of values more
-    than :func:`ewma_horizon` steps back are below double precision, so
-    each value folds only that many recent values (a bounded rows frame
-    over the non-null values) instead of the device's whole history; rows
+    than :func:`ewma_horizon` steps back are below double precision, so each
+    value folds only that many recent values.  Values are numbered per
+    device in two levels and cut into chunks with a halo of the previous
+    chunk's last values, so no task holds a device's whole history; rows
     with a null value carry the last average forward.  Rows are identified
     by ``(device_id, event_ts)``, one row per key.
     """
     n = ewma_horizon(alpha)
-    order = Window.partitionBy("device_id").orderBy("event_ts")
     a = F.lit(alpha)
 
     def step(acc, x):
         return F.when(acc.isNull(), x).otherwise(a * x + (F.lit(1.0) - a) * acc)
-    values = rows.where(F.col(value).isNotNull()).select("device_id", "event_ts", value)
-    recent = F.collect_list(F.col(value)).over(order.rowsBetween(-(n - 1), Window.currentRow))
-    folded = values.select("device_id", "event_ts",
-                           F.aggregate(recent, F.lit(None).cast("double"), step).alias("_s"))
-    carried = F.last("_s", ignorenulls=True).over(
-        order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (rows.join(folded, ["device_id", "event_ts"], "left")
-            .withColumn(out, carried).drop("_s"))
+    positioned = seq.device_positions(rows.select("device_id", "event_ts", value), value)
+    recent = seq.chunked_recent(positioned, value, n)
+    folded = recent.select("device_id", "event_ts",
+                           F.aggregate("_recent", F.lit(None).cast("double"), step).alias("_s"))
+    joined = rows.join(folded, ["device_id", "event_ts"], "left")
+    return seq.carry_forward(joined, "_s", out).drop("_s")
 
 
 def stale_type_rows(table: DataFrame) -> DataFrame:
@@ -387,16 +388,25 @@ def recalibrate_stored(stored: DataFrame, config: DataFrame) -> DataFrame:
 def batch_schema_drift(readings: DataFrame) -> DataFrame:
     """Per hourly file: which optional columns it fills, and how many are new.
 
-    The ordered comparison runs over one row per file (bounded by the
-    number of hours), after the per-file aggregate.
+    The previous file comes from a window over the files of the same day;
+    the first file of a day takes the last file of the previous day that
+    has files, from a window over one row per day.
     """
     per_file = readings.groupBy("batch_hour").agg(
         F.bool_or(F.col("battery_pct").isNotNull()).alias("has_battery_pct"),
         F.bool_or(F.col("firmware").isNotNull()).alias("has_firmware"))
-    w = Window.orderBy("batch_hour")
-    prev_b = F.lag("has_battery_pct").over(w)
-    prev_f = F.lag("has_firmware").over(w)
-    new = (F.when(F.col("has_battery_pct") & ~F.coalesce(prev_b, F.lit(True)), 1).otherwise(0)
-           + F.when(F.col("has_firmware") & ~F.coalesce(prev_f, F.lit(True)), 1).otherwise(0))
-    return per_file.select("batch_hour", "has_battery_pct", "has_firmware",
-                           new.cast("int").alias("new_columns"))
+    per_file = per_file.withColumn("_day", F.substring("batch_hour", 1, 10))
+    last_of_day = per_file.groupBy("_day").agg(
+        F.max_by(F.struct("has_battery_pct", "has_firmware"), "batch_hour").alias("_last"))
+    prev_day = last_of_day.withColumn(
+        "_prev_day", F.lag("_last").over(Window.orderBy("_day"))).drop("_last")
+    w = Window.partitionBy("_day").orderBy("batch_hour")
+    prev = F.coalesce(F.lag(F.struct("has_battery_pct", "has_firmware")).over(w),
+                      F.col("_prev_day"))
+    marked = per_file.join(prev_day, "_day").withColumn("_prev", prev)
+    new = (F.when(F.col("has_battery_pct") & ~F.coalesce("_prev.has_battery_pct", F.lit(True)), 1)
+           .otherwise(0)
+           + F.when(F.col("has_firmware") & ~F.coalesce("_prev.has_firmware", F.lit(True)), 1)
+           .otherwise(0))
+    return marked.select("batch_hour", "has_battery_pct", "has_firmware",
+                         new.cast("int").alias("new_columns"))

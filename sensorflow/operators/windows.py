@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorflow import settings
+from sensorflow.operators.sequences import seven_day_means
 
 TEMP, HUMID = "calibrated_temperature", "calibrated_humidity"
 
@@ -82,15 +83,15 @@ def device_time_order(df: DataFrame, scope=(settings.BATCH_COLUMN,)) -> DataFram
 def time_range_mean(df: DataFrame, days: int = 7) -> DataFrame:
     """Mean calibrated values over the ``days`` days up to each reading, per device.
 
-    A range frame on the reading time in microseconds: every row of the
-    device whose time lies in ``[t - days, t]`` counts, ties included.
+    Every row of the device whose time lies in ``[t - days, t]`` counts,
+    ties included.  Computed per device-day with per-day sums carried
+    across days (:func:`sensorflow.operators.sequences.seven_day_means`),
+    so a busy device is not one task; rows with a null device or time get
+    null means.
     """
-    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
-                              F.col("event_ts"))
-    span = days * 24 * 3600 * 1_000_000
-    w = Window.partitionBy("device_id").orderBy("_t").rangeBetween(-span, 0)
-    guard = F.col("device_id").isNotNull() & F.col("event_ts").isNotNull()
-    return (df.withColumn("_t", micros)
-            .withColumns({"mean_7d_temp": F.when(guard, F.avg(TEMP).over(w)),
-                          "mean_7d_humid": F.when(guard, F.avg(HUMID).over(w))})
-            .drop("_t"))
+    keyed = F.col("device_id").isNotNull() & F.col("event_ts").isNotNull()
+    means = seven_day_means(df.where(keyed), {"mean_7d_temp": TEMP, "mean_7d_humid": HUMID},
+                            days)
+    rest = df.where(~keyed).withColumns({"mean_7d_temp": F.lit(None).cast("double"),
+                                         "mean_7d_humid": F.lit(None).cast("double")})
+    return means.unionByName(rest)

@@ -55,3 +55,20 @@ CASES = [
 def test_matches_reference_sql(spark, request, lake, job, sql):
     root = request.getfixturevalue(lake)
     assert_matches_sql(job(spark, root), root, sql, tol=1e-7)
+
+
+def test_ewma_matches_sequential_fold(spark, small):
+    rows = R.ewma_temperature_job(spark, small).collect()
+    by_device = {}
+    for r in sorted(rows, key=lambda r: (r.device_id, r.event_ts)):
+        by_device.setdefault(r.device_id, []).append(r)
+    for device_rows in by_device.values():
+        s = None
+        for r in device_rows:
+            x = r.calibrated_temperature
+            if x is not None:
+                s = x if s is None else 0.3 * x + 0.7 * s
+            if s is None:
+                assert r.ewma_temp is None
+            else:
+                assert abs(r.ewma_temp - s) <= 1e-9 * max(1.0, abs(s)), (r, s)
