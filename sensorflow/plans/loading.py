@@ -24,19 +24,24 @@ from sensorflow.operators.tables import (conform, delete_matching_keys, keyed,
                                          latest_batch_rows)
 from sensorflow.plans.lake import Lake
 from sensorflow.plans.transform import write_enriched
-from sensorflow.session import new_work_dir
+from sensorflow.session import checkpoint_root, new_work_dir
 from sensorflow.sources.files import (append_history, init_history, init_ledger,
                                       mark_processed, read_ledger)
 from sensorflow.sources.readings import backfill_scan, hourly_scan
 from sensorflow.sources.target_table import TelemetryTable, staged
 
 
-def upsert(table: TelemetryTable, enriched: DataFrame, staging_path: str) -> list:
+def upsert(table: TelemetryTable, enriched: DataFrame, staging_path: str,
+           materialize: bool = True) -> list:
     """Apply enriched batches to the table in batch order (delete by key, insert all).
 
     Adds the columns the batches bring, then rewrites only the event dates
     the batches touch: kept rows of those dates plus, per key, the rows of
-    its latest batch, plus every null-key row.  Returns the evolved fields.
+    its latest batch, plus every null-key row.  With ``materialize`` the
+    incoming rows are checkpointed once (to the shared checkpoint folder),
+    so finding the touched dates and staging do not recompute them; pass
+    False when ``enriched`` is already a cheap read of saved rows.
+    Returns the evolved fields.
     """
     spark = table.spark
     fields = table.evolve(enriched.schema)
@@ -44,6 +49,9 @@ def upsert(table: TelemetryTable, enriched: DataFrame, staging_path: str) -> lis
 
     def build():
         incoming = conform(latest_batch_rows(enriched), schema)
+        if materialize:
+            checkpoint_root(spark)
+            incoming = incoming.checkpoint(eager=True)
         dates = [r[0] for r in incoming.select("event_date").distinct().collect()]
         current = table.read().where(
             F.col("event_date").isin([d for d in dates if d is not None])
@@ -122,7 +130,7 @@ class Warehouse:
         (issues.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(settings.BATCH_COLUMN).parquet(self.issues_path))
         step("validate_data")
-        upsert(self.table, saved, self.staging_path(batches))
+        upsert(self.table, saved, self.staging_path(batches), materialize=False)
         step("load_to_iceberg")
         reports = run_reports(saved, lake.table("stage_log"), lake.run_ts)
         append_history(self.spark, self.history_path, history_rows(reports))

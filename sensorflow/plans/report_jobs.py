@@ -105,8 +105,10 @@ def run_report_job(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
     reports = run_reports(lake.enriched(), lake.table("stage_log"), lake.run_ts)
     path = new_work_dir(spark, "history")
     init_history(spark, path, lake.table("run_history"))
-    append_history(spark, path, history_rows(reports))
-    return reports
+    history = append_history(spark, path, history_rows(reports))
+    return (history.where(F.col("batch_hour").isNotNull())
+            .withColumn("run_ts", F.col("run_ts").cast("timestamp_ntz"))
+            .select(*reports.columns))
 
 
 
