@@ -17,6 +17,7 @@ from sensorflow.operators.tables import keyed, merge_source
 from sensorflow.plans.lake import Lake
 from sensorflow.session import new_work_dir
 from sensorflow.operators.enrich import sized_for_broadcast
+from sensorflow.operators.modeling import behaviour_clusters, hourly_series, seasonal_forecast
 from sensorflow.sources.files import (append_history, csv_export, init_history, init_ledger,
                                       mark_processed, parquet_roundtrip)
 
@@ -301,3 +302,13 @@ def ingest_pending(spark: SparkSession, lake: Lake, work: str) -> DataFrame:
     counts = landed.collect()
     mark_processed(spark, f"{work}/ledger", pending.select("path"))
     return spark.createDataFrame(counts, "batch_hour string, path string, rows bigint")
+
+
+def device_behaviour_clusters_job(spark: SparkSession, root: str) -> DataFrame:
+    """Devices clustered by calibrated behaviour, with odd ones marked."""
+    return behaviour_clusters(Lake(spark, root).enriched())
+
+
+def temperature_forecast_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each device's calibrated temperature forecast for its next six hours."""
+    return seasonal_forecast(hourly_series(Lake(spark, root).enriched()))
