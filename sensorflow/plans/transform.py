@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from sensorflow import settings
 from sensorflow.operators.enrich import (anomaly_flag, audit_stamp, calibrate,
                                          enrich_with_config, with_event_date_hour)
-from sensorflow.operators.windows import (day_average, device_scoped, hour_average,
-                                          rolling_average)
+from sensorflow.operators.windows import (chunked_rolling, day_average, device_scoped,
+                                          hot_means, hour_average, rolling_average, split_hot)
 
 ENRICHED_COLUMNS = (
     "batch_hour", "file_row", "device_id", "event_ts", "temperature", "humidity",
@@ -35,17 +35,24 @@ def calibrated_readings(readings: DataFrame, config: DataFrame,
 
 def transform_telemetry(readings: DataFrame, config: DataFrame, run_ts=None,
                         scope=(settings.BATCH_COLUMN,),
-                        broadcast_max_rows: int | None = settings.BROADCAST_MAX_ROWS
-                        ) -> DataFrame:
+                        broadcast_max_rows: int | None = settings.BROADCAST_MAX_ROWS,
+                        hot_group_rows: int | None = settings.HOT_GROUP_ROWS) -> DataFrame:
     """Enrich typed readings: calibration, per-batch device means, anomaly flag.
 
     ``readings`` are typed readings of any number of batches and ``config``
     the typed configuration.  Columns beyond the enriched ones that the
-    readings carry pass through at the end.
+    readings carry pass through at the end.  A device whose rows in one
+    batch exceed ``hot_group_rows`` is not windowed in one task: its hour
+    and day means come from broadcast aggregates and its rolling means from
+    row chunks (None turns the split off).
     """
     base = audit_stamp(calibrated_readings(readings, config, broadcast_max_rows), run_ts)
-    scoped = device_scoped(base, scope)
-    out = anomaly_flag(rolling_average(day_average(hour_average(scoped, scope), scope), scope))
+    normal, hot = split_hot(base, [*scope, "device_id"], hot_group_rows)
+    scoped = device_scoped(normal, scope)
+    out = rolling_average(day_average(hour_average(scoped, scope), scope), scope)
+    if hot is not None:
+        out = out.unionByName(chunked_rolling(hot_means(hot, scope), scope))
+    out = anomaly_flag(out)
     extra = [c for c in out.columns if c not in ENRICHED_COLUMNS]
     return out.select(*ENRICHED_COLUMNS, *extra)
 

@@ -38,5 +38,9 @@ PARTITION_COLUMNS = ("event_date", "device_type")
 # device join; larger configurations are joined by a shuffle.
 BROADCAST_MAX_ROWS = 500_000
 
+# A device with more rows than this in one batch is split across tasks
+# instead of being windowed as one group.
+HOT_GROUP_ROWS = 2_000_000
+
 # Target file size for compaction.
 COMPACT_TARGET_BYTES = 512 * 1024 * 1024

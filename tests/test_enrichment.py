@@ -136,3 +136,27 @@ def test_partition_count_does_not_change_results(spark, small):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     key = lambda r: (r["batch_hour"], r["file_row"], str(r["scale"]), str(r["offset"]))
     assert sorted(base, key=key) == sorted(other, key=key)
+
+
+def test_hot_group_split_gives_same_values(spark):
+    readings, config = _edge_batch(spark)
+    plain = transform_telemetry(readings, config, RUN_TS, hot_group_rows=None)
+    split = transform_telemetry(readings, config, RUN_TS, hot_group_rows=2)
+    key = lambda r: (r["file_row"], str(r["scale"]))
+    assert sorted(plain.collect(), key=key) == sorted(split.collect(), key=key)
+
+
+@pytest.mark.parametrize("lake", ["small", "odd"])
+def test_hot_group_split_matches_reference_sql(spark, request, lake):
+    from sensorflow.operators.windows import chunked_rolling, hot_means
+    from sensorflow.plans.lake import Lake
+    root = request.getfixturevalue(lake)
+    lk = Lake(spark, root, RUN_TS)
+    out = transform_telemetry(lk.typed_readings(), lk.typed_config(), RUN_TS, hot_group_rows=3)
+    assert_matches_sql(out, root, S.ENRICHED_READINGS_SQL, drop=("ingestion_ts",))
+    # chunks just longer than the frame force frames across chunk boundaries
+    base = lk.calibrated().withColumn("ingestion_ts", F.lit(None).cast("timestamp_ntz"))
+    tiny = chunked_rolling(hot_means(base), chunk=7)
+    cols = ["batch_hour", "file_row", "device_id", "scale", "offset", "event_ts",
+            "rolling_7d_temp", "rolling_7d_humid"]
+    assert_matches_sql(tiny.select(*cols), root, S.ROLLING_AVERAGES_SQL)
