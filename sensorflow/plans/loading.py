@@ -24,7 +24,7 @@ from sensorflow.operators.tables import (conform, delete_matching_keys, keyed,
                                          latest_batch_rows)
 from sensorflow.plans.lake import Lake
 from sensorflow.plans.transform import write_enriched
-from sensorflow.session import checkpoint_root, new_work_dir
+from sensorflow.session import new_work_dir
 from sensorflow.sources.files import (append_history, init_history, init_ledger,
                                       mark_processed, read_ledger)
 from sensorflow.sources.readings import backfill_scan, hourly_scan
@@ -38,8 +38,8 @@ def upsert(table: TelemetryTable, enriched: DataFrame, staging_path: str,
     Adds the columns the batches bring, then rewrites only the event dates
     the batches touch: kept rows of those dates plus, per key, the rows of
     its latest batch, plus every null-key row.  With ``materialize`` the
-    incoming rows are checkpointed once (to the shared checkpoint folder),
-    so finding the touched dates and staging do not recompute them; pass
+    incoming rows are written once as Parquet next to the staging, so
+    finding the touched dates and staging do not recompute them; pass
     False when ``enriched`` is already a cheap read of saved rows.
     Returns the evolved fields.
     """
@@ -50,8 +50,7 @@ def upsert(table: TelemetryTable, enriched: DataFrame, staging_path: str,
     def build():
         incoming = conform(latest_batch_rows(enriched), schema)
         if materialize:
-            checkpoint_root(spark)
-            incoming = incoming.checkpoint(eager=True)
+            incoming = staged(spark, f"{staging_path.rstrip('/')}-incoming", lambda: incoming)
         dates = [r[0] for r in incoming.select("event_date").distinct().collect()]
         current = table.read().where(
             F.col("event_date").isin([d for d in dates if d is not None])

@@ -37,7 +37,7 @@ def latest_config(listing: DataFrame) -> DataFrame:
 
 
 def latest_config_path(listing: DataFrame) -> str:
-    """The newest export path as a value (one small row to the driver)."""
+    """The newest export path as a value (one small row to the Spark driver)."""
     return latest_config(listing).collect()[0][0]
 
 

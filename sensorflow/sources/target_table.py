@@ -67,7 +67,8 @@ class TelemetryTable:
                name: str | None = None) -> "TelemetryTable":
         """Create the table at ``location`` from ``rows`` (their schema and content)."""
         name = name or f"telemetry_{uuid.uuid4().hex[:10]}"
-        (rows.write.mode("errorifexists").partitionBy(*settings.PARTITION_COLUMNS)
+        (rows.hint("rebalance", *settings.PARTITION_COLUMNS)
+         .write.mode("errorifexists").partitionBy(*settings.PARTITION_COLUMNS)
          .option("path", location).saveAsTable(name))
         table = cls(spark, name, location)
         table._set_order([f.name for f in rows.schema.fields])
@@ -122,7 +123,8 @@ class TelemetryTable:
             dynamic_part = staged.where(~F.col("event_date").isin(emptied_dates)
                                         | F.col("event_date").isNull())
         with overwrite_mode(self.spark, "dynamic"):
-            dynamic_part.select(*physical).write.insertInto(self.name, overwrite=True)
+            (dynamic_part.hint("rebalance", *settings.PARTITION_COLUMNS).select(*physical)
+             .write.insertInto(self.name, overwrite=True))
         if emptied_dates:
             view = f"staged_{uuid.uuid4().hex[:10]}"
             staged.createOrReplaceTempView(view)
