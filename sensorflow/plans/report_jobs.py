@@ -164,56 +164,69 @@ def csv_export_job(spark: SparkSession, root: str) -> DataFrame:
 # Analyses -----------------------------------------------------------------
 
 def late_arrival_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per device: readings that arrived in a later (or earlier) file than their hour."""
     return A.late_arrival_report(Lake(spark, root).typed_readings())
 
 
 def dedupe_readings_job(spark: SparkSession, root: str) -> DataFrame:
+    """One reading per device and time, the last to arrive; null keys kept."""
     return A.dedupe_latest(Lake(spark, root).typed_readings())
 
 
 def latest_reading_per_device_job(spark: SparkSession, root: str) -> DataFrame:
+    """The newest measurement of every device."""
     return A.latest_reading_per_device(Lake(spark, root).typed_readings())
 
 
 def config_as_of_join_job(spark: SparkSession, root: str) -> DataFrame:
+    """Readings calibrated with the export in force on their own date."""
     lake = Lake(spark, root)
     return A.config_as_of(lake.typed_readings(), lake.table("device_configs"))
 
 
 def config_changes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each device's first configuration and every later change, export by export."""
     return A.config_changes(Lake(spark, root).table("device_configs"))
 
 
 def device_silence_gaps_job(spark: SparkSession, root: str) -> DataFrame:
+    """Gaps of more than six hours between a device's consecutive measurements."""
     return A.silence_gaps(Lake(spark, root).typed_readings())
 
 
 def missing_batch_hours_job(spark: SparkSession, root: str) -> DataFrame:
+    """Hours between the first and last file that have no file."""
     return A.missing_hours(Lake(spark, root).readings())
 
 
 def hourly_device_stats_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per device and clock hour of measurement: counts and calibrated summaries."""
     return A.hourly_device_stats(Lake(spark, root).enriched())
 
 
 def daily_type_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per date and device type: readings, devices, anomalies and means."""
     return A.daily_type_summary(Lake(spark, root).enriched())
 
 
 def batch_schema_drift_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per hourly file: which optional columns it fills and how many are new."""
     return A.batch_schema_drift(Lake(spark, root).readings())
 
 
 def recalibrate_stored_rows_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stored rows recalibrated with the newest configuration where possible."""
     lake = Lake(spark, root)
     return A.recalibrate_stored(lake.table("stored_telemetry"), lake.typed_config())
 
 
 def anomaly_rollup_cube_job(spark: SparkSession, root: str) -> DataFrame:
+    """Readings and anomalies for every subset of date, type and sensor."""
     return A.anomaly_cube(Lake(spark, root).enriched())
 
 
 def top_anomalous_devices_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per date, the five devices with the most anomalous readings."""
     return A.top_anomalous_devices(Lake(spark, root).enriched())
 
 
@@ -223,54 +236,66 @@ def _kept_source(spark, root) -> DataFrame:
 
 
 def anomaly_episodes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of consecutive anomalous readings per device, with span and peak."""
     return A.anomaly_episodes(_kept_source(spark, root))
 
 
 def ewma_temperature_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per device, the exponentially weighted moving average of temperature."""
     rows = _kept_source(spark, root).select("device_id", "event_ts", "calibrated_temperature")
     return A.ewma(rows)
 
 
 def device_zscore_anomaly_job(spark: SparkSession, root: str) -> DataFrame:
+    """Readings more than three standard deviations from their device's mean."""
     return A.zscore_outliers(_kept_source(spark, root))
 
 
 def sensor_drift_trend_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per device, the least-squares trend of calibrated temperature per day."""
     return A.drift_trend(_kept_source(spark, root))
 
 
 def approx_distinct_devices_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, the exact row count and a sketch estimate of devices."""
     return A.approx_distinct_devices(Lake(spark, root).typed_readings())
 
 
 def approx_temperature_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per device type, approximate median, 95th and 99th percentile."""
     return A.approx_quantiles(Lake(spark, root).enriched())
 
 
 def config_coverage_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Devices in readings versus devices in the newest configuration."""
     lake = Lake(spark, root)
     return A.config_coverage(lake.readings(), lake.typed_config())
 
 
 def config_key_conflicts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Devices listed more than once in one export, and whether they disagree."""
     return A.config_key_conflicts(Lake(spark, root).table("device_configs"))
 
 
 def ledger_lookup_job(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the ledger holds each hourly file's exact path."""
     lake = Lake(spark, root)
     return A.ledger_lookup(lake.readings(), lake.table("ingest_ledger"))
 
 
 def ledger_reconcile_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every file path and ledger line as processed, pending or unknown."""
     lake = Lake(spark, root)
     return A.ledger_reconcile(lake.readings(), lake.table("ingest_ledger"))
 
 
 def batch_path_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each hourly file's object path and hour start."""
     return A.file_paths(Lake(spark, root).readings())
 
 
 def stored_flag_audit_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per date: stored flags that disagree with the thresholds."""
     return A.stored_flag_audit(Lake(spark, root).table("stored_telemetry"))
 
 
