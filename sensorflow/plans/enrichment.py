@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.operators.enrich import anomaly_flag, enrich_with_config, with_event_date_hour
-from sensorflow.operators.windows import (day_average, device_scoped, device_time_order,
-                                          hour_average, rolling_average, time_range_mean)
+from sensorflow.operators.windows import device_time_order, time_range_mean
 from sensorflow.plans.lake import Lake
 from sensorflow.plans.transform import write_enriched
 from sensorflow.session import new_work_dir
@@ -80,21 +79,21 @@ def coerce_numeric_job(spark: SparkSession, root: str) -> DataFrame:
 
 def hour_average_job(spark: SparkSession, root: str) -> DataFrame:
     """Per batch, device and hour of day: mean calibrated values on every row."""
-    return hour_average(device_scoped(_calibrated(spark, root))).select(
+    return Lake(spark, root).enriched().select(
         "batch_hour", "file_row", "device_id", "scale", "offset", "event_hour",
         "hour_avg_temp", "hour_avg_humid")
 
 
 def day_average_job(spark: SparkSession, root: str) -> DataFrame:
     """Per batch, device and date: mean calibrated values on every row."""
-    return day_average(device_scoped(_calibrated(spark, root))).select(
+    return Lake(spark, root).enriched().select(
         "batch_hour", "file_row", "device_id", "scale", "offset", "event_date",
         "day_avg_temp", "day_avg_humid")
 
 
 def rolling_average_job(spark: SparkSession, root: str) -> DataFrame:
     """Per batch and device: mean of the current and six previous readings."""
-    return rolling_average(device_scoped(_calibrated(spark, root))).select(
+    return Lake(spark, root).enriched().select(
         "batch_hour", "file_row", "device_id", "scale", "offset", "event_ts",
         "rolling_7d_temp", "rolling_7d_humid")
 
