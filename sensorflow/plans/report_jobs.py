@@ -22,18 +22,18 @@ from sensorflow.sources.files import (append_history, csv_export, init_history,
                                       mark_processed, parquet_roundtrip)
 
 
-def _checks(spark, root, check):
+def _batch_issues(spark, root, check):
     return quality_issues(Lake(spark, root).enriched(), checks=(check,))
 
 
 def null_check_job(spark: SparkSession, root: str) -> DataFrame:
     """Per batch, each column with missing values and how many."""
-    return _checks(spark, root, "null_check")
+    return _batch_issues(spark, root, "null_check")
 
 
 def duplicate_check_job(spark: SparkSession, root: str) -> DataFrame:
     """Per batch, rows repeating a (device, time) key beyond the first."""
-    return _checks(spark, root, "duplicate_check")
+    return _batch_issues(spark, root, "duplicate_check")
 
 
 def calibration_check_job(spark: SparkSession, root: str) -> DataFrame:
@@ -43,12 +43,12 @@ def calibration_check_job(spark: SparkSession, root: str) -> DataFrame:
 
 def outlier_check_job(spark: SparkSession, root: str) -> DataFrame:
     """Per batch, the temperature and humidity outlier counts."""
-    return _checks(spark, root, "outlier_check")
+    return _batch_issues(spark, root, "outlier_check")
 
 
 def type_mismatch_check_job(spark: SparkSession, root: str) -> DataFrame:
     """Per batch, sensor columns holding non-numeric or missing values."""
-    return _checks(spark, root, "type_mismatch")
+    return _batch_issues(spark, root, "type_mismatch")
 
 
 def quality_report_job(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
