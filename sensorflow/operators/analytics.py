@@ -127,13 +127,22 @@ def silence_gaps(readings: DataFrame, gap_hours: float = 6.0) -> DataFrame:
 def missing_hours(readings: DataFrame) -> DataFrame:
     """Hours between the first and last file that have no file.
 
-    The hour grid is bounded by the time span (one row per hour), not by
-    the data volume; it is anti-joined with the distinct hours present.
+    Only the two bounds reach the Spark driver; the hour grid is generated
+    in parallel with ``range`` (one row per hour of the span) and
+    anti-joined with the distinct hours present.
     """
+    spark = readings.sparkSession
     present = readings.select("batch_hour").distinct()
-    bounds = present.agg(F.min("batch_hour").alias("lo"), F.max("batch_hour").alias("hi"))
-    grid = bounds.select(F.explode(F.sequence(batch_hour_start("lo"), batch_hour_start("hi"),
-                                              F.expr("INTERVAL 1 HOUR"))).alias("hour_start"))
+    lo, hi = present.agg(F.min("batch_hour"), F.max("batch_hour")).collect()[0]
+    schema = "batch_hour string, hour_start timestamp_ntz"
+    if lo is None:
+        return spark.createDataFrame([], schema)
+    bounds = spark.createDataFrame([(lo, hi)], "lo string, hi string").select(
+        batch_hour_start("lo").alias("lo"), batch_hour_start("hi").alias("hi")).collect()[0]
+    hours = int((bounds["hi"] - bounds["lo"]).total_seconds() // 3600) + 1
+    start = F.lit(bounds["lo"].isoformat(sep=" ")).cast("timestamp_ntz")
+    grid = spark.range(hours).select(
+        F.timestamp_add("HOUR", F.col("id"), start).alias("hour_start"))
     grid = grid.withColumn("batch_hour", F.date_format("hour_start", "yyyy-MM-dd/HH"))
     return grid.join(present, "batch_hour", "left_anti").select("batch_hour", "hour_start")
 
