@@ -86,3 +86,16 @@ def test_second_incremental_ingest_reads_nothing(spark, small):
     assert first.count() > 0
     second = R.ingest_pending(spark, lake, work)
     assert second.count() == 0
+
+
+def test_enriched_store_replaces_only_written_batches(spark):
+    from sensorflow.plans.transform import write_enriched
+    path = new_work_dir(spark, "store")
+    schema = "batch_hour string, device_id string, event_ts timestamp_ntz, v int"
+    first = spark.createDataFrame([("h1", "A", dt.datetime(2026, 3, 2), 1),
+                                   ("h2", "A", dt.datetime(2026, 3, 2, 1), 2)], schema)
+    again = spark.createDataFrame([("h2", "A", dt.datetime(2026, 3, 2, 1), 20)], schema)
+    write_enriched(first, path)
+    write_enriched(again, path, replace_batches_only=True)
+    got = sorted((r.batch_hour, r.v) for r in spark.read.schema(schema).parquet(path).collect())
+    assert got == [("h1", 1), ("h2", 20)]
