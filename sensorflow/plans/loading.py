@@ -35,8 +35,9 @@ def upsert(table: TelemetryTable, enriched: DataFrame, staging_path: str,
            materialize: bool = True) -> list:
     """Apply enriched batches to the table in batch order (delete by key, insert all).
 
-    Adds the columns the batches bring, then rewrites only the event dates
-    the batches touch: kept rows of those dates plus, per key, the rows of
+    Adds the columns the batches bring, then rewrites only the
+    (event_date, device_type) partitions the batches touch (see
+    :func:`partition_content`): their kept rows plus, per key, the rows of
     its latest batch, plus every null-key row.  With ``materialize`` the
     incoming rows are written once as Parquet next to the staging, so
     finding the touched dates and staging do not recompute them; pass
@@ -51,19 +52,56 @@ def upsert(table: TelemetryTable, enriched: DataFrame, staging_path: str,
         incoming = conform(latest_batch_rows(enriched), schema)
         if materialize:
             incoming = staged(spark, f"{staging_path.rstrip('/')}-incoming", lambda: incoming)
-        dates = [r[0] for r in incoming.select("event_date").distinct().collect()]
-        current = table.read().where(
-            F.col("event_date").isin([d for d in dates if d is not None])
-            | (F.col("event_date").isNull() if None in dates else F.lit(False)))
-        kept = delete_matching_keys(current, keyed(incoming))
-        return kept.unionByName(incoming)
-
-    content = staged(spark, staging_path, build)
-    dates = [r[0] for r in content.select("event_date").distinct().collect()]
-    table.replace_dates(content, table.partitions_of_dates(dates))
+        return partition_content(table.read(), incoming)
+
+    table.replace_partitions(staged(spark, staging_path, build))
     return fields
 
 
+def _partition_filter(parts: list[tuple]):
+    """A partition predicate matching exactly the given (event_date, device_type) pairs."""
+    cond = F.lit(False)
+    for d, t in parts:
+        cond = cond | (F.col("event_date").eqNullSafe(F.lit(d).cast("date"))
+                       & F.col("device_type").eqNullSafe(F.lit(t).cast("string")))
+    return cond
+
+
+def partition_content(current: DataFrame, incoming: DataFrame) -> DataFrame:
+    """New content of every partition the incoming rows touch.
+
+    Touched partitions are those receiving incoming rows plus those holding
+    a row whose key an incoming row replaces (found by a semi-join on the
+    key columns of the incoming dates only).  Their kept rows plus the
+    incoming rows are the new content.  When replacing keys would leave a
+    touched partition empty (a device changed type), that whole date is
+    taken instead, so the date can be replaced wholly; such rows are marked
+    in ``_whole_date``.
+    """
+    keys = keyed(incoming).select("device_id", "event_ts")
+    dates = [r[0] for r in incoming.select("event_date").distinct().collect()]
+    on_dates = (F.col("event_date").isin([d for d in dates if d is not None])
+                | (F.col("event_date").isNull() if None in dates else F.lit(False)))
+    in_dates = current.where(on_dates)
+    hit = {tuple(r) for r in in_dates.select("device_id", "event_ts", "event_date", "device_type")
+           .join(keys, ["device_id", "event_ts"], "left_semi")
+           .select("event_date", "device_type").distinct().collect()}
+    receiving = {tuple(r) for r in incoming.select("event_date", "device_type").distinct()
+                 .collect()}
+    targets = hit | receiving
+    kept = delete_matching_keys(current.where(_partition_filter(sorted(targets, key=str))),
+                                incoming)
+    remaining = {tuple(r) for r in kept.select("event_date", "device_type").distinct().collect()}
+    emptied_dates = sorted({d for d, _ in targets - remaining - receiving if d is not None})
+    if emptied_dates:
+        whole = delete_matching_keys(current.where(F.col("event_date").isin(emptied_dates)),
+                                     incoming)
+        kept = kept.where(~F.col("event_date").isin(emptied_dates)
+                          | F.col("event_date").isNull()).unionByName(whole)
+    is_whole = (F.col("event_date").isin(emptied_dates) if emptied_dates else F.lit(False))
+    return kept.unionByName(incoming).withColumn("_whole_date", F.coalesce(is_whole, F.lit(False)))
+
+
 class Warehouse:
     """Durable job state under ``root``, started from the lake's landed tables."""
 

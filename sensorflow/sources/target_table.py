@@ -141,6 +141,40 @@ class TelemetryTable:
                 self.spark.catalog.dropTempView(view)
         self.spark.catalog.refreshTable(self.name)
 
+    def replace_partitions(self, staged: DataFrame, whole_column: str = "_whole_date") -> None:
+        """Write ``staged`` over the partitions it holds; whole dates wholly.
+
+        ``staged`` carries a boolean ``whole_column``: rows of dates staged in
+        full (because a partition of them empties) are written with a static
+        overwrite of the date, which also clears its emptied partitions; all
+        other rows replace just their own (event_date, device_type)
+        partitions.  Untouched partitions are left as they are.
+        """
+        whole = sorted(r[0] for r in staged.where(F.col(whole_column))
+                       .select("event_date").distinct().collect())
+        rows = staged.drop(whole_column)
+        physical = self.spark.table(self.name).columns
+        partial = rows.where(~F.col("event_date").isin(whole) | F.col("event_date").isNull()) \
+            if whole else rows
+        with overwrite_mode(self.spark, "dynamic"):
+            (partial.hint("rebalance", *settings.PARTITION_COLUMNS).select(*physical)
+             .write.insertInto(self.name, overwrite=True))
+        if whole:
+            view = f"staged_{uuid.uuid4().hex[:10]}"
+            rows.createOrReplaceTempView(view)
+            data_cols = ", ".join(_quote(c) for c in physical if c != "event_date")
+            try:
+                for d in whole:
+                    with overwrite_mode(self.spark, "static"):
+                        self.spark.sql(
+                            f"INSERT OVERWRITE TABLE {_quote(self.name)} "
+                            f"PARTITION (event_date = DATE'{d.isoformat()}', device_type) "
+                            f"SELECT {data_cols} FROM {view} "
+                            f"WHERE event_date = DATE'{d.isoformat()}'")
+            finally:
+                self.spark.catalog.dropTempView(view)
+        self.spark.catalog.refreshTable(self.name)
+
     def partitions_of_dates(self, dates: list) -> list[tuple]:
         """(event_date, device_type) partitions currently holding the given dates."""
         current = self.spark.table(self.name)

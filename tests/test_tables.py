@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from sensorflow.operators.tables import merge_rows, upsert_rows
 from sensorflow.plans.loading import upsert
 from sensorflow.session import new_work_dir
@@ -90,3 +92,20 @@ def test_upsert_leaves_untouched_dates_alone(spark):
     upsert(table, later, f"{location}/s2")
     assert table.read().where("device_id = 'Z'").count() == 1
     assert table.read().where("device_id = 'C'").count() == 1
+
+
+@pytest.mark.parametrize("lake", ["small", "odd"])
+def test_table_upsert_equals_dataframe_upsert(spark, request, lake):
+    from pyspark.sql import types as T
+    from sensorflow.operators.tables import evolved_schema
+    from sensorflow.plans import table_jobs
+    from sensorflow.plans.lake import Lake
+    root = request.getfixturevalue(lake)
+    run = dt.datetime(2026, 5, 1)
+    table = table_jobs.upsert_replace_job(spark, root, run_ts=run)
+    lk = Lake(spark, root, run)
+    stored, enriched = lk.table("stored_telemetry"), lk.enriched()
+    schema = T.StructType([f for f, _ in evolved_schema(stored.schema, enriched.schema)])
+    want = upsert_rows(stored, enriched, schema).select(*table.columns)
+    assert table.exceptAll(want).count() == 0
+    assert want.exceptAll(table).count() == 0
