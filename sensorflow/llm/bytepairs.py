@@ -26,7 +26,7 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 #: White space as the pattern's ``\s`` has it.
-_SPACE = "\t-\r \x85\xa0  -     　"
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _NEXT_CUT = re.compile(rf"(?<=[^{_SPACE}])(?=[{_SPACE}])")
 _LONG_SPACE = re.compile(rf"[{_SPACE}]{{10000,}}")
 PART_CHARS = 100_000

@@ -18,8 +18,10 @@ WORD_BREAK[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
 _LOWER = np.arange(256)
 _LOWER[ord("A"):ord("Z") + 1] += 32
-_BYTE_CODES = np.random.Generator(np.random.PCG64(7)).integers(
-    1, 2**63, size=256, dtype=np.uint64)[_LOWER]
+#: A random code per byte; with these, spans count as equal only if all bytes are.
+EXACT_CODES = np.random.Generator(np.random.PCG64(7)).integers(1, 2**63, size=256, dtype=np.uint64)
+#: Codes with which A-Z count as a-z.
+LOWER_CODES = EXACT_CODES[_LOWER]
 _BASE = 0x9E3779B97F4A7C15
 _SEGMENT_BYTES = 1 << 18
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
@@ -88,7 +90,8 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
+               codes: np.ndarray = LOWER_CODES) -> np.ndarray:
     """Hash of each byte span, from running sums over segments of the text."""
     hashes = np.empty(len(starts), dtype=np.uint64)
     at = 0
@@ -98,7 +101,7 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
         high = ends[stop - 1]
         up, down = _powers_up_to(high - low)
         sums = np.zeros(high - low + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_CODES[data[low:high]] * up[:high - low], out=sums[1:])
+        np.cumsum(codes[data[low:high]] * up[:high - low], out=sums[1:])
         first, last = starts[at:stop] - low, ends[at:stop] - low
         hashes[at:stop] = (sums[last] - sums[first]) * down[first]
         at = stop
