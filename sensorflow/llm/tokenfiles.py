@@ -90,6 +90,24 @@ class WordEncoder:
         """Drop all units; ids of unit ``n`` are ``ids[ends[n]:ends[n + 1]]``, ``hashes`` are sorted."""
         self.hashes, self.numbers = np.empty(0, np.uint64), np.empty(0, np.int64)
         self.ids, self.ends = np.empty(0, np.int32), np.zeros(1, np.int64)
+        # The unit last met for each value of a hash's low bits: frequent ones are found here.
+        self.recent, self.recent_numbers = np.zeros(1 << 20, np.uint64), np.zeros(1 << 20, np.int64)
+
+    def numbers_of(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Number of every unit of a text, learning those not met before."""
+        all_hashes = words.hash_spans(data, starts, ends, words.EXACT_CODES)
+        place = (all_hashes & np.uint64(len(self.recent) - 1)).astype(np.int64)
+        found = self.recent_numbers[place]
+        missed = np.flatnonzero(self.recent[place] != all_hashes)
+        hashes, first, which = np.unique(all_hashes[missed], return_index=True, return_inverse=True)
+        at = np.searchsorted(self.hashes, hashes)
+        new = np.append(self.hashes, np.uint64(0))[at] != hashes
+        if new.any():
+            raw, chosen = data.tobytes(), missed[first[new]]
+            self.learn(hashes[new], [raw[a:b].decode() for a, b in zip(starts[chosen], ends[chosen])])
+        found[missed] = self.numbers[np.searchsorted(self.hashes, hashes)][which]
+        self.recent[place[missed]], self.recent_numbers[place[missed]] = all_hashes[missed], found[missed]
+        return found
 
     def encode_units(self, units: list[str], plain: bool) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the units one after the other, and how many each has.
@@ -126,15 +144,7 @@ class WordEncoder:
             self.forget()
         data, offsets = words.text_buffer(texts)
         starts = unit_starts(data, offsets) if len(data) else np.empty(0, np.int64)
-        ends = np.append(starts[1:], len(data))
-        hashes, first, which = np.unique(words.hash_spans(data, starts, ends[:len(starts)], words.EXACT_CODES),
-                                         return_index=True, return_inverse=True)
-        at = np.searchsorted(self.hashes, hashes)
-        new = np.append(self.hashes, np.uint64(0))[at] != hashes
-        if new.any():
-            raw = data.tobytes()
-            self.learn(hashes[new], [raw[starts[i]:ends[i]].decode() for i in first[new]])
-        numbers = self.numbers[np.searchsorted(self.hashes, hashes)][which]
+        numbers = self.numbers_of(data, starts, np.append(starts[1:], len(data))[:len(starts)])
         begin, lengths = self.ends[numbers], self.ends[numbers + 1] - self.ends[numbers]
         at = np.concatenate(([0], np.cumsum(lengths)))
         ids = self.ids[np.arange(at[-1]) + np.repeat(begin - at[:-1], lengths)]
@@ -155,7 +165,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", text:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(SparkFiles.get(name))
         for batch in batches:
-            for part in words.slices(batch, "text"):
+            for part in words.slices(batch, "text", 4 << 20):
                 ids, ends = encoder.encode(part.column(1))
                 bounds = np.concatenate(([0], ends)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
@@ -199,7 +209,9 @@ def token_index(files: DataFrame) -> DataFrame:
 
     sizes = rows.mapInArrow(measure, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, "
                                      "file string, row long, n_tokens long, ids_crc32 long")
-    sizes = sizes.withColumn("piece", F.floor(F.col("row") / 4096))
+    path = new_work_dir(files.sparkSession, "token-index")
+    sizes.write.parquet(path)
+    sizes = files.sparkSession.read.schema(sizes.schema).parquet(path).withColumn("piece", F.floor(F.col("row") / 4096))
     before = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
     pieces = sizes.groupBy("file", "piece").agg(F.sum("n_tokens").alias("n"))
     whole = pieces.groupBy("file").agg(F.sum("n").alias("n")).select(
