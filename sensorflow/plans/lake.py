@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorflow.operators.enrich import utc_now
+from sensorflow.operators.enrich import anomaly_flag, audit_stamp
 from sensorflow.plans.transform import calibrated_readings, transform_telemetry
 from sensorflow.sources.config import config_csv_scan, latest_config_path
 from sensorflow.sources.readings import type_readings
@@ -44,6 +45,10 @@ class Lake:
     def calibrated(self) -> DataFrame:
         return calibrated_readings(self.typed_readings(), self.typed_config())
 
+    def flagged(self) -> DataFrame:
+        """Calibrated readings with their anomaly flag, without per-device means and their shuffle."""
+        return anomaly_flag(audit_stamp(self.calibrated(), self.run_ts))
+
     def enriched(self, readings: DataFrame | None = None) -> DataFrame:
         typed = readings if readings is not None else self.typed_readings()
         return transform_telemetry(typed, self.typed_config(), self.run_ts)

@@ -28,7 +28,7 @@ from sensorflow.session import new_work_dir
 from sensorflow.sources.files import (append_history, init_history, init_ledger,
                                       mark_processed, read_ledger)
 from sensorflow.sources.readings import backfill_scan, hourly_scan
-from sensorflow.sources.target_table import TelemetryTable, staged
+from sensorflow.sources.target_table import TelemetryTable, rows_in_partitions, staged
 
 
 def upsert(table: TelemetryTable, enriched: DataFrame, staging_path: str,
@@ -58,15 +58,6 @@ def upsert(table: TelemetryTable, enriched: DataFrame, staging_path: str,
     return fields
 
 
-def _partition_filter(parts: list[tuple]):
-    """A partition predicate matching exactly the given (event_date, device_type) pairs."""
-    cond = F.lit(False)
-    for d, t in parts:
-        cond = cond | (F.col("event_date").eqNullSafe(F.lit(d).cast("date"))
-                       & F.col("device_type").eqNullSafe(F.lit(t).cast("string")))
-    return cond
-
-
 def partition_content(current: DataFrame, incoming: DataFrame) -> DataFrame:
     """New content of every partition the incoming rows touch.
 
@@ -89,8 +80,7 @@ def partition_content(current: DataFrame, incoming: DataFrame) -> DataFrame:
     receiving = {tuple(r) for r in incoming.select("event_date", "device_type").distinct()
                  .collect()}
     targets = hit | receiving
-    kept = delete_matching_keys(current.where(_partition_filter(sorted(targets, key=str))),
-                                incoming)
+    kept = delete_matching_keys(rows_in_partitions(current, targets), incoming)
     remaining = {tuple(r) for r in kept.select("event_date", "device_type").distinct().collect()}
     emptied_dates = sorted({d for d, _ in targets - remaining - receiving if d is not None})
     if emptied_dates:
@@ -167,7 +157,7 @@ class Warehouse:
         (issues.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(settings.BATCH_COLUMN).parquet(self.issues_path))
         step("validate_data")
-        upsert(self.table, saved, self.staging_path(batches), materialize=False)
+        self.apply_once(saved, batches)
         step("load_to_iceberg")
         reports = run_reports(saved, lake.table("stage_log"), lake.run_ts)
         append_history(self.spark, self.history_path, history_rows(reports))
@@ -182,6 +172,21 @@ class Warehouse:
                 .withColumn("run_ts", F.col("run_ts").cast("timestamp_ntz"))
                 .select(settings.BATCH_COLUMN, *REPORT_COLUMNS))
 
+    def apply_once(self, enriched: DataFrame, batches: list[str]) -> None:
+        """Upsert the batches, unless an earlier run that stopped later on has done so.
+
+        Rows staged before another load finished are not used again, as the
+        table has changed since.
+        """
+        path = self.staging_path(batches)
+        loads = read_ledger(self.spark, self.ledger_path).count()
+
+        def apply():
+            upsert(self.table, enriched, f"{path}/after-{loads}", materialize=False)
+            return self.spark.range(1)
+
+        staged(self.spark, f"{path}/applied", apply)
+
     def run_hour(self, lake: Lake, batch_hour: str, on_step=None) -> DataFrame:
         """The scheduled hourly job for one hour; no row when already processed."""
         hours = self.spark.createDataFrame([(batch_hour,)], "batch_hour string")

@@ -60,7 +60,7 @@ def quality_report_job(spark: SparkSession, root: str, run_ts=None) -> DataFrame
 
 def temperature_outliers_job(spark: SparkSession, root: str) -> DataFrame:
     """Enriched rows with calibrated temperature outside the allowed range."""
-    rows = outlier_rows(Lake(spark, root).enriched(), "calibrated_temperature",
+    rows = outlier_rows(Lake(spark, root).flagged(), "calibrated_temperature",
                         settings.COLD_THRESHOLD, settings.HOT_THRESHOLD)
     return rows.select("batch_hour", "file_row", "device_id", "event_ts", "scale", "offset",
                        "calibrated_temperature")
@@ -68,7 +68,7 @@ def temperature_outliers_job(spark: SparkSession, root: str) -> DataFrame:
 
 def humidity_outliers_job(spark: SparkSession, root: str) -> DataFrame:
     """Enriched rows with calibrated humidity below the dryness bound."""
-    rows = outlier_rows(Lake(spark, root).enriched(), "calibrated_humidity",
+    rows = outlier_rows(Lake(spark, root).flagged(), "calibrated_humidity",
                         settings.DRY_THRESHOLD, None)
     return rows.select("batch_hour", "file_row", "device_id", "event_ts", "scale", "offset",
                        "calibrated_humidity")
@@ -145,12 +145,12 @@ def quarantine_bad_readings_job(spark: SparkSession, root: str) -> DataFrame:
 
 def parquet_roundtrip_job(spark: SparkSession, root: str) -> DataFrame:
     """Enriched rows written to a Parquet folder (overwritten) and read back."""
-    rows = Lake(spark, root).enriched().select(
-        "batch_hour", "file_row", "device_id", "event_ts", "calibrated_temperature",
-        "calibrated_humidity", "anomaly_flag")
+    rows = Lake(spark, root).enriched()
     path = new_work_dir(spark, "roundtrip")
     parquet_roundtrip(rows, path)
-    return parquet_roundtrip(rows, path)
+    return parquet_roundtrip(rows, path).select(
+        "batch_hour", "file_row", "device_id", "event_ts", "calibrated_temperature",
+        "calibrated_humidity", "anomaly_flag")
 
 
 def csv_export_job(spark: SparkSession, root: str) -> DataFrame:
@@ -201,12 +201,12 @@ def missing_batch_hours_job(spark: SparkSession, root: str) -> DataFrame:
 
 def hourly_device_stats_job(spark: SparkSession, root: str) -> DataFrame:
     """Per device and clock hour of measurement: counts and calibrated summaries."""
-    return A.hourly_device_stats(Lake(spark, root).enriched())
+    return A.hourly_device_stats(Lake(spark, root).flagged())
 
 
 def daily_type_summary_job(spark: SparkSession, root: str) -> DataFrame:
     """Per date and device type: readings, devices, anomalies and means."""
-    return A.daily_type_summary(Lake(spark, root).enriched())
+    return A.daily_type_summary(Lake(spark, root).flagged())
 
 
 def batch_schema_drift_job(spark: SparkSession, root: str) -> DataFrame:
@@ -222,12 +222,12 @@ def recalibrate_stored_rows_job(spark: SparkSession, root: str) -> DataFrame:
 
 def anomaly_rollup_cube_job(spark: SparkSession, root: str) -> DataFrame:
     """Readings and anomalies for every subset of date, type and sensor."""
-    return A.anomaly_cube(Lake(spark, root).enriched())
+    return A.anomaly_cube(Lake(spark, root).flagged())
 
 
 def top_anomalous_devices_job(spark: SparkSession, root: str) -> DataFrame:
     """Per date, the five devices with the most anomalous readings."""
-    return A.top_anomalous_devices(Lake(spark, root).enriched())
+    return A.top_anomalous_devices(Lake(spark, root).flagged())
 
 
 def _kept_source(spark, root) -> DataFrame:
@@ -263,7 +263,7 @@ def approx_distinct_devices_job(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_temperature_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
     """Per device type, approximate median, 95th and 99th percentile."""
-    return A.approx_quantiles(Lake(spark, root).enriched())
+    return A.approx_quantiles(Lake(spark, root).flagged())
 
 
 def config_coverage_report_job(spark: SparkSession, root: str) -> DataFrame:
@@ -320,7 +320,8 @@ def ingest_pending(spark: SparkSession, lake: Lake, work: str) -> DataFrame:
     pending = sized_for_broadcast(pending, 1_000_000)
     rows = lake.readings().join(pending.select("batch_hour"), "batch_hour", "left_semi")
     landing = f"{work}/landed"
-    rows.write.mode("append").partitionBy("batch_hour").parquet(landing)
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_hour").parquet(landing))
     landed = (spark.read.schema(rows.schema).parquet(landing)
               .join(pending, "batch_hour", "inner")
               .groupBy("batch_hour", "path").agg(F.count(F.lit(1)).alias("rows")))
@@ -331,9 +332,9 @@ def ingest_pending(spark: SparkSession, lake: Lake, work: str) -> DataFrame:
 
 def device_behaviour_clusters_job(spark: SparkSession, root: str) -> DataFrame:
     """Devices clustered by calibrated behaviour, with odd ones marked."""
-    return behaviour_clusters(Lake(spark, root).enriched())
+    return behaviour_clusters(Lake(spark, root).flagged())
 
 
 def temperature_forecast_job(spark: SparkSession, root: str) -> DataFrame:
     """Each device's calibrated temperature forecast for its next six hours."""
-    return seasonal_forecast(hourly_series(Lake(spark, root).enriched()))
+    return seasonal_forecast(hourly_series(Lake(spark, root).flagged()))

@@ -48,7 +48,7 @@ def conform_to_schema_job(spark: SparkSession, root: str) -> DataFrame:
 def delete_matching_keys_job(spark: SparkSession, root: str) -> DataFrame:
     """Stored rows whose key matches no enriched row."""
     lake = Lake(spark, root)
-    return delete_matching_keys(lake.table("stored_telemetry"), lake.enriched())
+    return delete_matching_keys(lake.table("stored_telemetry"), lake.flagged())
 
 
 def append_by_name_job(spark: SparkSession, root: str) -> DataFrame:
@@ -101,7 +101,7 @@ def upsert_change_summary_job(spark: SparkSession, root: str) -> DataFrame:
     stored = lake.table("stored_telemetry")
     before = stored.count()
     after = table.read().count()
-    kept = delete_matching_keys(stored, lake.enriched()).count()
+    kept = delete_matching_keys(stored, lake.flagged()).count()
     added = len(table.columns()) - len(stored.columns)
     return spark.createDataFrame(
         [(before, after, kept, before - kept, after - kept, added)],

@@ -211,6 +211,22 @@ def staged(spark: SparkSession, path: str, build, max_attempts: int = 1000) -> D
     raise RuntimeError(f"no free staging folder under {path}")
 
 
+def rows_in_partitions(rows: DataFrame, partitions) -> DataFrame:
+    """Rows of the given (event_date, device_type) partitions, of which there may be thousands.
+
+    A flat list of dates prunes the scan; the pairs themselves are joined.
+    """
+    partitions = sorted(set(partitions), key=str)
+    dates = sorted({d for d, _ in partitions if d is not None})
+    on_dates = F.col("event_date").isin(dates)
+    if any(d is None for d, _ in partitions):
+        on_dates = on_dates | F.col("event_date").isNull()
+    chosen = rows.sparkSession.createDataFrame(partitions, "_date date, _type string")
+    same = (rows["event_date"].eqNullSafe(chosen["_date"])
+            & rows["device_type"].eqNullSafe(chosen["_type"]))
+    return rows.where(on_dates).join(chosen, same, "left_semi")
+
+
 def compact(table: TelemetryTable, staging_path: str, partitions=None,
             target_bytes: int = settings.COMPACT_TARGET_BYTES) -> None:
     """Rewrite chosen partitions (default all) into files of about ``target_bytes``.
@@ -224,11 +240,7 @@ def compact(table: TelemetryTable, staging_path: str, partitions=None,
     spark = table.spark
     rows = table.read()
     if partitions is not None:
-        cond = F.lit(False)
-        for d, t in partitions:
-            cond = cond | (F.col("event_date").eqNullSafe(F.lit(d))
-                           & F.col("device_type").eqNullSafe(F.lit(t)))
-        rows = rows.where(cond)
+        rows = rows_in_partitions(rows, partitions)
     files = spark.table(table.name).inputFiles()
     total_bytes = (spark.read.format("binaryFile").load(files).select(F.sum("length"))
                    .collect()[0][0] or 0) if files else 0
