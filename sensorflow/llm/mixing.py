@@ -17,6 +17,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sensorflow.operators.enrich import sized_for_broadcast
+from sensorflow.session import new_work_dir
+from sensorflow.settings import BROADCAST_MAX_ROWS
+
 #: Runs of a source's hash order per block; blocks are made of whole runs.
 RUNS_PER_BLOCK = 8
 #: Slots in a round when weights are derived from sizes.
@@ -108,11 +112,14 @@ def mixed_documents(docs: DataFrame, weights: DataFrame | None = None, block_byt
     names = {"source": "__mix_source", "run": "__mix_run", "runs": "__mix_runs", "slot": "__mix_slot"}
     place = mix_positions(docs, weights, block_bytes, source, doc_id, text).select(
         *(F.col(old).alias(new) for old, new in names.items()))
-    counts = place.select("__mix_source", "__mix_runs").distinct()
+    path = new_work_dir(docs.sparkSession, "mix-places")
+    place.write.parquet(path)
+    place = docs.sparkSession.read.schema(place.schema).parquet(path)
+    counts = sized_for_broadcast(place.select("__mix_source", "__mix_runs").distinct(), BROADCAST_MAX_ROWS)
     keyed = docs.withColumn("__mix_source", F.coalesce(F.col(source), F.lit(""))).join(counts, "__mix_source")
     keyed = keyed.withColumn("__mix_hash", F.xxhash64(doc_id)).withColumn(
         "__mix_run", run_of("__mix_hash", "__mix_runs"))
-    placed = keyed.join(place.drop("__mix_runs"), ["__mix_source", "__mix_run"])
+    placed = keyed.join(sized_for_broadcast(place.drop("__mix_runs"), BROADCAST_MAX_ROWS), ["__mix_source", "__mix_run"])
     return placed.orderBy("__mix_slot", "__mix_hash").select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
