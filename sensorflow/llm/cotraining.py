@@ -89,7 +89,7 @@ def _fit_view(features: np.ndarray, good: np.ndarray, strength: float) -> tuple[
     else:
         inverse = np.linalg.inv(rows.T @ rows + penalty * np.eye(rows.shape[1]))
         solved = inverse @ (rows.T @ (target * root))
-        own = np.einsum("ij,jk,ik->i", rows, inverse, rows)
+        own = ((rows @ inverse) * rows).sum(1)
     scores = rows @ solved / root
     left_out = target - (target - scores) / np.maximum(1 - own, 1e-6)
     weights = solved[:-1] / spread
