@@ -10,7 +10,7 @@ while doing the work of many hours in one set of Spark jobs.
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,26 +36,28 @@ def upsert(table: TelemetryTable, enriched: DataFrame, staging_path: str,
     """Apply enriched batches to the table in batch order (delete by key, insert all).
 
     Adds the columns the batches bring, then rewrites only the
-    (event_date, device_type) partitions the batches touch (see
-    :func:`partition_content`): their kept rows plus, per key, the rows of
-    its latest batch, plus every null-key row.  With ``materialize`` the
-    incoming rows are written once as Parquet next to the staging, so
-    finding the touched dates and staging do not recompute them; pass
-    False when ``enriched`` is already a cheap read of saved rows.
-    Returns the evolved fields.
+    (event_date, device_type) partitions the batches touch.  Returns the
+    evolved fields.
     """
-    spark = table.spark
     fields = table.evolve(enriched.schema)
-    schema = table.schema()
+    table.replace_partitions(stage_upsert(table, enriched, staging_path, materialize))
+    return fields
 
-    def build():
-        incoming = conform(latest_batch_rows(enriched), schema)
-        if materialize:
-            incoming = staged(spark, f"{staging_path.rstrip('/')}-incoming", lambda: incoming)
-        return partition_content(table.read(), incoming)
 
-    table.replace_partitions(staged(spark, staging_path, build))
-    return fields
+def stage_upsert(table: TelemetryTable, enriched: DataFrame, staging_path: str,
+                 materialize: bool = True) -> DataFrame:
+    """Stage the new content of every partition the batches touch (see :func:`partition_content`).
+
+    That is their kept rows plus, per key, the rows of its latest batch, plus
+    every null-key row.  With ``materialize`` the incoming rows are written
+    once as Parquet next to the staging, so finding the touched dates and
+    staging do not recompute them; pass False when ``enriched`` is already a
+    cheap read of saved rows.
+    """
+    incoming = conform(latest_batch_rows(enriched), table.schema())
+    if materialize:
+        incoming = staged(incoming, f"{staging_path.rstrip('/')}-incoming")
+    return staged(partition_content(table.read(), incoming), staging_path)
 
 
 def partition_content(current: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -116,9 +118,9 @@ class Warehouse:
     def issues_path(self) -> str:
         return f"{self.root}/issues"
 
-    def staging_path(self, batches: list[str]) -> str:
-        digest = hashlib.sha1("\n".join(batches).encode()).hexdigest()[:16]
-        return f"{self.root}/staging/{digest}"
+    @property
+    def loads_path(self) -> str:
+        return f"{self.root}/loads"
 
     @classmethod
     def start(cls, spark: SparkSession, lake: Lake, root: str | None = None) -> "Warehouse":
@@ -129,8 +131,14 @@ class Warehouse:
         wh = cls(spark, root, table)
         init_ledger(spark, wh.ledger_path, lake.table("ingest_ledger"))
         init_history(spark, wh.history_path, lake.table("run_history"))
+        wh._log_load([], "", False)
         return wh
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> "Warehouse":
+        """Continue with the state that an earlier process started under ``root``."""
+        return cls(spark, root, TelemetryTable.open(spark, f"{root.rstrip('/')}/telemetry"))
+
     def pending_hours(self, lake: Lake, hours: DataFrame) -> list[str]:
         """Hours of ``hours`` (a ``batch_hour`` column) whose file is not in the ledger."""
         lookup = ledger_lookup(hours, read_ledger(self.spark, self.ledger_path))
@@ -173,19 +181,43 @@ class Warehouse:
                 .select(settings.BATCH_COLUMN, *REPORT_COLUMNS))
 
     def apply_once(self, enriched: DataFrame, batches: list[str]) -> None:
-        """Upsert the batches, unless an earlier run that stopped later on has done so.
+        """Upsert the batches, except those that an earlier, stopped run has applied.
 
-        Rows staged before another load finished are not used again, as the
-        table has changed since.
+        A log names the staged rows of a load before they are written over
+        the table, and again afterwards.  A load that stopped in between is
+        finished first, whichever batches come next, so later loads never
+        build on a half-written table.
         """
-        path = self.staging_path(batches)
-        loads = read_ledger(self.spark, self.ledger_path).count()
-
-        def apply():
-            upsert(self.table, enriched, f"{path}/after-{loads}", materialize=False)
-            return self.spark.range(1)
-
-        staged(self.spark, f"{path}/applied", apply)
+        self.finish_stopped_load()
+        applied = {r[0] for r in self._loads().where("applied").select("batch_hour").collect()}
+        new = [b for b in batches if b not in applied]
+        if not new:
+            return
+        self.table.evolve(enriched.schema)
+        path = f"{self.root}/staging/{uuid.uuid4().hex}"
+        content = stage_upsert(self.table, enriched.where(F.col(settings.BATCH_COLUMN).isin(new)),
+                               path, materialize=False)
+        self._log_load(new, path, False)
+        self.table.replace_partitions(content)
+        self._log_load(new, path, True)
+
+    def finish_stopped_load(self) -> None:
+        """Write the staged rows of a load that stopped while it changed the table."""
+        stopped = (self._loads().groupBy("path").agg(
+            F.max("applied").alias("applied"), F.collect_set("batch_hour").alias("batches"))
+            .where("not applied").collect())
+        for load in stopped:
+            self.table.replace_partitions(self.spark.read.parquet(load["path"]))
+            self._log_load(load["batches"], load["path"], True)
+
+    def _loads(self) -> DataFrame:
+        return self.spark.read.parquet(self.loads_path)
+
+    def _log_load(self, batches: list[str], path: str, applied: bool) -> None:
+        self.spark.createDataFrame(
+            [(b, path, applied) for b in batches],
+            "batch_hour string, path string, applied boolean").coalesce(1).write.mode("append").parquet(
+                self.loads_path)
 
     def run_hour(self, lake: Lake, batch_hour: str, on_step=None) -> DataFrame:
         """The scheduled hourly job for one hour; no row when already processed."""

@@ -31,8 +31,7 @@ def schema_evolve_job(spark: SparkSession, root: str) -> DataFrame:
     """
     lake = Lake(spark, root)
     location = new_work_dir(spark, "evolve")
-    table = TelemetryTable.create(spark, f"{location}/telemetry",
-                                  lake.table("stored_telemetry").limit(0))
+    table = TelemetryTable.create(spark, f"{location}/telemetry", lake.table("stored_telemetry"))
     fields = table.evolve(lake.enriched().schema)
     return schema_rows(spark, fields)
 
@@ -129,10 +128,14 @@ def device_history_lookup_job(spark: SparkSession, root: str, device: str = "D00
 
 
 def hourly_batch_run_job(spark: SparkSession, root: str, batch_hour: str | None = None,
-                         run_ts=None) -> DataFrame:
-    """The scheduled job for one hour (default: the newest hour present)."""
+                         run_ts=None, warehouse: str | None = None) -> DataFrame:
+    """The scheduled job for one hour (default: the newest hour present).
+
+    ``warehouse`` is the folder of a warehouse started earlier, which a
+    schedule passes on from run to run; without it the job starts a new one.
+    """
     lake = Lake(spark, root, run_ts)
-    wh = Warehouse.start(spark, lake)
+    wh = Warehouse.open(spark, warehouse) if warehouse else Warehouse.start(spark, lake)
     return wh.run_hour(lake, batch_hour or latest_batch_hour(lake.readings()))
 
 

@@ -3,15 +3,19 @@
 Plain Parquet has no row-level ``MERGE`` or ``DELETE``, so an upsert
 rewrites whole event dates: the new content of every touched date is
 computed once, staged under the table's work folder, and then written over
-those dates.  Staging makes a rerun idempotent - the same staged content
-is written again - and lets the job overwrite a table it also reads.
+those dates.  Staging lets the job overwrite a table it also reads, and
+writing the same staged content again finishes a write that was cut short.
 
 The table's logical column order (which the catalog does not keep, as it
-moves partition columns last) is stored as a table property.
+moves partition columns last) is stored as a table property.  Name and
+schema are also kept beside the table's folder, so that a later process
+whose catalog does not know the table can open it.
 """
 
 from __future__ import annotations
 
+import json
+import time
 import uuid
 from contextlib import contextmanager
 
@@ -45,15 +49,6 @@ def overwrite_mode(spark: SparkSession, mode: str):
         spark.conf.set(key, previous)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Spark write to ``path`` completed (its success marker is readable)."""
-    try:
-        spark.read.text(f"{path.rstrip('/')}/_SUCCESS").limit(1).collect()
-        return True
-    except Exception:
-        return False
-
-
 class TelemetryTable:
     """A partitioned target table registered in the session catalog."""
 
@@ -72,8 +67,30 @@ class TelemetryTable:
          .option("path", location).saveAsTable(name))
         table = cls(spark, name, location)
         table._set_order([f.name for f in rows.schema.fields])
+        table._save_definition()
+        return table
+
+    @classmethod
+    def open(cls, spark: SparkSession, location: str) -> "TelemetryTable":
+        """The table created at ``location`` earlier, put into the catalog if it is missing there."""
+        saved = spark.read.parquet(f"{location}-definition").orderBy(F.desc("saved_ns")).first()
+        table = cls(spark, saved["name"], location)
+        if not spark.catalog.tableExists(table.name):
+            fields = T.StructType.fromJson(json.loads(saved["fields"])).fields
+            spec = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in fields)
+            folder = location.replace("\\", "\\\\").replace("'", "\\'")
+            spark.sql(f"CREATE TABLE {_quote(table.name)} ({spec}) USING parquet "
+                      f"PARTITIONED BY ({', '.join(settings.PARTITION_COLUMNS)}) LOCATION '{folder}'")
+            spark.sql(f"MSCK REPAIR TABLE {_quote(table.name)}")
+            table._set_order([f.name for f in fields])
         return table
 
+    def _save_definition(self) -> None:
+        self.spark.createDataFrame(
+            [(time.time_ns(), self.name, self.schema().json())],
+            "saved_ns long, name string, fields string").write.mode("append").parquet(
+                f"{self.location}-definition")
+
     def _set_order(self, columns: list[str]) -> None:
         self.spark.sql(f"ALTER TABLE {_quote(self.name)} SET TBLPROPERTIES "
                        f"('{ORDER_PROPERTY}' = '{','.join(columns)}')")
@@ -99,6 +116,7 @@ class TelemetryTable:
             self.spark.sql(f"ALTER TABLE {_quote(self.name)} ADD COLUMNS ({spec})")
             self.spark.catalog.refreshTable(self.name)
             self._set_order([f.name for f, _ in fields])
+            self._save_definition()
         return fields
 
     def append(self, rows: DataFrame) -> None:
@@ -185,30 +203,10 @@ class TelemetryTable:
                 .select(*settings.PARTITION_COLUMNS).distinct().collect()]
 
 
-def _folder_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.format("binaryFile").load(path).limit(1).collect()
-        return True
-    except Exception:
-        return False
-
-
-def staged(spark: SparkSession, path: str, build, max_attempts: int = 1000) -> DataFrame:
-    """Content staged under ``path``: reused when a previous run completed it.
-
-    ``build`` returns the DataFrame to stage; it is only evaluated when no
-    completed staging exists, so a rerun writes exactly the same content.
-    Each attempt writes its own ``attempt-<n>`` folder; an attempt cut
-    short is left as it is and the next number is used.
-    """
-    for n in range(max_attempts):
-        attempt = f"{path.rstrip('/')}/attempt-{n}"
-        if _exists(spark, attempt):
-            return spark.read.parquet(attempt)
-        if not _folder_exists(spark, attempt):
-            build().write.mode("errorifexists").parquet(attempt)
-            return spark.read.parquet(attempt)
-    raise RuntimeError(f"no free staging folder under {path}")
+def staged(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` written to the new folder ``path`` and read from there."""
+    rows.write.mode("errorifexists").parquet(path)
+    return rows.sparkSession.read.parquet(path)
 
 
 def rows_in_partitions(rows: DataFrame, partitions) -> DataFrame:
@@ -229,34 +227,33 @@ def rows_in_partitions(rows: DataFrame, partitions) -> DataFrame:
 
 def compact(table: TelemetryTable, staging_path: str, partitions=None,
             target_bytes: int = settings.COMPACT_TARGET_BYTES) -> None:
-    """Rewrite chosen partitions (default all) into files of about ``target_bytes``.
+    """Rewrite chosen partitions (default all) into files of at least ``target_bytes``.
 
-    Partition sizes are estimated from the table's bytes per row.  A
-    partition below twice the target is rewritten by one task into one
-    file; a larger one is spread over ``size // target`` tasks, each rolling
-    files at the target's row count.  The rewrite is staged, then written
-    over exactly the chosen partitions; other partitions are not touched.
+    The rows are staged, which also tells their size on disk.  A partition
+    is then dealt by hash over as many files as it can fill one and a half
+    times, so that none falls below the target; a smaller partition becomes
+    one file.  Other partitions are not touched.
     """
     spark = table.spark
     rows = table.read()
     if partitions is not None:
         rows = rows_in_partitions(rows, partitions)
-    files = spark.table(table.name).inputFiles()
-    total_bytes = (spark.read.format("binaryFile").load(files).select(F.sum("length"))
-                   .collect()[0][0] or 0) if files else 0
-    sizes = rows.groupBy(*settings.PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("_rows"))
-    total_rows = spark.table(table.name).count() or 1
-    row_bytes = max(total_bytes / total_rows, 1.0)
-    target_rows = max(int(target_bytes / row_bytes), 1)
-    pieces = F.greatest(F.lit(1), F.floor(F.col("_rows") / F.lit(target_rows))).cast("long")
-    sizes = sizes.withColumn("_pieces", pieces)
-    spread = rows.join(sized_for_broadcast(sizes, 1_000_000), list(settings.PARTITION_COLUMNS))
-    spread = spread.withColumn("_piece", F.pmod(F.xxhash64(*rows.columns), F.col("_pieces")))
-    content = spread.drop("_rows", "_pieces")
-    staged_rows = staged(spark, staging_path, lambda: content)
-    physical = spark.table(table.name).columns
+    content = staged(rows, staging_path)
+    total_bytes = (spark.read.format("binaryFile").load(staging_path)
+                   .agg(F.sum("length")).first()[0] or 0)
+    sizes = content.groupBy(*settings.PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("_rows"))
+    row_bytes = max(total_bytes / max(content.count(), 1), 1.0)
+    file_rows = max(int(1.5 * target_bytes / row_bytes), 1)
+    sizes = sized_for_broadcast(sizes.select(
+        F.col("event_date").alias("_date"), F.col("device_type").alias("_type"),
+        F.greatest(F.lit(1), F.floor(F.col("_rows") / file_rows)).cast("long").alias("_files")),
+        1_000_000)
+    same = (content["event_date"].eqNullSafe(sizes["_date"])
+            & content["device_type"].eqNullSafe(sizes["_type"]))
+    dealt = content.join(sizes, same).withColumn(
+        "_file", F.pmod(F.xxhash64(*content.columns), F.col("_files")))
+    files = sizes.agg(F.sum("_files")).first()[0] or 1
     with overwrite_mode(spark, "dynamic"):
-        (staged_rows.repartition(*settings.PARTITION_COLUMNS, "_piece")
-         .select(*physical).write.option("maxRecordsPerFile", target_rows)
-         .insertInto(table.name, overwrite=True))
+        (dealt.repartition(files, *settings.PARTITION_COLUMNS, "_file")
+         .select(*spark.table(table.name).columns).write.insertInto(table.name, overwrite=True))
     spark.catalog.refreshTable(table.name)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from types import SimpleNamespace
 
 import pytest
 
 from sensorflow.operators.tables import merge_rows, upsert_rows
-from sensorflow.plans.loading import upsert
+from sensorflow.plans.loading import Warehouse, upsert
 from sensorflow.session import new_work_dir
-from sensorflow.sources.target_table import TelemetryTable
+from sensorflow.sources.target_table import TelemetryTable, compact
 
 D = dt.date(2025, 8, 1)
 T0 = dt.datetime(2025, 8, 1, 1)
@@ -109,3 +110,74 @@ def test_table_upsert_equals_dataframe_upsert(spark, request, lake):
     want = upsert_rows(stored, enriched, schema).select(*table.columns)
     assert table.exceptAll(want).count() == 0
     assert want.exceptAll(table).count() == 0
+
+
+def _warehouse(spark, target):
+    tables = {"stored_telemetry": target,
+              "ingest_ledger": spark.createDataFrame([], "line_no long, path string"),
+              "run_history": spark.createDataFrame([], "records_processed long")}
+    return Warehouse.start(spark, SimpleNamespace(table=tables.__getitem__))
+
+
+def _rows(table):
+    return sorted((tuple(r) for r in table.read().select("device_id", "event_ts", "device_type", "value",
+                                                         "event_date", "extra").collect()), key=str)
+
+
+@pytest.mark.parametrize("written", [False, True])
+def test_load_stopped_in_the_table_write_is_finished_before_the_next(spark, monkeypatch, written):
+    target, batch = _frames(spark)
+    hour = {h: batch.where(batch.batch_hour == h) for h in ("h1", "h2")}
+    wh = _warehouse(spark, target)
+    replace = TelemetryTable.replace_partitions
+
+    def stop(table, rows):
+        if written:
+            replace(table, rows)
+        raise InterruptedError
+
+    monkeypatch.setattr(TelemetryTable, "replace_partitions", stop)
+    with pytest.raises(InterruptedError):
+        wh.apply_once(hour["h1"], ["h1"])
+    monkeypatch.setattr(TelemetryTable, "replace_partitions", replace)
+    wh.apply_once(hour["h2"], ["h2"])
+    wh.apply_once(hour["h1"], ["h1"])
+    wh.apply_once(batch, ["h1", "h2"])
+    assert _rows(wh.table) == _brute_upsert([tuple(r) + (None,) for r in target.collect()],
+                                            [tuple(r) for r in batch.collect()])
+
+
+def test_warehouse_opens_where_the_catalog_does_not_know_its_table(spark):
+    target, batch = _frames(spark)
+    wh = _warehouse(spark, target)
+    wh.apply_once(batch, ["h1", "h2"])
+    before, columns = _rows(wh.table), wh.table.columns()
+    spark.sql(f"DROP TABLE {wh.table.name}")
+    again = Warehouse.open(spark, wh.root)
+    assert (_rows(again.table), again.table.columns()) == (before, columns)
+    again.apply_once(batch, ["h1", "h2"])
+    assert _rows(again.table) == before
+    new = batch.where("batch_hour = 'h2'").selectExpr("'h3' batch_hour", "* except (batch_hour)")
+    again.apply_once(new, ["h3"])
+    assert _rows(again.table) == before
+
+
+def test_compaction_leaves_no_small_files_in_split_partitions(spark):
+    rows = spark.range(60_000).selectExpr(
+        "cast(id % 900 as string) device_id", "timestamp_ntz'2025-08-01 01:00:00' event_ts",
+        "case when id % 3 > 0 then 'soil' when id % 30 = 0 then 'weather' end device_type",
+        "rand(5) value", "if(id % 2 = 0, date'2025-08-01', null) event_date")
+    location = new_work_dir(spark, "test-compact")
+    table = TelemetryTable.create(spark, f"{location}/t", rows.limit(0))
+    for part in range(3):
+        table.append(rows.where(f"device_id % 3 = {part}").repartition(4))
+    before = sorted((tuple(r) for r in table.read().collect()), key=str)
+    target = 40_000
+    compact(table, f"{location}/staging", target_bytes=target)
+    assert sorted((tuple(r) for r in table.read().collect()), key=str) == before
+    sizes = {}
+    for f in spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{location}/t").select(
+            "path", "length").collect():
+        sizes.setdefault(f.path.rsplit("/", 1)[0], []).append(f.length)
+    assert max(map(len, sizes.values())) > 1
+    assert all(len(files) == 1 or sum(n < target for n in files) <= 1 for files in sizes.values()), sizes
