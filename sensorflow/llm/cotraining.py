@@ -81,15 +81,17 @@ def _fit_view(features: np.ndarray, good: np.ndarray, strength: float) -> tuple[
     root = np.sqrt(weight).astype(np.float32)
     rows = np.concatenate((scaled, np.ones((len(good), 1), np.float32)), axis=1) * root[:, None]
     penalty = strength * scaled.shape[1]
-    if len(rows) < rows.shape[1]:
-        gram = (rows @ rows.T).astype(np.float64)
-        inverse = np.linalg.inv(gram + penalty * np.eye(len(rows)))
+    few = len(rows) < rows.shape[1]
+    gram = (rows @ rows.T if few else rows.T @ rows).astype(np.float64)
+    gram[np.diag_indices_from(gram)] += penalty
+    inverse = np.linalg.inv(gram)
+    del gram
+    if few:
         solved = rows.T @ (inverse @ (target * root))
         own = 1 - penalty * np.diag(inverse)
     else:
-        inverse = np.linalg.inv(rows.T @ rows + penalty * np.eye(rows.shape[1]))
         solved = inverse @ (rows.T @ (target * root))
-        own = ((rows @ inverse) * rows).sum(1)
+        own = np.einsum("ij,ij->i", rows @ inverse.astype(np.float32), rows)
     scores = rows @ solved / root
     left_out = target - (target - scores) / np.maximum(1 - own, 1e-6)
     weights = solved[:-1] / spread
@@ -175,7 +177,9 @@ def train(docs: DataFrame, labels: DataFrame, most_rows: int = 2000) -> Classifi
     good = quality[labelled].astype(float) > 0
     if good.all() or not good.any():
         return None
-    return co_train(text[labelled], page[labelled], good, text[~labelled], page[~labelled])
+    known_text, other_text = text[labelled], text[~labelled]
+    del text
+    return co_train(known_text, page[labelled], good, other_text, page[~labelled])
 
 
 def score_batch(model: Classifier | None, texts: pa.Array, langs: list, sources: list) -> list[np.ndarray]:
