@@ -119,6 +119,27 @@ def test_katz_probabilities_add_up_to_one(docs, monkeypatch):
         assert -math.inf < scores[i].score < 0
 
 
+def test_katz_scores_equal_brute_force_over_many_blocks_and_parts(docs, monkeypatch):
+    monkeypatch.setattr(katz, "TOKENS_PER_PART", 500)
+    monkeypatch.setattr(katz, "BLOCK_BYTES", 1000)
+    scores = {r.doc_id: r.score for r in katz.score_texts(docs, F.lit(True)).collect()}
+    lists = [[*w, "end"] for w in word_lists()]
+    pairs = Counter(p for ws in lists for p in zip(["start", *ws], ws))
+    keep = katz.good_turing(Counter(pairs.values()))
+    after = {}
+    for (before, word), n in pairs.items():
+        after.setdefault(before, {})[word] = n
+    for ws, score in zip(lists, (scores[i] for i in range(len(lists)))):
+        expected = 0
+        for before, word in zip(["start", *ws], ws):
+            seen = after[before]
+            total, kept = sum(seen.values()), sum(n * keep[min(n, katz.DISCOUNTED + 1)] for n in seen.values())
+            total += total - kept < 1e-6
+            assert word in seen and kept <= total
+            expected += math.log10(seen[word] * keep[min(seen[word], katz.DISCOUNTED + 1)] / total)
+        assert math.isclose(score, expected, rel_tol=1e-9)
+
+
 def test_katz_beats_unigrams_on_unseen_sequences(spark):
     rows = [(i, " ".join(f"k{(i + j) % 20}" for j in range(40)), None, None, 0) for i in range(60)]
     scores = katz.score_texts(spark.createDataFrame(rows, SCHEMA), F.col("doc_id") % 3 != 0)
