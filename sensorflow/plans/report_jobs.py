@@ -15,6 +15,7 @@ from sensorflow.operators.report import (anomaly_count, history_rows, record_cou
                                          stage_retry_report)
 from sensorflow.operators.tables import keyed, merge_source
 from sensorflow.plans.lake import Lake
+from sensorflow.plans.loading import Warehouse
 from sensorflow.session import new_work_dir
 from sensorflow.operators.enrich import sized_for_broadcast
 from sensorflow.operators.modeling import behaviour_clusters, hourly_series, seasonal_forecast
@@ -133,12 +134,24 @@ def run_duration_trends_job(spark: SparkSession, root: str) -> DataFrame:
     return run_duration_trends(Lake(spark, root).table("run_history"))
 
 
+def quarantine_and_load(lake: Lake, path: str) -> Warehouse:
+    """Write readings that fail a check to ``path/quarantined``, the others to ``path/clean``, and load these."""
+    spark = lake.spark
+    tagged = quarantine_reasons(lake.typed_readings())
+    tagged.where("quarantined").write.parquet(f"{path}/quarantined")
+    tagged.where("not quarantined").write.parquet(f"{path}/clean")
+    clean = spark.read.parquet(f"{path}/clean").drop("quarantined", "reason")
+    batches = sorted(r[0] for r in clean.select(settings.BATCH_COLUMN).distinct().collect())
+    warehouse = Warehouse.start(spark, lake)
+    warehouse.apply_once(lake.enriched(clean), batches)
+    return warehouse
+
+
 def quarantine_bad_readings_job(spark: SparkSession, root: str) -> DataFrame:
-    """Every reading tagged loadable or quarantined; quarantined rows saved apart."""
-    tagged = quarantine_reasons(Lake(spark, root).typed_readings())
-    out = new_work_dir(spark, "quarantine")
-    tagged.write.partitionBy("quarantined").parquet(out)
-    saved = spark.read.schema(tagged.schema).parquet(out)
+    """Every reading tagged loadable or quarantined; quarantined rows are saved apart, clean ones loaded."""
+    path = new_work_dir(spark, "quarantine")
+    quarantine_and_load(Lake(spark, root), path)
+    saved = spark.read.parquet(f"{path}/quarantined").unionByName(spark.read.parquet(f"{path}/clean"))
     return saved.select("batch_hour", "file_row", "device_id", "event_ts", "quarantined",
                         "reason")
 

@@ -99,3 +99,19 @@ def test_enriched_store_replaces_only_written_batches(spark):
     write_enriched(again, path, replace_batches_only=True)
     got = sorted((r.batch_hour, r.v) for r in spark.read.schema(schema).parquet(path).collect())
     assert got == [("h1", 1), ("h2", 20)]
+
+
+def test_quarantined_readings_are_saved_apart_and_not_loaded(spark, small):
+    path = new_work_dir(spark, "quarantine-test")
+    lake = Lake(spark, small)
+    loaded = R.quarantine_and_load(lake, path).table.read()
+    bad = spark.read.parquet(f"{path}/quarantined")
+    clean = spark.read.parquet(f"{path}/clean")
+    assert bad.count() > 0 and bad.where("reason is null").count() == 0
+    assert bad.count() + clean.count() == lake.typed_readings().count()
+    new = loaded.where(F.col("ingestion_ts") == F.lit(lake.run_ts))
+    assert new.where("device_id is null or event_ts is null").count() == 0
+    # A device listed more than once in the configuration gives several rows per reading.
+    keys = ["device_id", "event_ts"]
+    assert new.select(keys).distinct().exceptAll(clean.select(keys).distinct()).count() == 0
+    assert new.select(keys).distinct().count() == clean.select(keys).distinct().count()
