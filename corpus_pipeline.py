@@ -35,13 +35,14 @@ def without_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Put the documents in an order in which every source keeps to its weight."""
-    return mixing.mixed_documents(docs)
+    """Give the documents an order, by ``slot``, in which every source keeps to its weight."""
+    return mixing.mixed_documents(docs, slot="slot")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Encode the documents, in their order, as byte-pair ids."""
-    return bytepairs.encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], bytepairs.RANK_FILE))
+    """Encode the documents, in the order of the mix, as byte-pair ids."""
+    return bytepairs.encode_documents(mixing.in_mix_order(docs), os.path.join(
+        os.environ["TOKENIZER_DIR"], bytepairs.RANK_FILE), metadata=("slot",))
 
 
 STAGES = [
@@ -54,10 +55,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, root: str) -> DataFrame:
-    """All stages over the documents under ``root``, each written as files and read again."""
+    """All stages over the documents under ``root``, each written as files and read again; in the order of the mix."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
     for _, stage in STAGES:
         path = new_work_dir(spark, "corpus-stage")
         stage(spark, docs, root).write.parquet(path)
         docs = spark.read.parquet(path)
-    return docs
+    return mixing.in_mix_order(docs)

@@ -75,13 +75,14 @@ def _encoder(spark: SparkSession, rank_file: str):
     return lambda: encoding(SparkFiles.get(name))
 
 
-def encode_documents(docs: DataFrame, rank_file: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Every document's id and ``ids``, an array of token ids.
+def encode_documents(docs: DataFrame, rank_file: str, doc_id: str = "doc_id", text: str = "text",
+                     metadata: tuple[str, ...] = ()) -> DataFrame:
+    """Every document's id, its ``metadata`` columns and ``ids``, an array of token ids.
 
     A null text has the ids of an empty one, that is none.  Repeated rows are
-    encoded each; other columns are not read.
+    encoded each, in the order of ``docs``; other columns are not read.
     """
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    rows = docs.select(F.col(doc_id).alias("doc_id"), *metadata, F.col(text).alias("text"))
     opened = _encoder(docs.sparkSession, rank_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,10 +90,10 @@ def encode_documents(docs: DataFrame, rank_file: str, doc_id: str = "doc_id", te
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
-                ids = pa.array([encode(bpe, t or "") for t in part.column(1).to_pylist()], pa.list_(pa.int32()))
-                yield pa.RecordBatch.from_arrays([part.column(0), ids], ["doc_id", "ids"])
+                ids = pa.array([encode(bpe, t or "") for t in part.column(-1).to_pylist()], pa.list_(pa.int32()))
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], ids], ["doc_id", *metadata, "ids"])
 
-    return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>")
+    return rows.mapInArrow(run, rows.drop("text").withColumn("ids", F.lit(None).cast("array<int>")).schema)
 
 
 def decode_documents(encoded: DataFrame, rank_file: str) -> DataFrame:

@@ -103,11 +103,19 @@ def run_of(hash_column: str, runs: str) -> Column:
     return F.floor((F.shiftrightunsigned(hash_column, 11) / float(1 << 53)) * F.col(runs)).cast("long").alias("run")
 
 
+def in_mix_order(placed: DataFrame, slot: str = "slot", doc_id: str = "doc_id") -> DataFrame:
+    """Documents sorted by their slot in the mix and, within a slot, by the hash order of their source."""
+    return placed.orderBy(slot, F.xxhash64(doc_id))
+
+
 def mixed_documents(docs: DataFrame, weights: DataFrame | None = None, block_bytes: int = 1 << 20,
-                    source: str = "source", doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+                    source: str = "source", doc_id: str = "doc_id", text: str = "text",
+                    slot: str | None = None) -> DataFrame:
     """All documents with their columns, each once, in the order of the mix.
 
-    Written as files, that order runs through the files by name.
+    Written as files, that order runs through the files by name, but Spark reads
+    files back in another order.  ``slot`` names a column to add with each
+    document's slot, from which :func:`in_mix_order` restores the order.
     """
     names = {"source": "__mix_source", "run": "__mix_run", "runs": "__mix_runs", "slot": "__mix_slot"}
     place = mix_positions(docs, weights, block_bytes, source, doc_id, text).select(
@@ -120,7 +128,8 @@ def mixed_documents(docs: DataFrame, weights: DataFrame | None = None, block_byt
     keyed = keyed.withColumn("__mix_hash", F.xxhash64(doc_id)).withColumn(
         "__mix_run", run_of("__mix_hash", "__mix_runs"))
     placed = keyed.join(sized_for_broadcast(place.drop("__mix_runs"), BROADCAST_MAX_ROWS), ["__mix_source", "__mix_run"])
-    return placed.orderBy("__mix_slot", "__mix_hash").select(*(F.col(f"`{c}`") for c in docs.columns))
+    added = [F.col("__mix_slot").alias(slot)] if slot else []
+    return placed.orderBy("__mix_slot", "__mix_hash").select(*(F.col(f"`{c}`") for c in docs.columns), *added)
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -17,6 +17,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from sensorflow.llm import (bytepairs, cotraining, katz, mixing, neardup, nearest, perplexity, secrets, sharding,
                             tokenfiles)
 
@@ -106,6 +107,18 @@ def test_mix_stays_within_a_block_of_its_weights(spark, docs, nothing):
     assert mixing.mixed_documents(nothing).count() == 0
 
 
+def test_corpus_keeps_the_order_of_the_mix(spark, docs, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-2:])
+    docs.drop("shard").write.parquet(str(tmp_path / "documents.parquet"))
+    place = {(r.source, r.run): r.slot for r in mixing.mix_positions(docs).collect()}
+    corpus = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert len(corpus) == len(texts()) and len(set(place.values())) > 3
+    slots = [r.slot for r in corpus]
+    assert slots == sorted(slots)
+    source = {r.doc_id: r.source or "" for r in docs.collect()}
+    assert {(source[r.doc_id], r.slot) for r in corpus} == {(s, slot) for (s, _), slot in place.items()}
+
+
 def test_katz_probabilities_add_up_to_one(docs, monkeypatch):
     vocabulary = katz.Vocabulary(np.empty(0, np.uint64), np.array([0, 5, 9, 4, 2]), 20, 4, 1)
     assert math.isclose(vocabulary.unigrams().sum(), 1)
