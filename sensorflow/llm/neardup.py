@@ -5,12 +5,13 @@ overlap by ``SIMILAR`` percent or more.  The steps:
 
 1. Documents with equal sets form a class, known by its smallest id.
 2. Every class has ``COORDINATES`` min-hash values.  A linked pair agrees in at
-   least ``MATCHES`` of them but for about one pair in 100,000, so it meets in
-   the table of coordinate-value pairs even if each class posts only its
-   rarest ones and skips its ``MATCHES - 1`` most frequent.
+   least ``MATCHES`` of them but for about one pair in 100,000.  Classes are
+   posted under pairs of coordinates, chosen so that any ``MATCHES`` coordinates
+   hold one of these pairs.
 3. A posting list is joined as a star around its smallest id, never as all
    pairs; collisions over the whole signatures are counted, and stars that
-   agree enough make up clusters.
+   agree enough make up clusters.  Members of a list that its star leaves apart
+   are posted again under one more coordinate, until the star decides for all.
 4. Within clusters links are decided on the full sets, in blocks of bounded
    size.  In a cluster of many blocks, each block is first compared with itself
    and the cluster's smallest document; only what is not yet connected to that
@@ -91,19 +92,54 @@ def sketch(docs: DataFrame, size: int) -> DataFrame:
         run, "doc_id long, n_shingles long, sum_a long, sum_b long, keys array<long>")
 
 
+def _posted(classes: DataFrame) -> DataFrame:
+    """Every class ``id`` under the ``key`` of each of its coordinate pairs; ``used`` has a bit for each coordinate.
+
+    Coordinates are dealt to ``MATCHES - 1`` groups, and pairs stay within a
+    group: of ``MATCHES`` coordinates, two must share one.
+    """
+    pairs = [(i, j) for j in range(COORDINATES) for i in range(j % (MATCHES - 1), j, MATCHES - 1)]
+    return classes.select("id", F.inline(F.array(*(F.struct(
+        F.get("keys", F.lit(i)).bitwiseXOR(F.get("keys", F.lit(j))).alias("key"),
+        F.lit(1 << i | 1 << j).cast("long").alias("used")) for i, j in pairs))))
+
+
+def _posted_again(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Members of posting lists under one more coordinate each.
+
+    Of the coordinates that a list has not used, so many are taken that two
+    members with ``MATCHES`` in common agree in one of them.
+    """
+    free = F.slice(F.filter(F.sequence(F.lit(0), F.lit(COORDINATES - 1)),
+                            lambda i: F.call_function("getbit", F.col("used"), i) == 0), 1, COORDINATES - MATCHES + 1)
+    return members.join(classes.select("id", "keys"), "id").select("id", "key", "used", "keys", F.explode(free).alias("i")).select(
+        "id", F.col("key").bitwiseXOR(F.get("keys", F.col("i"))).alias("key"),
+        F.col("used").bitwiseOR(F.expr("shiftleft(1L, i)")).alias("used")).distinct()
+
+
 def star_candidates(classes: DataFrame) -> DataFrame:
-    """Pairs (``a``, ``b``) of classes in a common posting list, ``b`` its smallest id, that agree enough."""
-    posted = classes.select("id", F.explode("keys").alias("key"))
-    common = posted.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    ranked = posted.join(common, "key").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("n", "key"))).alias("k"))
-    prefix = ranked.where(F.size("k") >= MATCHES).select(
-        "id", F.explode(F.slice("k", F.lit(1), F.size("k") - (MATCHES - 1))).alias("k")).select("id", "k.key")
-    stars = prefix.join(prefix.groupBy("key").agg(F.min("id").alias("hub")), "key").where("id <> hub")
-    pairs = stars.select("id", "hub").distinct()
+    """Pairs (``a``, ``b``) that agree enough; they connect all classes that agree in ``MATCHES`` coordinates."""
     other = classes.select(F.col("id").alias("hub"), F.col("keys").alias("hub_keys"))
-    return pairs.join(classes.select("id", "keys"), "id").join(other, "hub").where(
-        F.size(F.array_intersect("keys", "hub_keys")) >= CLUSTER_MATCHES).select(
-        F.col("id").alias("a"), F.col("hub").alias("b"))
+    posted, found = _posted(classes), None
+    # With CLUSTER_MATCHES coordinates in its key, a list has only members that agree enough.
+    for _ in range(2, CLUSTER_MATCHES + 1):
+        hubs = posted.groupBy("key").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1")
+        stars = _saved(posted.join(hubs, "key").where("id <> hub"), "stars")
+        pairs = _saved(stars.select("id", "hub").distinct().join(classes.select("id", "keys"), "id").join(other, "hub").select(
+            "id", "hub", F.size(F.array_intersect("keys", "hub_keys")).alias("agree")), "star-pairs")
+        links = pairs.where(F.col("agree") >= CLUSTER_MATCHES).select(F.col("id").alias("a"), F.col("hub").alias("b"))
+        found = links if found is None else found.union(links)
+        judged = stars.where("n > 2").join(pairs, ["id", "hub"])
+        apart = judged.where(F.col("agree") < CLUSTER_MATCHES).groupBy("key").agg(F.max("agree").alias("most"))
+        # A member that agrees with the hub in more coordinates than this can be linked with none that is apart.
+        near = F.col("most") + (COORDINATES - MATCHES)
+        open_members = judged.join(apart, "key").where(F.col("agree") <= near).select("id", "key", "used")
+        several = open_members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+        left = _saved(open_members.join(several, "key"), "open-lists")
+        if left.isEmpty():
+            break
+        posted = _saved(_posted_again(left, classes), "posted-again")
+    return found
 
 
 def _components_in_block(sets: list[np.ndarray]) -> np.ndarray:

@@ -85,6 +85,21 @@ def test_near_duplicates_equal_exact_components(docs, nothing):
     assert neardup.near_duplicates(nothing).count() == 0
 
 
+def test_copies_meet_though_every_list_has_an_unrelated_hub(spark):
+    rng, n = np.random.default_rng(4), neardup.COORDINATES
+    value = lambda: (rng.integers(-2**62, 2**62, n) & ~31) | np.arange(n)
+    copy, common, rows = value(), value(), []
+    for hub in range(7):
+        part = np.arange(n) % 14 // 2 == hub
+        rows.append((hub, np.where(part, copy, common).tolist()))
+        assert part.sum() < neardup.CLUSTER_MATCHES
+    other = np.where(np.arange(n) < 16, copy, value())
+    rows += [(100, copy.tolist()), (101, copy.tolist()), (102, other.tolist())]
+    classes = spark.createDataFrame(rows, "id long, keys array<long>")
+    found = neardup.connected_components(neardup.star_candidates(classes)).collect()
+    assert {(r.id, r.component) for r in found} == {(101, 100), (102, 100), *((hub, 0) for hub in range(1, 7))}
+
+
 def test_large_cluster_is_compared_across_blocks(spark, monkeypatch):
     words = [f"v{i}" for i in range(60)]
     rows = [(i, " ".join(words[:i % 60] + [f"new{i}"] + words[i % 60 + 1:]), None, None, 0) for i in range(90)]
