@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 from sensorflow.session import new_work_dir
 
 
+def saved(frame: DataFrame, name: str) -> DataFrame:
+    """``frame`` written to a new folder of shared storage and read from there."""
+    path = new_work_dir(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def _to_smallest(links: DataFrame) -> DataFrame:
     """``links`` with ``least``, the smallest of each node ``a`` and its partners ``b``."""
     least = links.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
