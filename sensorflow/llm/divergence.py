@@ -5,10 +5,10 @@ are lower-cased.  A language keeps the terms found in ``LEAST_DOCS`` or more of
 its documents.  The steps:
 
 1. Single-pass in-memory indexing: a task reads documents until a block of text
-   is full, counts its postings and hands them on as runs in term order, one
-   for each hash shard, language and source.
-2. Every shard heap-merges its runs into the frequencies of each term by
-   source, and drops the terms of too few documents.
+   is full, counts its postings and hands them on as a run in term order.
+2. Terms are dealt to shards by hash.  The sort within a shard merges the runs,
+   spilled ones through a heap, and the merged postings are folded into the
+   frequencies of each term by source; terms of too few documents are dropped.
 3. Shares of two sources differ from the case "neither has the term" only for
    terms that one of them has.  The frequencies are streamed once more, and
    each term adds such corrections to the pairs of sources that it concerns.
@@ -22,11 +22,8 @@ which every task gets, are few beside it.
 
 from __future__ import annotations
 
-import heapq
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -50,7 +47,7 @@ _TERM = np.full(256, _SPACE, np.uint8)
 _TERM[ord("a"):ord("z") + 1] = _TERM[ord("A"):ord("Z") + 1] = np.arange(ord("a"), ord("z") + 1)
 _TERM[0x80:] = np.arange(0x80, 0x100)
 
-RUN = "shard int, lang string, source string, terms array<string>, counts array<int>, docs array<int>"
+POSTINGS = "lang string, term string, docs long, sources array<string>, counts array<long>"
 FREQUENCIES = "lang string, term string, sources array<string>, counts array<long>"
 GAPS = "lang string, source string, part string, item string, value long"
 
@@ -72,41 +69,46 @@ def _term_codes(texts: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray, np.ndarra
     return terms, text, code
 
 
-def _runs_of_block(block: list[pa.RecordBatch], shards: int) -> pa.RecordBatch:
-    """Postings of one block of documents: a row of terms in order for each language, source and shard."""
+def _grouped(keys: list[np.ndarray], values: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """The different combinations of ``keys`` in order, and the sum of ``values`` of each."""
+    order = np.lexsort(keys[::-1])
+    keys, values = [k[order] for k in keys], values[order]
+    new = np.ones(len(order), bool)
+    new[1:] = np.logical_or.reduce([k[1:] != k[:-1] for k in keys])
+    first = np.flatnonzero(new)
+    return [k[first] for k in keys], np.add.reduceat(values, first) if len(first) else values
+
+
+def _run_of_block(block: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """``POSTINGS`` of one block of documents, in order of language and term."""
     block = pa.Table.from_batches(block).combine_chunks()
     terms, text, code = _term_codes(block.column("text"))
+    langs, sources = (block.column(c).combine_chunks().dictionary_encode() for c in ("lang", "source"))
+    lang, source = langs.indices.to_numpy(), sources.indices.to_numpy()
     size = max(len(terms), 1)
-    shard = (words.hash_spans(*_spans(terms), words.EXACT_CODES) % np.uint64(shards)).astype(np.int64)
-    names = [block.column(c).combine_chunks().dictionary_encode() for c in ("lang", "source")]
-    lang, source = (n.indices.to_numpy().astype(np.int64) for n in names)
-    groups, group = np.unique(lang * len(names[1].dictionary) + source, return_inverse=True)
     in_text, times = np.unique(text * size + code, return_counts=True)
     text, code = np.divmod(in_text, size)
-    posting = (group[text] * shards + shard[code]) * size + code
-    order = np.argsort(posting, kind="stable")
-    posting, first = np.unique(posting[order], return_index=True)
-    counts = np.add.reduceat(times[order], first) if len(first) else first
-    docs = np.diff(np.append(first, len(order)))
-    run, code = np.divmod(posting, size)
-    run, start = np.unique(run, return_index=True)
-    cuts = pa.array(np.append(start, len(code)), pa.int32())
-    group, shard = np.divmod(run, shards)
-    lang, source = np.divmod(groups[group], max(len(names[1].dictionary), 1))
-    lists = [terms.take(pa.array(code)).cast(pa.string()), pa.array(counts, pa.int32()), pa.array(docs, pa.int32())]
+    _, docs = _grouped([lang[text], code], np.ones(len(text), np.int64))
+    (lang, code, source), counts = _grouped([lang[text], code, source[text]], times)
+    return _posting_rows(langs.dictionary.take(pa.array(lang)), terms.take(pa.array(code)).cast(pa.string()),
+                         lang.astype(np.int64) * size + code, docs, sources.dictionary.take(pa.array(source)), counts)
+
+
+def _posting_rows(lang: pa.Array, term: pa.Array, row: np.ndarray, docs: np.ndarray, sources: pa.Array, counts: np.ndarray
+                  ) -> pa.RecordBatch:
+    """``POSTINGS`` from one entry for each source, of which those with the same ``row`` make up a row."""
+    new = np.ones(len(row), bool)
+    new[1:] = row[1:] != row[:-1]
+    first = np.flatnonzero(new)
+    cuts = pa.array(np.append(first, len(row)), pa.int32())
     return pa.RecordBatch.from_arrays(
-        [pa.array(shard, pa.int32()), names[0].dictionary.take(pa.array(lang)), names[1].dictionary.take(pa.array(source)),
-         *(pa.ListArray.from_arrays(cuts, values) for values in lists)],
-        ["shard", "lang", "source", "terms", "counts", "docs"])
-
-
-def _spans(terms: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    data, offsets = words.text_buffer(terms)
-    return data, offsets[:-1], offsets[1:]
+        [lang.take(pa.array(first)), term.take(pa.array(first)), pa.array(docs, pa.int64()),
+         pa.ListArray.from_arrays(cuts, sources), pa.ListArray.from_arrays(cuts, pa.array(counts, pa.int64()))],
+        ["lang", "term", "docs", "sources", "counts"])
 
 
-def term_runs(docs: DataFrame, shards: int) -> DataFrame:
-    """Runs of postings in term order (``RUN``) of all blocks of documents."""
+def term_runs(docs: DataFrame) -> DataFrame:
+    """``POSTINGS`` of all blocks of documents, each block a run in order of language and term."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, held = [], 0
         for batch in batches:
@@ -114,66 +116,45 @@ def term_runs(docs: DataFrame, shards: int) -> DataFrame:
                 block.append(part)
                 held += part.nbytes
                 if held >= BLOCK_BYTES:
-                    yield _runs_of_block(block, shards)
+                    yield _run_of_block(block)
                     block, held = [], 0
         if block:
-            yield _runs_of_block(block, shards)
+            yield _run_of_block(block)
 
-    return docs.select("lang", "source", "text").mapInArrow(run, RUN)
+    return docs.select("lang", "source", "text").mapInArrow(run, POSTINGS)
 
 
-def merged(runs: Iterator[tuple]) -> Iterator[tuple]:
-    """Postings (lang, term, source, count, documents) of all runs in order of language and term.
-
-    ``runs`` are (lang, source, terms, counts, docs) in order of language and
-    first term, so a run is opened only when the merge has come to its start.
-    """
-    heap = []
-
-    def least() -> tuple:
-        lang, term, number, source, count, docs, rest = heap[0]
-        following = next(rest, None)
-        if following:
-            heapq.heapreplace(heap, (lang, following[0], number, source, *following[1:], rest))
-        else:
-            heapq.heappop(heap)
-        return lang, term, source, count, docs
-
-    for number, (lang, source, terms, counts, docs) in enumerate(runs):
-        while heap and heap[0][:2] < (lang, terms[0]):
-            yield least()
-        rest = zip(terms, counts, docs)
-        term, count, n_docs = next(rest)
-        heapq.heappush(heap, (lang, term, number, source, count, n_docs, rest))
-    while heap:
-        yield least()
+def _folded(rows: pa.Table) -> pa.RecordBatch:
+    """``POSTINGS`` in order, with one row for each language and term."""
+    rows = rows.combine_chunks()
+    lang, term, docs, sources, counts = (rows.column(i).combine_chunks() for i in range(5))
+    new = np.ones(len(rows), bool)
+    new[1:] = pc.or_(pc.not_equal(lang[1:], lang[:-1]), pc.not_equal(term[1:], term[:-1])).to_numpy(zero_copy_only=False)
+    first, row = np.flatnonzero(new), np.cumsum(new) - 1
+    own = sources.flatten().dictionary_encode()
+    (row, source), counts = _grouped(
+        [np.repeat(row, pc.list_value_length(sources).to_numpy()), own.indices.to_numpy()], counts.flatten().to_numpy())
+    at = pa.array(first[row])
+    return _posting_rows(lang.take(at), term.take(at), row, np.add.reduceat(docs.to_numpy(), first),
+                         own.dictionary.take(pa.array(source)), counts)
 
 
 def term_frequencies(docs: DataFrame, least_docs: int = LEAST_DOCS) -> DataFrame:
     """Each kept term's occurrences by source (``FREQUENCIES``), one row per language and term."""
-    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs = (tuple(column[i].as_py() for column in batch.columns[1:]) for batch in batches for i in range(batch.num_rows))
-        kept = []
-        for (lang, term), postings in groupby(merged(runs), itemgetter(0, 1)):
-            counts, in_docs = Counter(), 0
-            for _, _, source, count, n_docs in postings:
-                counts[source] += count
-                in_docs += n_docs
-            if in_docs >= least_docs:
-                kept.append((lang, term, list(counts), list(counts.values())))
-            if len(kept) == 8192:
-                yield _rows(kept)
-                kept = []
-        if kept:
-            yield _rows(kept)
-
-    def _rows(kept: list[tuple]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*kept)], ["lang", "term", "sources", "counts"])
-
-    return (term_runs(docs, shards).repartitionById(shards, F.col("shard"))
-            .sortWithinPartitions("lang", F.col("terms")[0]).mapInArrow(merge, FREQUENCIES))
+        kept = lambda rows: rows.filter(pc.greater_equal(rows.column("docs"), least_docs)).select(
+            ["lang", "term", "sources", "counts"])
+        last = []
+        for batch in batches:
+            if batch.num_rows:
+                rows = _folded(pa.Table.from_batches([*last, batch]))
+                # The last term may go on in the next batch.
+                last = [rows[-1:]]
+                yield kept(rows[:-1])
+        yield from map(kept, last)
+
+    return (term_runs(docs).repartition("lang", "term").sortWithinPartitions("lang", "term")
+            .mapInArrow(merge, FREQUENCIES))
 
 
 def share(count: np.ndarray, total: np.ndarray) -> np.ndarray:
