@@ -84,23 +84,20 @@ def batch_hour_start(batch_hour) -> Column:
 
 
 def format_batch_hour(ts) -> Column:
-    """Zone-less timestamp -> its logical hour ``yyyy-MM-dd/HH``."""
-    return F.date_format(_col(ts), "yyyy-MM-dd/HH")
+    """Zone-less timestamp -> its logical hour ``yyyy-MM-dd/HH``, in any session zone."""
+    text = _col(ts).cast("string")
+    return F.concat(F.substring(text, 1, 10), F.lit("/"), F.substring(text, 12, 2))
 
 
 def raw_file_path(batch_hour, prefix: str = settings.RAW_TELEMETRY_PREFIX,
                   file_name: str = settings.RAW_FILE_NAME) -> Column:
     """Object path of the raw file of a logical hour ``yyyy-MM-dd/HH``."""
-    start = batch_hour_start(batch_hour)
-    return F.concat(F.lit(prefix), F.date_format(start, "yyyy-MM-dd"), F.lit("/"),
-                    F.date_format(start, "HH"), F.lit("/" + file_name))
+    return F.concat(F.lit(prefix), _col(batch_hour), F.lit("/" + file_name))
 
 
 def scheduled_run_id(batch_hour) -> Column:
     """Scheduler run id of the hourly run for a logical hour."""
-    start = batch_hour_start(batch_hour)
-    return F.concat(F.lit("scheduled__"),
-                    F.date_format(start, "yyyy-MM-dd'T'HH:mm:ss"), F.lit("+00:00"))
+    return F.concat(F.lit("scheduled__"), F.translate(_col(batch_hour), "/", "T"), F.lit(":00:00+00:00"))
 
 
 def anomaly_condition(temp, humid,

@@ -117,6 +117,23 @@ def upsert_rows(target: DataFrame, incoming: DataFrame, schema: T.StructType,
     return kept.unionByName(new)
 
 
+def newest_rows(rows: DataFrame, keys=settings.KEY_COLUMNS, newest: str = "ingestion_ts",
+                ignore=()) -> DataFrame:
+    """One whole row per non-null key: the one with the greatest ``newest``.
+
+    Ties go to the row that is greater in the first column where they differ,
+    in column order, with null below every value and NaN above every number.
+    Rows with a null key are one if they are equal in all columns but
+    ``newest`` and those of ``ignore``, nulls being equal to each other.
+    """
+    best = F.max(F.struct(F.col(newest).alias("at"), F.struct(*rows.columns).alias("row"))).alias("best")
+    same = [c for c in rows.columns if c != newest and c not in ignore]
+
+    def one_of_each(part: DataFrame, by: list[str]) -> DataFrame:
+        return part.groupBy(*(F.col(c).alias(f"_{i}") for i, c in enumerate(by))).agg(best).select("best.row.*")
+    return one_of_each(keyed(rows, keys), list(keys)).unionByName(one_of_each(unkeyed(rows, keys), same))
+
+
 def merge_source(incoming: DataFrame, keys=settings.KEY_COLUMNS) -> DataFrame:
     """One source row per non-null key; null-key rows all stay.
 
@@ -131,20 +148,25 @@ def merge_source(incoming: DataFrame, keys=settings.KEY_COLUMNS) -> DataFrame:
     return one.unionByName(unkeyed(incoming, keys))
 
 
-def merge_rows(target: DataFrame, source: DataFrame, schema: T.StructType,
-               keys=settings.KEY_COLUMNS) -> DataFrame:
-    """``MERGE``: matched target rows become copies of the source row, the rest insert.
+def merge_copies(target: DataFrame, incoming: DataFrame, schema: T.StructType,
+                 keys=settings.KEY_COLUMNS) -> DataFrame:
+    """The rows that a ``MERGE`` writes: one source row per key, once for each target row it matches.
 
-    Only target key counts are joined to the source - each source row is
-    repeated once per target row it matches (once if none) - so the full
-    target rows never meet the source rows in a join.
+    A source row that matches none is inserted once.  Only target key counts
+    are joined to the source, so the full target rows never meet the source
+    rows in a join.
     """
-    one = merge_source(source, keys)
     matches = keyed(target.select(*keys), keys).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_copies"))
-    kept = conform(delete_matching_keys(target, one, keys), schema)
-    copies = (one.join(matches, list(keys), "left")
+    copies = (merge_source(incoming, keys).join(matches, list(keys), "left")
               .withColumn("_copy", F.explode(F.array_repeat(
                   F.lit(True), F.coalesce("_copies", F.lit(1)).cast("int"))))
               .drop("_copies", "_copy"))
-    return kept.unionByName(conform(copies, schema))
+    return conform(copies, schema)
+
+
+def merge_rows(target: DataFrame, source: DataFrame, schema: T.StructType,
+               keys=settings.KEY_COLUMNS) -> DataFrame:
+    """``MERGE``: matched target rows become copies of the source row, the rest insert."""
+    kept = conform(delete_matching_keys(target, source, keys), schema)
+    return kept.unionByName(merge_copies(target, source, schema, keys))

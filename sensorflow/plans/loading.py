@@ -10,9 +10,10 @@ while doing the work of many hours in one set of Spark jobs.
 
 from __future__ import annotations
 
+import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorflow import settings
@@ -21,18 +22,17 @@ from sensorflow.operators.analytics import ledger_lookup
 from sensorflow.operators.quality import quality_report
 from sensorflow.operators.report import REPORT_COLUMNS, history_rows, run_reports
 from sensorflow.operators.tables import (conform, delete_matching_keys, keyed,
-                                         latest_batch_rows)
+                                         latest_batch_rows, newest_rows, unkeyed)
 from sensorflow.plans.lake import Lake
 from sensorflow.plans.transform import write_enriched
 from sensorflow.session import new_work_dir
 from sensorflow.sources.files import (append_history, init_history, init_ledger,
-                                      mark_processed, read_ledger)
-from sensorflow.sources.readings import backfill_scan, hourly_scan
-from sensorflow.sources.target_table import TelemetryTable, rows_in_partitions, staged
+                                      mark_processed, read_ledger, unmark_processed)
+from sensorflow.sources.target_table import (ORIGIN_COLUMN, TelemetryTable, partitions_of,
+                                             rows_in_partitions, staged)
 
 
-def upsert(table: TelemetryTable, enriched: DataFrame, staging_path: str,
-           materialize: bool = True) -> list:
+def upsert(table: TelemetryTable, enriched: DataFrame, staging_path: str) -> list:
     """Apply enriched batches to the table in batch order (delete by key, insert all).
 
     Adds the columns the batches bring, then rewrites only the
@@ -40,58 +40,50 @@ def upsert(table: TelemetryTable, enriched: DataFrame, staging_path: str,
     evolved fields.
     """
     fields = table.evolve(enriched.schema)
-    table.replace_partitions(stage_upsert(table, enriched, staging_path, materialize))
+    stage_upsert(table, enriched, staging_path)
+    table.replace_partitions(staging_path)
     return fields
 
 
-def stage_upsert(table: TelemetryTable, enriched: DataFrame, staging_path: str,
-                 materialize: bool = True) -> DataFrame:
-    """Stage the new content of every partition the batches touch (see :func:`partition_content`).
+def stage_upsert(table: TelemetryTable, enriched: DataFrame, staging_path: str) -> DataFrame:
+    """Stage the new content of every partition the batches touch; returns the rows they replace.
 
-    That is their kept rows plus, per key, the rows of its latest batch, plus
-    every null-key row.  With ``materialize`` the incoming rows are written
-    once as Parquet next to the staging, so finding the touched dates and
-    staging do not recompute them; pass False when ``enriched`` is already a
-    cheap read of saved rows.
+    Incoming are, per key, the rows of its latest batch, and every null-key
+    row.  They are written once next to the staging, so that finding what they
+    touch does not recompute them.
     """
-    incoming = conform(latest_batch_rows(enriched), table.schema())
-    if materialize:
-        incoming = staged(incoming, f"{staging_path.rstrip('/')}-incoming")
-    return staged(partition_content(table.read(), incoming), staging_path)
-
-
-def partition_content(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """New content of every partition the incoming rows touch.
-
-    Touched partitions are those receiving incoming rows plus those holding
-    a row whose key an incoming row replaces (found by a semi-join on the
-    key columns of the incoming dates only).  Their kept rows plus the
-    incoming rows are the new content.  When replacing keys would leave a
-    touched partition empty (a device changed type), that whole date is
-    taken instead, so the date can be replaced wholly; such rows are marked
-    in ``_whole_date``.
+    latest = latest_batch_rows(enriched.withColumn(ORIGIN_COLUMN, F.col(settings.BATCH_COLUMN)))
+    incoming = staged(conform(latest, table.stored_schema()), f"{staging_path}-incoming")
+    return stage_replacement(table, incoming, staging_path)
+
+
+def stage_replacement(table: TelemetryTable, incoming: DataFrame, staging_path: str) -> DataFrame:
+    """Stage what the table's partitions hold once ``incoming`` has replaced all rows with its keys.
+
+    Touched are the partitions that receive rows and those that hold a
+    replaced row, whatever date that is filed under.  Returns the replaced
+    rows, to be read before the table is changed.
     """
-    keys = keyed(incoming).select("device_id", "event_ts")
-    dates = [r[0] for r in incoming.select("event_date").distinct().collect()]
-    on_dates = (F.col("event_date").isin([d for d in dates if d is not None])
-                | (F.col("event_date").isNull() if None in dates else F.lit(False)))
-    in_dates = current.where(on_dates)
-    hit = {tuple(r) for r in in_dates.select("device_id", "event_ts", "event_date", "device_type")
-           .join(keys, ["device_id", "event_ts"], "left_semi")
-           .select("event_date", "device_type").distinct().collect()}
-    receiving = {tuple(r) for r in incoming.select("event_date", "device_type").distinct()
-                 .collect()}
-    targets = hit | receiving
-    kept = delete_matching_keys(rows_in_partitions(current, targets), incoming)
-    remaining = {tuple(r) for r in kept.select("event_date", "device_type").distinct().collect()}
-    emptied_dates = sorted({d for d, _ in targets - remaining - receiving if d is not None})
-    if emptied_dates:
-        whole = delete_matching_keys(current.where(F.col("event_date").isin(emptied_dates)),
-                                     incoming)
-        kept = kept.where(~F.col("event_date").isin(emptied_dates)
-                          | F.col("event_date").isNull()).unionByName(whole)
-    is_whole = (F.col("event_date").isin(emptied_dates) if emptied_dates else F.lit(False))
-    return kept.unionByName(incoming).withColumn("_whole_date", F.coalesce(is_whole, F.lit(False)))
+    holding = table.partitions_of_keys(incoming)
+    partitions = partitions_of(incoming) | holding
+    kept = delete_matching_keys(rows_in_partitions(table.stored(), partitions), incoming)
+    table.note_misfiled(incoming)
+    table.stage_partitions(kept.unionByName(incoming), partitions, staging_path)
+    return rows_in_partitions(table.stored(), holding).join(
+        incoming.select(*settings.KEY_COLUMNS), list(settings.KEY_COLUMNS), "left_semi")
+
+
+def repair(table: TelemetryTable, staging_path: str) -> None:
+    """Leave one row per key in the table (see :func:`newest_rows`), rewriting only partitions that hold repeats."""
+    keys = list(settings.KEY_COLUMNS)
+    repeated = staged(keyed(table.stored().select(*keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+                      .where("n > 1").select(*keys), f"{staging_path}-repeated")
+    members = table.stored().join(repeated, keys, "left_semi").unionByName(unkeyed(table.stored()))
+    partitions = partitions_of(members)
+    others = delete_matching_keys(keyed(rows_in_partitions(table.stored(), partitions)), repeated)
+    kept = newest_rows(members, ignore=(ORIGIN_COLUMN,)).select(*others.columns)
+    table.stage_partitions(others.unionByName(kept), partitions, staging_path)
+    table.replace_partitions(staging_path)
 
 
 class Warehouse:
@@ -131,7 +123,7 @@ class Warehouse:
         wh = cls(spark, root, table)
         init_ledger(spark, wh.ledger_path, lake.table("ingest_ledger"))
         init_history(spark, wh.history_path, lake.table("run_history"))
-        wh._log_load([], "", False)
+        wh._log([], "", applied=False)
         return wh
 
     @classmethod
@@ -139,7 +131,11 @@ class Warehouse:
         """Continue with the state that an earlier process started under ``root``."""
         return cls(spark, root, TelemetryTable.open(spark, f"{root.rstrip('/')}/telemetry"))
 
-    def pending_hours(self, lake: Lake, hours: DataFrame) -> list[str]:
+    @property
+    def displaced_path(self) -> str:
+        return f"{self.root}/displaced"
+
+    def pending_hours(self, hours: DataFrame) -> list[str]:
         """Hours of ``hours`` (a ``batch_hour`` column) whose file is not in the ledger."""
         lookup = ledger_lookup(hours, read_ledger(self.spark, self.ledger_path))
         return sorted(r[0] for r in lookup.where(~F.col("processed")).select("batch_hour").collect())
@@ -155,11 +151,7 @@ class Warehouse:
         step (for progress reporting or fault drills).
         """
         step = on_step or (lambda name: None)
-        enriched = lake.enriched(readings)
-        write_enriched(enriched, self.enriched_path, replace_batches_only=True)
-        saved = (self.spark.read.schema(enriched.schema).parquet(self.enriched_path)
-                 .where(F.col(settings.BATCH_COLUMN).isin(batches))
-                 .select(*enriched.columns))
+        saved = self.save_batches(lake.enriched(readings), batches)
         step("transform_data")
         issues = quality_report(saved, lake.run_ts)
         (issues.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -180,62 +172,118 @@ class Warehouse:
                 .withColumn("run_ts", F.col("run_ts").cast("timestamp_ntz"))
                 .select(settings.BATCH_COLUMN, *REPORT_COLUMNS))
 
+    def save_batches(self, enriched: DataFrame, batches: list[str]) -> DataFrame:
+        """Keep the enriched rows of the batches in the store, and read them from there."""
+        write_enriched(enriched, self.enriched_path, replace_batches_only=True)
+        return (self.spark.read.schema(enriched.schema).parquet(self.enriched_path)
+                .where(F.col(settings.BATCH_COLUMN).isin(batches)).select(*enriched.columns))
+
     def apply_once(self, enriched: DataFrame, batches: list[str]) -> None:
         """Upsert the batches, except those that an earlier, stopped run has applied.
 
         A log names the staged rows of a load before they are written over
         the table, and again afterwards.  A load that stopped in between is
         finished first, whichever batches come next, so later loads never
-        build on a half-written table.
+        build on a half-written table.  Rows that no batch had brought are
+        kept aside when they are replaced, so that a withdrawal can restore them.
         """
         self.finish_stopped_load()
-        applied = {r[0] for r in self._loads().where("applied").select("batch_hour").collect()}
+        applied = self.loaded_batches()
         new = [b for b in batches if b not in applied]
         if not new:
             return
         self.table.evolve(enriched.schema)
         path = f"{self.root}/staging/{uuid.uuid4().hex}"
-        content = stage_upsert(self.table, enriched.where(F.col(settings.BATCH_COLUMN).isin(new)),
-                               path, materialize=False)
-        self._log_load(new, path, False)
-        self.table.replace_partitions(content)
-        self._log_load(new, path, True)
+        replaced = stage_upsert(self.table, enriched.where(F.col(settings.BATCH_COLUMN).isin(new)), path)
+        replaced.where(F.col(ORIGIN_COLUMN).isNull()).write.parquet(f"{self.displaced_path}/load={time.time_ns()}")
+        self._change(new, path)
+
+    def withdraw(self, hours: list[str]) -> None:
+        """Take loaded batches back out of the table and restore what they had replaced.
+
+        Afterwards the table is as if the batches had never been loaded: a key
+        has the rows of its latest other batch, or else those it had before any
+        batch.  Added columns stay.  The files leave the ledger, so that they
+        can be loaded again.  Hours that are not loaded change nothing.
+        """
+        self.finish_stopped_load()
+        loaded = self.loaded_batches()
+        gone = sorted(set(hours) & loaded)
+        if gone:
+            path = f"{self.root}/staging/{uuid.uuid4().hex}"
+            self._stage_withdrawal(gone, sorted(loaded - set(gone)), path)
+            self._change(gone, path, withdrawn=True)
+        paths = self.spark.createDataFrame([(h,) for h in hours], "batch_hour string").select(
+            raw_file_path("batch_hour").alias("path"))
+        unmark_processed(self.spark, self.ledger_path, paths)
+
+    def _stage_withdrawal(self, gone: list[str], others: list[str], path: str) -> None:
+        keys, batch = list(settings.KEY_COLUMNS), F.col(settings.BATCH_COLUMN)
+        saved = self.spark.read.option("mergeSchema", "true").parquet(self.enriched_path)
+        partitions = partitions_of(saved.where(batch.isin(gone)))
+        leaving = rows_in_partitions(self.table.stored(), partitions).where(F.col(ORIGIN_COLUMN).isin(gone))
+        freed = staged(keyed(leaving.select(*keys)).distinct(), f"{path}-freed")
+        still = self.spark.createDataFrame([(b,) for b in others], f"{settings.BATCH_COLUMN} string")
+        earlier = latest_batch_rows(saved.join(F.broadcast(still), settings.BATCH_COLUMN, "left_semi")
+                                    .join(freed, keys, "left_semi")).withColumn(ORIGIN_COLUMN, batch)
+        schema = self.table.stored_schema()
+        earlier = staged(conform(earlier, schema), f"{path}-earlier")
+        # Rows restored by one withdrawal can be replaced again, so the last time counts.
+        displaced = (self.spark.read.schema(self.table.stored_schema().add("load", "long")).parquet(self.displaced_path)
+                     .join(delete_matching_keys(freed, earlier), keys, "left_semi")
+                     .withColumn("last", F.max("load").over(Window.partitionBy(*keys))).where("load = last"))
+        restored = staged(earlier.unionByName(conform(displaced, schema)), f"{path}-restored")
+        partitions |= partitions_of(restored)
+        origin = F.col(ORIGIN_COLUMN)
+        kept = rows_in_partitions(self.table.stored(), partitions).where(origin.isNull() | ~origin.isin(gone))
+        self.table.note_misfiled(restored)
+        self.table.stage_partitions(kept.unionByName(restored), partitions, path)
+
+    def _change(self, batches: list[str], path: str, withdrawn: bool = False) -> None:
+        """Write the staged partitions over the table, logged before and after."""
+        self._log(batches, path, applied=False, withdrawn=withdrawn)
+        self.table.replace_partitions(path)
+        self._log(batches, path, applied=True, withdrawn=withdrawn)
 
     def finish_stopped_load(self) -> None:
-        """Write the staged rows of a load that stopped while it changed the table."""
-        stopped = (self._loads().groupBy("path").agg(
+        """Write the staged rows of a load or withdrawal that stopped while it changed the table."""
+        stopped = (self._logged().groupBy("path", "withdrawn").agg(
             F.max("applied").alias("applied"), F.collect_set("batch_hour").alias("batches"))
             .where("not applied").collect())
         for load in stopped:
-            self.table.replace_partitions(self.spark.read.parquet(load["path"]))
-            self._log_load(load["batches"], load["path"], True)
+            self.table.replace_partitions(load["path"])
+            self._log(load["batches"], load["path"], applied=True, withdrawn=load["withdrawn"])
+
+    def loaded_batches(self) -> set[str]:
+        """Batches that were applied to the table and not withdrawn since."""
+        last = self._logged().where("applied").groupBy("batch_hour").agg(
+            F.max_by("withdrawn", "logged_ns").alias("withdrawn"))
+        return {r[0] for r in last.where("not withdrawn").collect()}
 
-    def _loads(self) -> DataFrame:
+    def _logged(self) -> DataFrame:
         return self.spark.read.parquet(self.loads_path)
 
-    def _log_load(self, batches: list[str], path: str, applied: bool) -> None:
+    def _log(self, batches: list[str], path: str, applied: bool, withdrawn: bool = False) -> None:
+        now = time.time_ns()
         self.spark.createDataFrame(
-            [(b, path, applied) for b in batches],
-            "batch_hour string, path string, applied boolean").coalesce(1).write.mode("append").parquet(
-                self.loads_path)
+            [(b, path, applied, withdrawn, now) for b in batches],
+            "batch_hour string, path string, applied boolean, withdrawn boolean, logged_ns long"
+        ).coalesce(1).write.mode("append").parquet(self.loads_path)
 
     def run_hour(self, lake: Lake, batch_hour: str, on_step=None) -> DataFrame:
         """The scheduled hourly job for one hour; no row when already processed."""
         hours = self.spark.createDataFrame([(batch_hour,)], "batch_hour string")
-        if not self.pending_hours(lake, hours):
+        if not self.pending_hours(hours):
             return self.spark.createDataFrame([], run_report_schema())
-        readings = hourly_scan(lake.readings(), batch_hour)
-        return self.load(lake, readings, [batch_hour], on_step)
+        return self.load(lake, lake.hour(batch_hour), [batch_hour], on_step)
 
     def backfill(self, lake: Lake, start: str | None = None, end: str | None = None,
                  on_step=None) -> DataFrame:
         """Run every pending hour in ``[start, end]`` in hour order, as one job."""
-        readings = backfill_scan(lake.readings(), start, end)
-        batches = self.pending_hours(lake, readings.select("batch_hour").distinct())
+        batches = self.pending_hours(lake.batch_hours(start, end))
         if not batches:
             return self.spark.createDataFrame([], run_report_schema())
-        return self.load(lake, readings.where(F.col("batch_hour").isin(batches)), batches,
-                         on_step)
+        return self.load(lake, lake.hours(batches), batches, on_step)
 
 
 def run_report_schema() -> str:

@@ -9,13 +9,13 @@ from pyspark.sql import types as T
 from sensorflow import settings
 from sensorflow.operators.analytics import stale_type_rows
 from sensorflow.operators.tables import (append_by_name, conform, delete_matching_keys,
-                                         evolved_schema, latest_batch_rows, merge_rows,
+                                         evolved_schema, latest_batch_rows, merge_copies,
                                          schema_rows)
-from sensorflow.plans.lake import Lake
-from sensorflow.plans.loading import Warehouse, upsert
+from sensorflow.plans.lake import Lake, RawLake
+from sensorflow.plans.loading import Warehouse, repair, stage_replacement, upsert
 from sensorflow.session import new_work_dir
 from sensorflow.sources.readings import latest_batch_hour
-from sensorflow.sources.target_table import TelemetryTable, compact
+from sensorflow.sources.target_table import TelemetryTable, compact, staged, with_origin
 
 
 def _evolved(lake: Lake, enriched: DataFrame):
@@ -79,11 +79,9 @@ def merge_upsert_job(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
     enriched = lake.enriched()
     table.evolve(enriched.schema)
     schema = table.schema()
-    content = merge_rows(table.read(), enriched, schema)
-    content.write.mode("errorifexists").parquet(f"{location}/staging")
-    staged_rows = spark.read.parquet(f"{location}/staging")
-    dates = [r[0] for r in staged_rows.select("event_date").distinct().collect()]
-    table.replace_dates(staged_rows, table.partitions_of_dates(dates))
+    copies = staged(with_origin(merge_copies(table.read(), enriched, schema)), f"{location}/copies")
+    stage_replacement(table, copies, f"{location}/staging")
+    table.replace_partitions(f"{location}/staging")
     return table.read()
 
 
@@ -148,6 +146,34 @@ def backfill_run_job(spark: SparkSession, root: str, start: str | None = None,
     return wh.table.read()
 
 
+def raw_lake_backfill(lake: RawLake, warehouse: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Catch up on raw hourly files in a range, in the warehouse that an earlier session left.
+
+    Files in the warehouse's ledger are skipped.  Returns the table afterwards.
+    """
+    wh = Warehouse.open(lake.spark, warehouse)
+    wh.backfill(lake, start, end)
+    return wh.table.read()
+
+
+def withdraw_hours_job(spark: SparkSession, root: str, hours: list[str] | None = None, run_ts=None) -> DataFrame:
+    """Load every batch, then take the faulty ``hours`` (default: all of 2026-04-10) back out of the table."""
+    lake = Lake(spark, root, run_ts)
+    wh = Warehouse.start(spark, lake)
+    batches = sorted(r[0] for r in lake.batch_hours().collect())
+    wh.apply_once(wh.save_batches(lake.enriched(), batches), batches)
+    wh.withdraw(hours if hours is not None else [f"2026-04-10/{h:02d}" for h in range(24)])
+    return wh.table.read()
+
+
+def repair_stored_table_job(spark: SparkSession, root: str) -> DataFrame:
+    """Clean the stored table of repeated and outdated rows, in place."""
+    location = new_work_dir(spark, "repair")
+    table = TelemetryTable.create(spark, f"{location}/telemetry", Lake(spark, root).table("stored_telemetry"))
+    repair(table, f"{location}/staging")
+    return table.read()
+
+
 class _Stop(Exception):
     pass
 

@@ -19,6 +19,7 @@ ROW_COLUMN = "file_row"
 
 # Object layout of raw files and configuration exports.
 RAW_TELEMETRY_PREFIX = "fieldnet-sensor-lake/raw/telemetry/"
+RAW_CONFIG_PREFIX = "fieldnet-sensor-lake/raw/config/"
 RAW_FILE_NAME = "telemetry.parquet"
 
 # Stages of the scheduled hourly run, in run order; each has a

@@ -59,9 +59,10 @@ def read_config_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read one export with its header; every column is kept as text.
 
     Columns are bound by name from the header, then typed by
-    :func:`type_config`.
+    :func:`type_config`.  Quotes are doubled inside quoted text, which may hold
+    line breaks; nothing between commas is null, but quoted empty text is not.
     """
-    raw = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
+    raw = spark.read.options(header="true", inferSchema="false", escape='"', multiLine="true", nullValue="\x01").csv(path)
     missing = [c for c in CONFIG_COLUMNS if c not in raw.columns]
     raw = raw.withColumns({c: F.lit(None).cast("string") for c in missing}) if missing else raw
     return type_config(raw)

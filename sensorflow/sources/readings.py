@@ -7,7 +7,7 @@ Raw readings land as one Parquet file per logical hour under
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -92,27 +92,34 @@ def latest_batch_hour(readings: DataFrame) -> str:
     return value
 
 
+def _hour_of(path: Column) -> Column:
+    """The logical hour in the folder names of a raw file's path."""
+    return F.concat_ws("/", F.regexp_extract(path, RAW_HOUR_FOLDER, 1), F.regexp_extract(path, RAW_HOUR_FOLDER, 2))
+
+
+def list_raw_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """``batch_hour`` of every raw hourly file below a folder, by listing them; no content is read."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.parquet").load(folder))
+    return files.where(F.col("path").rlike(RAW_HOUR_FOLDER)).select(_hour_of(F.col("path")).alias("batch_hour"))
+
+
 def read_raw_files(spark: SparkSession, paths) -> DataFrame:
     """Read raw hourly files (or folders of them) and tag each row with its hour.
 
     ``batch_hour`` comes from the file's folder names and ``file_row`` from
     its position in the file, so the result has the landed readings shape.
-    A listed path that does not exist is an error.
+    Columns that only some files carry are null for the others.  A listed path
+    that does not exist is an error.
     """
     if isinstance(paths, str):
         paths = [paths]
-    df = spark.read.option("recursiveFileLookup", "true").parquet(*paths)
+    df = spark.read.option("recursiveFileLookup", "true").option("mergeSchema", "true").parquet(*paths)
     return tag_raw_rows(df)
 
 
 def tag_raw_rows(df: DataFrame) -> DataFrame:
     """Add ``batch_hour`` and ``file_row`` from the file metadata of each row."""
-    path = F.col("_metadata.file_path")
-    hour = F.concat(F.regexp_extract(path, RAW_HOUR_FOLDER, 1), F.lit("/"),
-                    F.regexp_extract(path, RAW_HOUR_FOLDER, 2))
-    tagged = df.withColumns({
-        "batch_hour": hour,
-        "file_row": F.col("_metadata.row_index"),
-    })
     rest = [c for c in df.columns if c not in ("batch_hour", "file_row")]
-    return tagged.select("batch_hour", "file_row", *rest)
+    return df.select(_hour_of(F.col("_metadata.file_path")).alias("batch_hour"),
+                     F.col("_metadata.row_index").alias("file_row"), *rest)

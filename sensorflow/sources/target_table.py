@@ -1,15 +1,21 @@
 """The keyed target table: a catalog Parquet table partitioned by date and type.
 
-Plain Parquet has no row-level ``MERGE`` or ``DELETE``, so an upsert
-rewrites whole event dates: the new content of every touched date is
-computed once, staged under the table's work folder, and then written over
-those dates.  Staging lets the job overwrite a table it also reads, and
-writing the same staged content again finishes a write that was cut short.
+Plain Parquet has no row-level ``MERGE`` or ``DELETE``, so a change rewrites
+whole partitions: the new content of every touched partition is computed once,
+staged under the table's work folder, and then written over the old.  Staging
+lets the job overwrite a table it also reads, and writing the same staged
+content again finishes a write that was cut short.
 
 The table's logical column order (which the catalog does not keep, as it
 moves partition columns last) is stored as a table property.  Name and
 schema are also kept beside the table's folder, so that a later process
 whose catalog does not know the table can open it.
+
+One more column, ``ORIGIN_COLUMN``, is stored but not part of the logical
+table: the batch that a row came with, null for rows that no batch brought.
+
+Rows normally lie under the date of their time.  The keys of those that don't
+are noted beside the table, so that a keyed change finds them too.
 """
 
 from __future__ import annotations
@@ -28,6 +34,8 @@ from sensorflow.operators.enrich import sized_for_broadcast
 from sensorflow.operators.tables import evolved_schema
 
 ORDER_PROPERTY = "sensorflow.column_order"
+ORIGIN_COLUMN = "_origin_batch"
+PARTITION_SCHEMA = "event_date date, device_type string"
 
 
 def _quote(name: str) -> str:
@@ -62,12 +70,13 @@ class TelemetryTable:
                name: str | None = None) -> "TelemetryTable":
         """Create the table at ``location`` from ``rows`` (their schema and content)."""
         name = name or f"telemetry_{uuid.uuid4().hex[:10]}"
-        (rows.hint("rebalance", *settings.PARTITION_COLUMNS)
+        (with_origin(rows).hint("rebalance", *settings.PARTITION_COLUMNS)
          .write.mode("errorifexists").partitionBy(*settings.PARTITION_COLUMNS)
          .option("path", location).saveAsTable(name))
         table = cls(spark, name, location)
-        table._set_order([f.name for f in rows.schema.fields])
+        table._set_order([f.name for f in rows.schema.fields if f.name != ORIGIN_COLUMN])
         table._save_definition()
+        misfiled_keys(rows).write.parquet(table.misfiled_path)
         return table
 
     @classmethod
@@ -77,7 +86,8 @@ class TelemetryTable:
         table = cls(spark, saved["name"], location)
         if not spark.catalog.tableExists(table.name):
             fields = T.StructType.fromJson(json.loads(saved["fields"])).fields
-            spec = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in fields)
+            stored = [*fields, T.StructField(ORIGIN_COLUMN, T.StringType())]
+            spec = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in stored)
             folder = location.replace("\\", "\\\\").replace("'", "\\'")
             spark.sql(f"CREATE TABLE {_quote(table.name)} ({spec}) USING parquet "
                       f"PARTITIONED BY ({', '.join(settings.PARTITION_COLUMNS)}) LOCATION '{folder}'")
@@ -104,9 +114,21 @@ class TelemetryTable:
         physical = {f.name: f for f in self.spark.table(self.name).schema.fields}
         return T.StructType([physical[c] for c in self.columns()])
 
+    def stored_schema(self) -> T.StructType:
+        """The logical columns and the origin of each row."""
+        return self.schema().add(ORIGIN_COLUMN, T.StringType())
+
     def read(self) -> DataFrame:
         return self.spark.table(self.name).select(*self.columns())
 
+    def stored(self) -> DataFrame:
+        """All rows with their origin."""
+        return self.spark.table(self.name).select(*self.columns(), ORIGIN_COLUMN)
+
+    @property
+    def misfiled_path(self) -> str:
+        return f"{self.location}-misfiled"
+
     def evolve(self, batch: T.StructType) -> list[tuple[T.StructField, bool]]:
         """Add every batch column the table lacks; nothing is dropped or retyped."""
         fields = evolved_schema(self.schema(), batch)
@@ -121,86 +143,85 @@ class TelemetryTable:
 
     def append(self, rows: DataFrame) -> None:
         physical = self.spark.table(self.name).columns
-        rows.select(*physical).write.insertInto(self.name, overwrite=False)
+        with_origin(rows).select(*physical).write.insertInto(self.name, overwrite=False)
+        self.note_misfiled(rows)
+
+    def note_misfiled(self, rows: DataFrame) -> None:
+        """Note the rows, about to be written, that don't lie under the date of their time."""
+        found = misfiled_keys(rows)
+        if not found.isEmpty():
+            found.write.mode("append").parquet(self.misfiled_path)
 
-    def replace_dates(self, staged: DataFrame, before: list[tuple]) -> None:
-        """Write ``staged`` over the event dates it holds, wholly replacing them.
+    def partitions_of_keys(self, keys: DataFrame) -> set[tuple]:
+        """Partitions that hold rows with any of the given (``device_id``, ``event_ts``) keys.
 
-        ``before`` lists the (event_date, device_type) partitions those
-        dates held.  Dates whose partitions all get rows are replaced by one
-        dynamic overwrite; a date that leaves a partition empty (a device
-        changed type) is replaced with a static overwrite of the whole date,
-        so no stale partition survives.
+        Key columns are read only of the dates of these keys; rows filed under
+        another date are found in the notes beside the table.
         """
+        keys = keys.select(*settings.KEY_COLUMNS).where("device_id is not null and event_ts is not null")
+        dates = [r[0] for r in keys.select(F.to_date("event_ts")).distinct().collect()]
+        here = self.spark.table(self.name).where(F.col("event_date").isin(dates)).select(
+            *settings.KEY_COLUMNS, *settings.PARTITION_COLUMNS)
+        noted = self.spark.read.schema(here.schema).parquet(self.misfiled_path)
+        return {tuple(r) for r in here.unionByName(noted).join(keys, list(settings.KEY_COLUMNS), "left_semi")
+                .select(*settings.PARTITION_COLUMNS).distinct().collect()}
+
+    def stage_partitions(self, content: DataFrame, partitions: set[tuple], path: str) -> None:
+        """Stage the new ``content`` of the given partitions under the new folder ``path``.
+
+        Partitions that are left without a row are listed beside it.
+        """
+        rows = staged(content, path)
+        emptied = partitions - partitions_of(rows)
+        self.spark.createDataFrame(sorted(emptied, key=str), PARTITION_SCHEMA).write.parquet(f"{path}-emptied")
+
+    def replace_partitions(self, path: str) -> None:
+        """Write the partitions staged under ``path`` over the table's; others stay as they are."""
+        rows = self.spark.read.schema(self.stored_schema()).parquet(path)
         physical = self.spark.table(self.name).columns
-        written = {tuple(r) for r in staged.select(*settings.PARTITION_COLUMNS)
-                   .distinct().collect()}
-        emptied_dates = sorted({d for d, t in set(before) - written if d is not None})
-        dynamic_part = staged
-        if emptied_dates:
-            dynamic_part = staged.where(~F.col("event_date").isin(emptied_dates)
-                                        | F.col("event_date").isNull())
         with overwrite_mode(self.spark, "dynamic"):
-            (dynamic_part.hint("rebalance", *settings.PARTITION_COLUMNS).select(*physical)
+            (rows.hint("rebalance", *settings.PARTITION_COLUMNS).select(*physical)
              .write.insertInto(self.name, overwrite=True))
-        if emptied_dates:
-            view = f"staged_{uuid.uuid4().hex[:10]}"
-            staged.createOrReplaceTempView(view)
-            data_cols = ", ".join(_quote(c) for c in physical if c != "event_date")
+        emptied = self.spark.read.schema(PARTITION_SCHEMA).parquet(f"{path}-emptied").collect()
+        if emptied:
+            data_columns = [c for c in physical if c not in settings.PARTITION_COLUMNS]
+            nothing = f"nothing_{uuid.uuid4().hex[:10]}"
+            rows.where(F.lit(False)).select(*data_columns).createOrReplaceTempView(nothing)
             try:
-                for d in emptied_dates:
-                    with overwrite_mode(self.spark, "static"):
+                with overwrite_mode(self.spark, "static"):
+                    for date, kind in emptied:
                         self.spark.sql(
-                            f"INSERT OVERWRITE TABLE {_quote(self.name)} "
-                            f"PARTITION (event_date = DATE'{d.isoformat()}', device_type) "
-                            f"SELECT {data_cols} FROM {view} "
-                            f"WHERE event_date = DATE'{d.isoformat()}'")
+                            f"INSERT OVERWRITE TABLE {_quote(self.name)} PARTITION "
+                            f"(event_date = {_literal(date)}, device_type = {_literal(kind)}) SELECT * FROM {nothing}")
             finally:
-                self.spark.catalog.dropTempView(view)
+                self.spark.catalog.dropTempView(nothing)
         self.spark.catalog.refreshTable(self.name)
 
-    def replace_partitions(self, staged: DataFrame, whole_column: str = "_whole_date") -> None:
-        """Write ``staged`` over the partitions it holds; whole dates wholly.
 
-        ``staged`` carries a boolean ``whole_column``: rows of dates staged in
-        full (because a partition of them empties) are written with a static
-        overwrite of the date, which also clears its emptied partitions; all
-        other rows replace just their own (event_date, device_type)
-        partitions.  Untouched partitions are left as they are.
-        """
-        whole = sorted(r[0] for r in staged.where(F.col(whole_column))
-                       .select("event_date").distinct().collect())
-        rows = staged.drop(whole_column)
-        physical = self.spark.table(self.name).columns
-        partial = rows.where(~F.col("event_date").isin(whole) | F.col("event_date").isNull()) \
-            if whole else rows
-        with overwrite_mode(self.spark, "dynamic"):
-            (partial.hint("rebalance", *settings.PARTITION_COLUMNS).select(*physical)
-             .write.insertInto(self.name, overwrite=True))
-        if whole:
-            view = f"staged_{uuid.uuid4().hex[:10]}"
-            rows.createOrReplaceTempView(view)
-            data_cols = ", ".join(_quote(c) for c in physical if c != "event_date")
-            try:
-                for d in whole:
-                    with overwrite_mode(self.spark, "static"):
-                        self.spark.sql(
-                            f"INSERT OVERWRITE TABLE {_quote(self.name)} "
-                            f"PARTITION (event_date = DATE'{d.isoformat()}', device_type) "
-                            f"SELECT {data_cols} FROM {view} "
-                            f"WHERE event_date = DATE'{d.isoformat()}'")
-            finally:
-                self.spark.catalog.dropTempView(view)
-        self.spark.catalog.refreshTable(self.name)
+def _literal(value) -> str:
+    """A date or text as SQL."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, str):
+        text = value.replace("\\", "\\\\").replace("'", "\\'")
+        return f"'{text}'"
+    return f"DATE'{value.isoformat()}'"
+
+
+def with_origin(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``ORIGIN_COLUMN``, null if they lack it."""
+    return rows if ORIGIN_COLUMN in rows.columns else rows.withColumn(ORIGIN_COLUMN, F.lit(None).cast("string"))
+
+
+def misfiled_keys(rows: DataFrame) -> DataFrame:
+    """Key and partition of keyed rows whose ``event_date`` is not the date of their time."""
+    return rows.where("device_id is not null and event_ts is not null").where(
+        ~F.col("event_date").eqNullSafe(F.to_date("event_ts"))).select(*settings.KEY_COLUMNS, *settings.PARTITION_COLUMNS)
+
 
-    def partitions_of_dates(self, dates: list) -> list[tuple]:
-        """(event_date, device_type) partitions currently holding the given dates."""
-        current = self.spark.table(self.name)
-        cond = F.col("event_date").isin([d for d in dates if d is not None])
-        if any(d is None for d in dates):
-            cond = cond | F.col("event_date").isNull()
-        return [tuple(r) for r in current.where(cond)
-                .select(*settings.PARTITION_COLUMNS).distinct().collect()]
+def partitions_of(rows: DataFrame) -> set[tuple]:
+    """The (event_date, device_type) partitions that rows belong to."""
+    return {tuple(r) for r in rows.select(*settings.PARTITION_COLUMNS).distinct().collect()}
 
 
 def staged(rows: DataFrame, path: str) -> DataFrame:
@@ -235,7 +256,7 @@ def compact(table: TelemetryTable, staging_path: str, partitions=None,
     one file.  Other partitions are not touched.
     """
     spark = table.spark
-    rows = table.read()
+    rows = table.stored()
     if partitions is not None:
         rows = rows_in_partitions(rows, partitions)
     content = staged(rows, staging_path)
