@@ -215,37 +215,45 @@ def anomaly_episodes(rows: DataFrame) -> DataFrame:
             .drop("_run"))
 
 
-def ewma_horizon(alpha: float, tolerance: float = 1e-18) -> int:
-    """Number of recent values whose EWMA weight exceeds ``tolerance``."""
-    if alpha >= 1.0:
-        return 1
-    return int(math.ceil(math.log(tolerance) / math.log(1.0 - alpha))) + 1
-
-
 def ewma(rows: DataFrame, alpha: float = 0.3, value: str = "calibrated_temperature",
          out: str = "ewma_temp") -> DataFrame:
     """Exponentially weighted moving average per device in time order.
 
     ``s = alpha * x + (1 - alpha) * s`` over non-null values, starting at the
-    first value; null values leave ``s`` unchanged.  Weights of values more
-    than :func:`ewma_horizon` steps back are below double precision, so each
-    value folds only that many recent values.  Values are numbered per
-    device in two levels and cut into chunks with a halo of the previous
-    chunk's last values, so no task holds a device's whole history; rows
-    with a null value carry the last average forward.  Rows are identified
-    by ``(device_id, event_ts)``, one row per key.
+    first value; null values leave ``s`` unchanged.  Each device's rows are cut
+    into chunks.  Inside a chunk the average is a running sum of weighted
+    values; what enters it from earlier chunks is their last averages, each
+    weighted by the number of values since, so every value counts that a
+    double can still hold.  Rows are identified by ``(device_id, event_ts)``,
+    one row per key.
     """
-    n = ewma_horizon(alpha)
-    a = F.lit(alpha)
-
-    def step(acc, x):
-        return F.when(acc.isNull(), x).otherwise(a * x + (F.lit(1.0) - a) * acc)
-    positioned = seq.device_positions(rows.select("device_id", "event_ts", value), value)
-    recent = seq.chunked_recent(positioned, value, n)
-    folded = recent.select("device_id", "event_ts",
-                           F.aggregate("_recent", F.lit(None).cast("double"), step).alias("_s"))
-    joined = rows.join(folded, ["device_id", "event_ts"], "left")
-    return seq.carry_forward(joined, "_s", out).drop("_s")
+    keep = max(1.0 - alpha, 1e-300)
+    fall = -math.log(keep)
+    # Inverse weights inside a chunk stay below e**600; weights under e**-740 are zero.
+    size = int(max(1, min(seq.CHUNK_ROWS, 600 / fall)))
+    reach = int(740 / fall) + size + 1
+    weight = lambda n: F.pow(F.lit(keep), n)
+    inside = Window.partitionBy("device_id", "_b").orderBy("event_ts").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    chunked = (seq.in_chunks(rows, size).withColumn("_k", F.count(value).over(inside))
+               .withColumn("_s", F.coalesce(F.sum(F.lit(alpha) * F.col(value) * weight(-F.col("_k"))).over(inside),
+                                            F.lit(0.0)) * weight(F.col("_k"))))
+    by_time = Window.partitionBy("device_id").orderBy("_b")
+    ends = (chunked.groupBy("device_id", "_b").agg(
+        F.max("_k").alias("_n"), F.max_by("_s", "event_ts").alias("_last"),
+        F.min_by(value, F.when(F.col(value).isNotNull(), F.col("event_ts"))).alias("_x"))
+        .withColumn("_end", F.sum("_n").over(by_time))
+        .withColumn("_start", F.col("_end") - F.col("_n"))
+        .withColumn("_x", F.first("_x", ignorenulls=True).over(by_time)))
+    recent = Window.partitionBy("device_id").orderBy("_end").rangeBetween(-reach, Window.currentRow)
+    earlier = F.collect_list(F.when(F.col("_n") > 0, F.struct("_end", "_last"))).over(recent)
+    entering = ends.withColumn("_recent", earlier).select(
+        "device_id", "_b", "_start",
+        (F.aggregate(F.filter("_recent", lambda e: e["_end"] <= F.col("_start")), F.lit(0.0),
+                     lambda total, e: total + e["_last"] * weight(F.col("_start") - e["_end"]))
+         + F.col("_x") * weight(F.col("_start"))).alias("_in"))
+    average = F.when(F.col("_start") + F.col("_k") > 0, F.col("_s") + F.col("_in") * weight(F.col("_k")))
+    return chunked.join(entering, ["device_id", "_b"]).select(*rows.columns, average.alias(out))
 
 
 def stale_type_rows(table: DataFrame) -> DataFrame:
@@ -419,3 +427,69 @@ def batch_schema_drift(readings: DataFrame) -> DataFrame:
            .otherwise(0))
     return marked.select("batch_hour", "has_battery_pct", "has_firmware",
                          new.cast("int").alias("new_columns"))
+
+
+def lost_batches(readings: DataFrame, ledger: DataFrame, stored: DataFrame) -> DataFrame:
+    """How much of every hourly file that the ledger lists is in the stored table.
+
+    Counts the different non-null (device, time) keys of each such batch and
+    those of them that are stored, whichever batch brought them: ``complete``,
+    ``partial`` or ``lost``.
+    """
+    processed = ledger_lookup(readings, ledger).where("processed").select("batch_hour")
+    keys = _keyed(readings.select("batch_hour", "device_id", "event_ts")).join(
+        sized_for_broadcast(processed, settings.BROADCAST_MAX_ROWS), "batch_hour", "left_semi").distinct()
+    there = _keyed(stored.select("device_id", "event_ts")).distinct().withColumn("_stored", F.lit(True))
+    counts = keys.join(there, ["device_id", "event_ts"], "left").groupBy("batch_hour").agg(
+        F.count(F.lit(1)).alias("keys"), F.count("_stored").alias("stored_keys"))
+    status = (F.when(F.col("stored_keys") == F.col("keys"), "complete")
+              .when(F.col("stored_keys") == 0, "lost").otherwise("partial"))
+    return processed.join(counts, "batch_hour", "left").na.fill(0, ["keys", "stored_keys"]).withColumn("status", status)
+
+
+def one_listing(config: DataFrame) -> DataFrame:
+    """One row per non-null device of an export: the smallest scale, then the smallest offset, nulls last."""
+    c = F.struct(F.col("scale").isNull(), "scale", F.col("offset").isNull(), "offset")
+    return config.where("device_id is not null").groupBy("device_id").agg(F.min(c).alias("of")).select(
+        "device_id", "of.scale", "of.offset")
+
+
+def config_switch(readings: DataFrame, previous: DataFrame, newest: DataFrame) -> DataFrame:
+    """Per device, how calibration and anomaly flags change from one configuration export to the next.
+
+    ``readings`` have one row per non-null key.  A device that an export lists
+    several times has the one listing of :func:`one_listing`.
+    """
+    rows = _keyed(readings)
+    for name, config in (("previous", previous), ("newest", newest)):
+        listed = one_listing(config).select("device_id", F.lit(True).alias(f"in_{name}"), F.col("scale").alias(f"_s_{name}"),
+                                            F.col("offset").alias(f"_o_{name}"))
+        value = lambda sensor: F.col(sensor) * F.col(f"_s_{name}") + F.col(f"_o_{name}")
+        rows = rows.join(sized_for_broadcast(listed, settings.BROADCAST_MAX_ROWS), "device_id", "left").withColumns({
+            f"_t_{name}": value("temperature"), f"_h_{name}": value("humidity")}).withColumn(
+            f"_flag_{name}", anomaly_condition(f"_t_{name}", f"_h_{name}"))
+    return rows.groupBy("device_id").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.coalesce(F.bool_or("in_previous"), F.lit(False)).alias("in_previous"),
+        F.coalesce(F.bool_or("in_newest"), F.lit(False)).alias("in_newest"),
+        F.count_if("_flag_previous").alias("anomalies_previous"), F.count_if("_flag_newest").alias("anomalies_newest"),
+        F.count_if(F.col("_flag_previous") != F.col("_flag_newest")).alias("changed_flags"),
+        F.avg(F.col("_t_newest") - F.col("_t_previous")).alias("mean_temp_shift"))
+
+
+def hot_hours(rows: DataFrame) -> DataFrame:
+    """Per device and hour of day, the share of anomalous readings, over all dates.
+
+    Dates are counted first, so no distinct count is needed; ``other_share`` is
+    the share in the device's other hours, null if it has none.
+    """
+    hours = rows.groupBy("device_id", "event_hour", "event_date").agg(
+        F.count(F.lit(1)).alias("readings"), F.count_if("anomaly_flag").alias("anomalies")).groupBy("device_id", "event_hour").agg(
+        F.sum("readings").alias("readings"), F.sum("anomalies").alias("anomalies"),
+        F.count_if(F.col("anomalies") > 0).alias("anomalous_dates"))
+    device = Window.partitionBy("device_id")
+    others = F.sum("readings").over(device) - F.col("readings")
+    other_anomalies = F.sum("anomalies").over(device) - F.col("anomalies")
+    return hours.select(
+        "device_id", "event_hour", "readings", "anomalies", (F.col("anomalies") / F.col("readings")).alias("anomaly_share"),
+        "anomalous_dates", F.when(others > 0, other_anomalies / others).alias("other_share"))

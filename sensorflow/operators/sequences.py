@@ -1,18 +1,24 @@
-"""Per-device sequence computations split into time buckets.
+"""Per-device sequence computations split over time.
 
 A device's whole history can hold a large share of all rows, so windows
 partitioned by device alone put it in one task.  These operators partition
-by ``(device_id, bucket)``, where a bucket is a calendar day of the event
-time by default, and carry what crosses bucket boundaries through small
-per-bucket summaries (one row per device and bucket), windowed per device.
-Work per task is then bounded by one device-day, not by the history.
+by ``(device_id, bucket)``, where a bucket is a run of rows of bounded number
+(see :func:`in_chunks`) or, for sums over days, a calendar day, and carry what
+crosses bucket boundaries through small summaries (one row per device and
+bucket), windowed per device.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from sensorflow.operators.enrich import sized_for_broadcast
+from sensorflow.session import new_work_dir
+from sensorflow.settings import BROADCAST_MAX_ROWS
+
+CHUNK_ROWS = 100_000
 _EPOCH = "1970-01-01 00:00:00"
 
 
@@ -28,15 +34,39 @@ def day_bucket(ts) -> Column:
     return F.date_diff(F.to_date(c), F.lit("1970-01-01").cast("date"))
 
 
+def in_chunks(rows: DataFrame, size: int | None = None, group: str = "device_id", order: str = "event_ts",
+              out: str = "_b") -> DataFrame:
+    """Add the number ``out`` of each row's chunk: up to ``size`` rows of its group that follow each other.
+
+    The rows are sorted by group and order over all tasks and saved, so a large
+    group lies in many tasks; a row's place then follows from the row counts of
+    the tasks before its own.  ``group`` must not be null.
+    """
+    size = size or CHUNK_ROWS
+    spark, path = rows.sparkSession, new_work_dir(rows.sparkSession, "in-order")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (rows.repartitionByRange(parts, group, order).sortWithinPartitions(group, order)
+     .withColumn("_id", F.monotonically_increasing_id()).write.parquet(path))
+    saved = spark.read.schema(T.StructType([*rows.schema, T.StructField("_id", T.LongType())])).parquet(path).withColumn("_task", F.shiftright("_id", 33))
+    # One row per task.
+    before = saved.groupBy("_task").agg(F.count(F.lit(1)).alias("_n")).withColumn("_before", F.coalesce(F.sum("_n").over(
+        Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).drop("_n")
+    placed = saved.join(F.broadcast(before), "_task").withColumn(
+        "_place", F.col("_before") + F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)))
+    first = sized_for_broadcast(placed.groupBy(group).agg(F.min("_place").alias("_first")), BROADCAST_MAX_ROWS)
+    return placed.join(first, group).select(
+        *rows.columns, F.floor((F.col("_place") - F.col("_first")) / F.lit(size)).cast("long").alias(out))
+
+
 def silence_gaps(times: DataFrame, gap_micros: int) -> DataFrame:
     """Gaps longer than ``gap_micros`` between consecutive distinct times per device.
 
     ``times`` holds distinct non-null ``(device_id, event_ts)``.  Inside a
-    day the previous time comes from a window over the device-day; the
-    first time of a day takes the last time of the device's previous
-    non-empty day from the per-day summary.
+    chunk the previous time comes from a window over the chunk; the first
+    time of a chunk takes the last time of the device's previous chunk from
+    the summary.
     """
-    t = times.withColumn("_b", day_bucket("event_ts"))
+    t = in_chunks(times)
     days = t.groupBy("device_id", "_b").agg(F.max("event_ts").alias("_last"))
     prev_day = days.withColumn(
         "_prev_last", F.lag("_last").over(Window.partitionBy("device_id").orderBy("_b"))
@@ -55,11 +85,11 @@ def flagged_runs(rows: DataFrame, flag: str = "anomaly_flag") -> DataFrame:
     """Tag each row with its run id: the count of unflagged rows before it per device.
 
     Rows must have one row per ``(device_id, event_ts)``.  The count is the
-    device's unflagged rows in earlier days (a running sum over the per-day
-    summary) plus those earlier in the same day.
+    device's unflagged rows in earlier chunks (a running sum over the chunk
+    summary) plus those earlier in the same chunk.
     """
     unflagged = F.when(F.col(flag), 0).otherwise(1)
-    r = rows.withColumn("_b", day_bucket("event_ts")).withColumn("_u", unflagged)
+    r = in_chunks(rows).withColumn("_u", unflagged)
     days = r.groupBy("device_id", "_b").agg(F.sum("_u").alias("_day_u"))
     offsets = days.withColumn("_offset", F.coalesce(F.sum("_day_u").over(
         Window.partitionBy("device_id").orderBy("_b")
@@ -130,66 +160,3 @@ def seven_day_means(rows: DataFrame, values: dict, days: int = 7) -> DataFrame:
         total_n = part("_a", n) + part("_mid", n) + part("_old", n) - part("_x", n)
         outs[out] = F.when(total_n > 0, total_s.cast("double") / total_n.cast("double"))
     return joined.select("_row.*", *[v.alias(k) for k, v in outs.items()])
-
-
-def device_positions(rows: DataFrame, value: str) -> DataFrame:
-    """Number each device's non-null ``value`` rows 1, 2, ... in time order.
-
-    Two levels: a row number inside each device-day plus the count of the
-    device's non-null values in earlier days.  Rows need one row per
-    ``(device_id, event_ts)``.
-    """
-    r = rows.where(F.col(value).isNotNull()).withColumn("_b", day_bucket("event_ts"))
-    days = r.groupBy("device_id", "_b").agg(F.count(F.lit(1)).alias("_k"))
-    offsets = days.withColumn("_offset", F.coalesce(F.sum("_k").over(
-        Window.partitionBy("device_id").orderBy("_b")
-        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).drop("_k")
-    local = F.row_number().over(Window.partitionBy("device_id", "_b").orderBy("event_ts"))
-    return (r.withColumn("_local", local).join(offsets, ["device_id", "_b"])
-            .withColumn("_pos", F.col("_offset") + F.col("_local"))
-            .drop("_b", "_local", "_offset"))
-
-
-def chunked_recent(positioned: DataFrame, value: str, window: int, chunk: int = 100_000
-                   ) -> DataFrame:
-    """Per row, the list of the last ``window`` values (oldest first) by position.
-
-    Positions are cut into chunks of ``chunk`` rows; the last ``window - 1``
-    rows of each chunk are copied into the next one, so every row finds its
-    predecessors inside its own chunk and no partition exceeds
-    ``chunk + window`` rows.
-    """
-    if chunk < window:
-        chunk = window
-    c = F.floor((F.col("_pos") - 1) / chunk).cast("long")
-    own = positioned.withColumns({"_chunk": c, "_halo": F.lit(False)})
-    tail = ((F.col("_pos") - 1) % chunk) >= (chunk - (window - 1))
-    halo = own.where(tail).withColumns({"_chunk": F.col("_chunk") + 1, "_halo": F.lit(True)})
-    both = own.unionByName(halo)
-    w = (Window.partitionBy("device_id", "_chunk").orderBy("_pos")
-         .rowsBetween(-(window - 1), Window.currentRow))
-    return (both.withColumn("_recent", F.collect_list(F.col(value)).over(w))
-            .where(~F.col("_halo")).drop("_chunk", "_halo"))
-
-
-def carry_forward(rows: DataFrame, value: str, out: str) -> DataFrame:
-    """``out`` = the latest non-null ``value`` at or before each row, per device.
-
-    Inside a day a running ``last`` fills the gaps; rows before the day's
-    first value take the last value of the device's earlier days, from a
-    window over the per-day summary.
-    """
-    r = rows.withColumn("_b", day_bucket("event_ts"))
-    day_last = (r.where(F.col(value).isNotNull()).groupBy("device_id", "_b")
-                .agg(F.max_by(value, "event_ts").alias("_day_last")))
-    earlier = Window.partitionBy("device_id").orderBy("_b").rowsBetween(
-        Window.unboundedPreceding, -1)
-    carried = (r.select("device_id", "_b").distinct()
-               .join(day_last, ["device_id", "_b"], "left")
-               .withColumn("_carry", F.last("_day_last", ignorenulls=True).over(earlier))
-               .select("device_id", "_b", "_carry"))
-    w = (Window.partitionBy("device_id", "_b").orderBy("event_ts")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (r.join(carried, ["device_id", "_b"], "left")
-            .withColumn(out, F.coalesce(F.last(value, ignorenulls=True).over(w), F.col("_carry")))
-            .drop("_b", "_carry"))

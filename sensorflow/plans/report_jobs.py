@@ -19,6 +19,9 @@ from sensorflow.plans.loading import Warehouse
 from sensorflow.session import new_work_dir
 from sensorflow.operators.enrich import sized_for_broadcast
 from sensorflow.operators.modeling import behaviour_clusters, hourly_series, seasonal_forecast
+from sensorflow.operators.series import hourly_gap_filled
+from sensorflow.settings import FAILED_READING
+from sensorflow.sources.config import config_csv_scan, previous_config_path
 from sensorflow.sources.files import (append_history, csv_export, init_history, init_ledger,
                                       mark_processed, parquet_roundtrip)
 
@@ -245,7 +248,7 @@ def top_anomalous_devices_job(spark: SparkSession, root: str) -> DataFrame:
 
 def _kept_source(spark, root) -> DataFrame:
     """Enriched rows reduced to one per non-null key, as the merge keeps them."""
-    return keyed(merge_source(Lake(spark, root).enriched()))
+    return keyed(merge_source(Lake(spark, root).flagged()))
 
 
 def anomaly_episodes_job(spark: SparkSession, root: str) -> DataFrame:
@@ -259,6 +262,33 @@ def ewma_temperature_job(spark: SparkSession, root: str) -> DataFrame:
     return A.ewma(rows)
 
 
+def gap_filled_hourly_series_job(spark: SparkSession, root: str, start: str = "2026-03-02 00:00:00",
+                                 end: str = "2026-04-27 00:00:00") -> DataFrame:
+    """Each device's hourly means without missing hours in ``[start, end)``, short gaps filled."""
+    ts = F.col("event_ts")
+    rows = _kept_source(spark, root).where((ts >= F.lit(start).cast("timestamp_ntz")) & (ts < F.lit(end).cast("timestamp_ntz")))
+    measured = F.when(F.coalesce(F.col("temperature") != FAILED_READING, F.lit(True)), F.col("calibrated_temperature"))
+    return hourly_gap_filled(rows, {"temp": measured, "humid": "calibrated_humidity"})
+
+
+def device_hot_hours_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per device and hour of day, the share of anomalous readings, to spot devices that fail at fixed times."""
+    return A.hot_hours(_kept_source(spark, root))
+
+
+def lost_batch_audit_job(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly files marked as processed, and how much of each is in the stored table."""
+    lake = Lake(spark, root)
+    return A.lost_batches(lake.typed_readings(), lake.table("ingest_ledger"), lake.table("stored_telemetry"))
+
+
+def config_switch_preview_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per device, what the newest configuration export changes against the one before."""
+    lake = Lake(spark, root)
+    configs, before = lake.table("device_configs"), previous_config_path(lake.table("config_files"))
+    return A.config_switch(A.dedupe_latest(lake.typed_readings()), config_csv_scan(configs, before), lake.typed_config())
+
+
 def device_zscore_anomaly_job(spark: SparkSession, root: str) -> DataFrame:
     """Readings more than three standard deviations from their device's mean."""
     return A.zscore_outliers(_kept_source(spark, root))

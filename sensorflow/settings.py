@@ -7,6 +7,9 @@ HOT_THRESHOLD = 45.0
 COLD_THRESHOLD = -5.0
 DRY_THRESHOLD = 10.0
 
+# What a sensor sends as temperature when its measurement fails.
+FAILED_READING = -999.0
+
 # The rolling mean covers the current row and this many rows before it.
 ROLLING_PRECEDING_ROWS = 6
 

@@ -41,6 +41,12 @@ def latest_config_path(listing: DataFrame) -> str:
     return latest_config(listing).collect()[0][0]
 
 
+def previous_config_path(listing: DataFrame) -> str | None:
+    """The export path before the newest, or None if there is only one."""
+    paths = config_candidates(listing).select("path").distinct().orderBy(F.desc("path")).limit(2).collect()
+    return paths[1][0] if len(paths) > 1 else None
+
+
 def list_config_objects(spark: SparkSession, prefix: str) -> DataFrame:
     """List every file under a configuration prefix as ``path, is_dir``.
 
