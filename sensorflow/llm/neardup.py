@@ -4,14 +4,14 @@ A document is the set of its distinct word pairs; two are linked if their sets
 overlap by ``SIMILAR`` percent or more.  The steps:
 
 1. Documents with equal sets form a class, known by its smallest id.
-2. Every class has ``COORDINATES`` min-hash values.  A linked pair agrees in at
-   least ``MATCHES`` of them but for about one pair in 100,000.  Classes are
-   posted under pairs of coordinates, chosen so that any ``MATCHES`` coordinates
-   hold one of these pairs.
-3. A posting list is joined as a star around its smallest id, never as all
-   pairs; collisions over the whole signatures are counted, and stars that
-   agree enough make up clusters.  Members of a list that its star leaves apart
-   are posted again under one more coordinate, until the star decides for all.
+2. Every class has ``COORDINATES`` min-hash values, its coordinate-value pairs.  A
+   linked pair of classes agrees in at least ``MATCHES`` of them but for about one
+   in 100,000.  With the pairs in one order for all classes, rarest first, two
+   such classes share one of their first ``PREFIX``.  So a class is posted under
+   this prefix only, and what lies behind it is skipped.
+3. Classes that meet under a posted pair have their collisions counted over all
+   coordinates, on one byte of each value, which never counts too few.  Those
+   with ``MATCHES`` or more make up clusters (see :mod:`sensorflow.llm.meeting`).
 4. Within clusters links are decided on the full sets, in blocks of bounded
    size.  In a cluster of many blocks, each block is first compared with itself
    and the cluster's smallest document; only what is not yet connected to that
@@ -21,6 +21,7 @@ overlap by ``SIMILAR`` percent or more.  The steps:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,16 +29,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.llm import words
-from sensorflow.llm.components import connected_components
+from sensorflow.llm.components import connected_components, saved
+from sensorflow.llm.meeting import connected_where_near
 from sensorflow.operators.enrich import sized_for_broadcast
-from sensorflow.session import new_work_dir
 from sensorflow.settings import BROADCAST_MAX_ROWS
 
 SIMILAR = 80
 COORDINATES = 32
 MATCHES = 15
-#: Agreement that keeps two documents in one cluster.
-CLUSTER_MATCHES = 8
+PREFIX = COORDINATES - MATCHES + 1
+#: A pair found in more classes than this is posted behind rarer ones.
+FREQUENT = 32
+_BYTES = [f"bytes_{i}" for i in range(COORDINATES // 8)]
 BLOCK_DOCS = 512
 
 _FACTORS = np.random.Generator(np.random.PCG64(11)).integers(
@@ -93,53 +96,27 @@ def sketch(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _posted(classes: DataFrame) -> DataFrame:
-    """Every class ``id`` under the ``key`` of each of its coordinate pairs; ``used`` has a bit for each coordinate.
+    """Every class ``id`` under the rarest of its coordinate-value pairs, with a byte of each of its values."""
+    every = classes.select("id", F.explode("keys").alias("key"))
+    frequent = saved(every.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > FREQUENT), "frequent-pairs")
+    order = F.struct(F.coalesce("n", F.lit(0)).alias("n"), "key")
+    prefix = every.join(sized_for_broadcast(frequent, BROADCAST_MAX_ROWS), "key", "left").groupBy("id").agg(
+        F.slice(F.array_sort(F.collect_list(order)), 1, PREFIX).alias("prefix"))
+    one_byte = lambda i: F.shiftleft(F.shiftrightunsigned(F.get("keys", F.lit(i)), 40).bitwiseAND(F.lit(255)), 8 * (i % 8))
+    brief = [reduce(lambda a, b: a.bitwiseOR(b), map(one_byte, range(8 * j, 8 * j + 8))).alias(name)
+             for j, name in enumerate(_BYTES)]
+    return prefix.join(classes.select("id", *brief), "id").select(
+        F.explode("prefix").alias("at"), "id", *_BYTES).select("at.key", F.lit(True).alias("own"), "id", *_BYTES)
 
-    Coordinates are dealt to ``MATCHES - 1`` groups, and pairs stay within a
-    group: of ``MATCHES`` coordinates, two must share one.
-    """
-    pairs = [(i, j) for j in range(COORDINATES) for i in range(j % (MATCHES - 1), j, MATCHES - 1)]
-    return classes.select("id", F.inline(F.array(*(F.struct(
-        F.get("keys", F.lit(i)).bitwiseXOR(F.get("keys", F.lit(j))).alias("key"),
-        F.lit(1 << i | 1 << j).cast("long").alias("used")) for i, j in pairs))))
 
+def _collide(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Which signatures agree in ``MATCHES`` or more coordinates."""
+    return (a.view(np.uint8) == b.view(np.uint8)).sum(1) >= MATCHES
 
-def _posted_again(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """Members of posting lists under one more coordinate each.
 
-    Of the coordinates that a list has not used, so many are taken that two
-    members with ``MATCHES`` in common agree in one of them.
-    """
-    free = F.slice(F.filter(F.sequence(F.lit(0), F.lit(COORDINATES - 1)),
-                            lambda i: F.call_function("getbit", F.col("used"), i) == 0), 1, COORDINATES - MATCHES + 1)
-    return members.join(classes.select("id", "keys"), "id").select("id", "key", "used", "keys", F.explode(free).alias("i")).select(
-        "id", F.col("key").bitwiseXOR(F.get("keys", F.col("i"))).alias("key"),
-        F.col("used").bitwiseOR(F.expr("shiftleft(1L, i)")).alias("used")).distinct()
-
-
-def star_candidates(classes: DataFrame) -> DataFrame:
-    """Pairs (``a``, ``b``) that agree enough; they connect all classes that agree in ``MATCHES`` coordinates."""
-    other = classes.select(F.col("id").alias("hub"), F.col("keys").alias("hub_keys"))
-    posted, found = _posted(classes), None
-    # With CLUSTER_MATCHES coordinates in its key, a list has only members that agree enough.
-    for _ in range(2, CLUSTER_MATCHES + 1):
-        hubs = posted.groupBy("key").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1")
-        stars = _saved(posted.join(hubs, "key").where("id <> hub"), "stars")
-        pairs = _saved(stars.select("id", "hub").distinct().join(classes.select("id", "keys"), "id").join(other, "hub").select(
-            "id", "hub", F.size(F.array_intersect("keys", "hub_keys")).alias("agree")), "star-pairs")
-        links = pairs.where(F.col("agree") >= CLUSTER_MATCHES).select(F.col("id").alias("a"), F.col("hub").alias("b"))
-        found = links if found is None else found.union(links)
-        judged = stars.where("n > 2").join(pairs, ["id", "hub"])
-        apart = judged.where(F.col("agree") < CLUSTER_MATCHES).groupBy("key").agg(F.max("agree").alias("most"))
-        # A member that agrees with the hub in more coordinates than this can be linked with none that is apart.
-        near = F.col("most") + (COORDINATES - MATCHES)
-        open_members = judged.join(apart, "key").where(F.col("agree") <= near).select("id", "key", "used")
-        several = open_members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-        left = _saved(open_members.join(several, "key"), "open-lists")
-        if left.isEmpty():
-            break
-        posted = _saved(_posted_again(left, classes), "posted-again")
-    return found
+def colliding_classes(classes: DataFrame) -> DataFrame:
+    """``id`` and ``component`` of classes (``id``, ``keys``) that chains of enough collisions connect."""
+    return connected_where_near(_posted(classes), _BYTES, _collide)
 
 
 def _components_in_block(sets: list[np.ndarray]) -> np.ndarray:
@@ -184,12 +161,6 @@ def block_links(members: DataFrame, size: int) -> DataFrame:
     return members.groupBy("block").applyInArrow(run, "a long, b long")
 
 
-def _saved(frame: DataFrame, name: str) -> DataFrame:
-    path = new_work_dir(frame.sparkSession, name)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 2) -> DataFrame:
     """Every document's ``doc_id``, ``n_shingles``, ``component_id`` (smallest id reachable) and ``kept``.
 
@@ -198,12 +169,12 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     one document more with the same component.
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    sketched = _saved(sketch(docs, size), "sketches")
+    sketched = saved(sketch(docs, size), "sketches")
     same = ["n_shingles", "sum_a", "sum_b"]
-    classes = _saved(sketched.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(
+    classes = saved(sketched.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(
         F.min(F.struct("doc_id", "keys")).alias("first")).select(
         *same, F.col("first.doc_id").alias("id"), F.col("first.keys").alias("keys")), "classes")
-    clusters = connected_components(star_candidates(classes))
+    clusters = saved(colliding_classes(classes), "clusters")
     clusters = clusters.union(clusters.select("component", "component").distinct())
     counts = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_DOCS).alias("blocks"))
     placed = clusters.join(counts, "component")
@@ -212,9 +183,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     first_blocks = placed.select("id", F.explode(F.when(
         F.col("id") == F.col("component"), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(
         F.array(inside))).alias("number"), F.xxhash64("component", "number").alias("block"))
-    texts = _saved(docs.join(sized_for_broadcast(clusters.select(F.col("id").alias("doc_id")), BROADCAST_MAX_ROWS),
+    texts = saved(docs.join(sized_for_broadcast(clusters.select(F.col("id").alias("doc_id")), BROADCAST_MAX_ROWS),
                              "doc_id").select(F.col("doc_id").alias("id"), "text"), "clustered-texts")
-    links = _saved(block_links(first_blocks.join(texts, "id").select("block", "id", "text"), size), "links")
+    links = saved(block_links(first_blocks.join(texts, "id").select("block", "id", "text"), size), "links")
     large = placed.where("blocks > 1")
     if not large.isEmpty():
         found = connected_components(links).select("id", F.col("component").alias("reached"))

@@ -9,11 +9,8 @@ shingles' hashes have it; documents are linked if their fingerprints differ in
    little in one of them that a small Hamming ball around the one's segment
    holds the other's (see :func:`probes`).  Every fingerprint is posted in the
    table under its segments and under the values in these balls.
-3. What meets under one value is verified on the complete distance, in sorted
-   stretches of the table, and only links that connect it are passed on.
-4. A value that many fingerprints have in a segment would make one long stretch.
-   It is cut into parts.  Parts are first verified by themselves; then only the
-   fingerprints outside the value's main component meet all of its parts.
+3. What meets under one value is verified on the complete distance (see
+   :mod:`sensorflow.llm.meeting`, which also splits frequent values).
 """
 
 from __future__ import annotations
@@ -27,18 +24,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorflow.llm import words
-from sensorflow.llm.components import connected_components, saved
-from sensorflow.operators.enrich import sized_for_broadcast
-from sensorflow.settings import BROADCAST_MAX_ROWS
+from sensorflow.llm.components import saved
+from sensorflow.llm.meeting import connected_where_near
 
 BITS = 4
 SHINGLE_WORDS = 4
 #: Three segments serve up to about a billion different fingerprints, two serve more.
 SEGMENTS = 3
-#: Fingerprints of one value that are verified as one stretch.
-PART_ROWS = 4096
-_STRETCH_ROWS = 1 << 16
+_HASHES_AT_ONCE = 1 << 16
 
 
 def fingerprint(text: bytes, size: int = SHINGLE_WORDS) -> int:
@@ -55,8 +48,8 @@ def fingerprint(text: bytes, size: int = SHINGLE_WORDS) -> int:
     spans = zip(starts[:n].tolist(), ends[-n:].tolist())
     hashes = np.fromiter((xxhash.xxh64_intdigest(joined[a:b], 42) for a, b in spans), np.uint64, n)
     ones = np.zeros(64, np.int64)
-    for at in range(0, n, _STRETCH_ROWS):
-        part = hashes[at:at + _STRETCH_ROWS]
+    for at in range(0, n, _HASHES_AT_ONCE):
+        part = hashes[at:at + _HASHES_AT_ONCE]
         ones += np.unpackbits(part.view(np.uint8).reshape(len(part), 8), axis=1, bitorder="little").sum(0, np.int64)
     return int.from_bytes(np.packbits(2 * ones > n, bitorder="little").tobytes(), "little")
 
@@ -104,78 +97,14 @@ def posted(prints: DataFrame, segments: int = SEGMENTS) -> DataFrame:
         "at.key", "at.own", "bits")
 
 
-def _joined(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """``label``, the least row that each row is connected to, after adding the links (a, b)."""
-    while (label[a] != label[b]).any():
-        one, other = label[a], label[b]
-        np.minimum.at(label, np.maximum(one, other), np.minimum(one, other))
-        while (label[label] != label).any():
-            label = label[label]
-    return label
-
-
-def _stretch_links(key: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Links that connect the fingerprints which meet under one key and differ in few bits; keys are in order."""
-    end, whole = np.searchsorted(key, key, "right"), bits.view(np.uint64)
-    label, left, step, found, held = np.arange(len(key)), np.arange(len(key)), 1, [], 0
-    while len(left := left[left + step < end[left]]):
-        near = left[np.bitwise_count(whole[left] ^ whole[left + step]) <= BITS]
-        found.append((near, near + step))
-        held += len(near)
-        if held > _STRETCH_ROWS:
-            label, found, held = _joined(label, *np.concatenate(found, axis=1)), [], 0
-        step += 1
-    if found:
-        label = _joined(label, *np.concatenate(found, axis=1))
-    apart = bits[label] != bits
-    return bits[apart], bits[label[apart]]
-
-
-def verified_links(table: DataFrame) -> DataFrame:
-    """Links (``a``, ``b``) that connect what is linked under each ``key`` of (``key``, ``bits``)."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, bits = np.empty(0, np.int64), np.empty(0, np.int64)
-        for batch in batches:
-            keys = np.append(keys, batch.column(0).to_numpy())
-            bits = np.append(bits, batch.column(1).to_numpy())
-            # The last key may go on in the next batch.
-            whole = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
-            if whole >= _STRETCH_ROWS:
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in _stretch_links(keys[:whole], bits[:whole])], ["a", "b"])
-                keys, bits = keys[whole:], bits[whole:]
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in _stretch_links(keys, bits)], ["a", "b"])
-
-    return table.select("key", "bits").repartition("key").sortWithinPartitions("key").mapInArrow(run, "a long, b long")
-
-
-def _numbers(n: str) -> Column:
-    return F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
+def _near(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Which fingerprints differ in few bits."""
+    return np.bitwise_count((a ^ b).view(np.uint64))[:, 0] <= BITS
 
 
-def linked_fingerprints(prints: DataFrame, segments: int = SEGMENTS) -> DataFrame:
+def linked_fingerprints(prints: DataFrame, segments: int = SEGMENTS, part_rows: int | None = None) -> DataFrame:
     """``id`` and ``component``, the least reachable fingerprint, of all different ``bits`` that are not that least one."""
-    table = posted(prints, segments)
-    frequent = table.where("own").groupBy("key").agg(F.ceil(F.count("*") / PART_ROWS).alias("parts")).where("parts > 1")
-    frequent = saved(frequent, "frequent-segments")
-    if frequent.isEmpty():
-        return connected_components(saved(verified_links(table), "links"))
-    frequent = sized_for_broadcast(frequent, BROADCAST_MAX_ROWS)
-    # Under a frequent key, fingerprints first meet those of their own part.
-    part = F.when(F.col("parts").isNull(), F.col("key")).otherwise(F.xxhash64("key", F.pmod(F.xxhash64("bits"), "parts")))
-    links = saved(verified_links(table.join(frequent, "key", "left").select(part.alias("key"), "bits")), "links")
-    first = connected_components(links)
-    members = saved(table.join(frequent, "key").join(first.withColumnRenamed("id", "bits"), "bits", "left").select(
-        "key", "bits", "parts", F.coalesce("component", "bits").alias("component")), "frequent-members")
-    main = members.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key").agg(
-        F.max_by("component", "n").alias("main"), F.sum("n").alias("all"), F.max("n").alias("most")).select(
-        "key", "main", F.ceil((F.col("all") - F.col("most")) / PART_ROWS).alias("rest")).where("rest > 0")
-    members = members.join(sized_for_broadcast(main, BROADCAST_MAX_ROWS), "key")
-    apart = F.col("component") != F.col("main")
-    with_all = members.select("key", "bits", F.pmod(F.xxhash64("bits"), "parts").alias("x"), F.explode(_numbers("rest")).alias("y"))
-    of_rest = members.where(apart).select(
-        "key", "bits", F.explode(_numbers("parts")).alias("x"), F.pmod(F.xxhash64("bits"), "rest").alias("y"))
-    crossed = with_all.union(of_rest).distinct().select(F.xxhash64("key", "x", "y").alias("key"), "bits")
-    return connected_components(links.union(saved(verified_links(crossed), "links")))
+    return connected_where_near(posted(prints, segments).withColumnRenamed("bits", "id"), ["id"], _near, part_rows)
 
 
 def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, segments: int = SEGMENTS) -> DataFrame:

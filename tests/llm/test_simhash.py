@@ -83,7 +83,7 @@ def test_a_probe_meets_every_linked_fingerprint(segments):
 
 
 @pytest.mark.parametrize("part_rows", [4096, 8])
-def test_frequent_segments_lose_no_link(spark, monkeypatch, part_rows):
+def test_frequent_segments_lose_no_link(spark, part_rows):
     rng = random.Random(2)
     values = set()
     for _ in range(6):
@@ -92,9 +92,8 @@ def test_frequent_segments_lose_no_link(spark, monkeypatch, part_rows):
             values.add(centre ^ sum(1 << b for b in rng.sample(range(64), rng.randrange(7))))
     values |= {rng.getrandbits(42) << 22 | 77 for _ in range(80)}
     signed = lambda v: v - (1 << 64) if v >> 63 else v
-    monkeypatch.setattr(simhash, "PART_ROWS", part_rows)
     prints = spark.createDataFrame([(signed(v),) for v in values], "bits long")
-    found = dict(tuple(r) for r in simhash.linked_fingerprints(prints).collect())
+    found = dict(tuple(r) for r in simhash.linked_fingerprints(prints, part_rows=part_rows).collect())
     groups = {}
     for v, c in components(values).items():
         groups.setdefault(c, set()).add(signed(v))

@@ -18,6 +18,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from conftest import data_dir
 from sensorflow.llm import (bytepairs, cotraining, katz, mixing, neardup, nearest, perplexity, secrets, sharding,
                             tokenfiles)
 
@@ -85,6 +86,24 @@ def test_near_duplicates_equal_exact_components(docs, nothing):
     assert neardup.near_duplicates(nothing).count() == 0
 
 
+def test_near_duplicates_of_a_whole_table(spark):
+    path = f"{data_dir('sf0.01')}/documents.parquet"
+    texts = {r.doc_id: WORD.findall((r.text or "").encode().lower()) for r in spark.read.parquet(path).collect()}
+    sets = {i: frozenset(zip(w, w[1:])) if len(w) > 1 else frozenset(w) for i, w in texts.items()}
+    component = {s: min(i for i in sets if sets[i] == s) for s in set(sets.values()) if s}
+    links = [(a, b) for a, b in itertools.combinations(component, 2)
+             if 10 * len(a) >= 8 * len(b) and 10 * len(b) >= 8 * len(a) and 100 * len(a & b) >= 80 * len(a | b)]
+    assert links
+    for _ in component:
+        before = dict(component)
+        for a, b in links:
+            component[a] = component[b] = min(component[a], component[b])
+        if before == component:
+            break
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in neardup.near_duplicate_documents(spark, data_dir("sf0.01")).collect()}
+    assert got == {i: (len(s), component.get(s, i)) for i, s in sets.items()}
+
+
 def test_copies_meet_though_every_list_has_an_unrelated_hub(spark):
     rng, n = np.random.default_rng(4), neardup.COORDINATES
     value = lambda: (rng.integers(-2**62, 2**62, n) & ~31) | np.arange(n)
@@ -92,11 +111,11 @@ def test_copies_meet_though_every_list_has_an_unrelated_hub(spark):
     for hub in range(7):
         part = np.arange(n) % 14 // 2 == hub
         rows.append((hub, np.where(part, copy, common).tolist()))
-        assert part.sum() < neardup.CLUSTER_MATCHES
+        assert part.sum() < neardup.MATCHES
     other = np.where(np.arange(n) < 16, copy, value())
     rows += [(100, copy.tolist()), (101, copy.tolist()), (102, other.tolist())]
     classes = spark.createDataFrame(rows, "id long, keys array<long>")
-    found = neardup.connected_components(neardup.star_candidates(classes)).collect()
+    found = neardup.colliding_classes(classes).collect()
     assert {(r.id, r.component) for r in found} == {(101, 100), (102, 100), *((hub, 0) for hub in range(1, 7))}
 
 
