@@ -27,6 +27,8 @@ from sensorflow.llm.perplexity import sums_by_row, trigram_codes
 
 TEXT_FEATURES = 2048
 _HASHED = 32
+#: Text that is worked on at a time; its arrays take about thirty times as much.
+_SLICE_BYTES = 1 << 20
 #: Groups of characters whose shares describe a page.
 _GROUPS = np.zeros((5, 256), dtype=bool)
 _GROUPS[0, ord("A"):ord("Z") + 1] = True
@@ -144,7 +146,7 @@ def _sample_features(docs: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarra
     """Text features, page features and labels of a bounded sample of documents."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in words.slices(batch, "text"):
+            for part in words.slices(batch, "text", _SLICE_BYTES):
                 buckets, offsets = text_buckets(part.column(0))
                 text = [(np.bincount(buckets[a:b], minlength=TEXT_FEATURES) / max(1, b - a)).astype(np.float32).tobytes()
                         for a, b in zip(offsets[:-1], offsets[1:])]
@@ -202,7 +204,7 @@ def score(docs: DataFrame, model: Classifier | None) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in words.slices(batch, "text"):
+            for part in words.slices(batch, "text", _SLICE_BYTES):
                 scores = score_batch(model, part.column(1), part.column(2).to_pylist(), part.column(3).to_pylist())
                 yield pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, scores)],
                                                  ["doc_id", "text_score", "page_score", "quality", "kept"])
@@ -218,7 +220,7 @@ def keep_good(docs: DataFrame, model: Classifier | None) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in words.slices(batch, "text"):
+            for part in words.slices(batch, "text", _SLICE_BYTES):
                 kept = score_batch(model, part.column(text), part.column(lang).to_pylist(),
                                    part.column(source).to_pylist())[3]
                 yield part.filter(pa.array(kept))
