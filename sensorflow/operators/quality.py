@@ -1,11 +1,11 @@
 """Data-quality checks over enriched batches, reported and never blocking.
 
-All checks of all batches come from **one** aggregate grouped by batch: a
-null count per column, a duplicate-key count, outlier counts and the row
-count.  Each batch's row of counts is then unfolded into issue rows
-(``issue_type, column, count, description``), one per failing check, or
-counted directly for reports.  Map-side partial aggregation keeps the
-shuffle at one small row per batch and task, whatever the skew.
+The null counts per column, outlier counts and row counts of all batches come
+from one aggregate grouped by batch: map-side partial aggregation keeps its
+shuffle at one small row per batch and task, whatever the skew.  Distinct keys
+are counted in a pass of their own that carries only the keys.  Each batch's
+row of counts is then unfolded into issue rows (``issue_type, column, count,
+description``), one per failing check, or counted directly for reports.
 """
 
 from __future__ import annotations
@@ -42,12 +42,19 @@ def _non_numeric(c: str, dtype) -> Column:
     return as_number.isNull() | F.isnan(as_number)
 
 
+def key_counts(df: DataFrame, scope, keys) -> DataFrame:
+    """Per batch: ``_rows`` and ``_distinct_keys``; null keys are equal to each other."""
+    per_key = df.groupBy(*scope, *keys).agg(F.count(F.lit(1)).alias("_copies"))
+    return per_key.groupBy(*scope).agg(F.sum("_copies").alias("_rows"),
+                                       F.count(F.lit(1)).alias("_distinct_keys"))
+
+
 def batch_check_counts(df: DataFrame, scope=(settings.BATCH_COLUMN,),
                        checks=ALL_CHECKS,
                        keys=settings.KEY_COLUMNS,
                        ignore=(settings.ROW_COLUMN,),
                        extra: dict | None = None) -> tuple[DataFrame, list]:
-    """One row per batch with every count the checks need, from one aggregate.
+    """One row per batch with every count the checks need.
 
     Returns the counts and the list of issue structs (as column
     expressions over the counts) with a ``fires`` flag each.  ``extra``
@@ -66,8 +73,8 @@ def batch_check_counts(df: DataFrame, scope=(settings.BATCH_COLUMN,),
             issues.append(("null_check", c, n,
                            F.format_string(f"Column '{c.replace('%', '%%')}' has %d nulls", n),
                            n > 0))
-    if "duplicate_check" in checks and all(k in types for k in keys):
-        aggs["_distinct_keys"] = F.count_distinct(F.struct(*keys))
+    counts_keys = "duplicate_check" in checks and all(k in types for k in keys)
+    if counts_keys:
         n = F.col("_rows") - F.col("_distinct_keys")
         issues.append(("duplicate_check", " + ".join(keys), n,
                        F.format_string("%d duplicate records found", n), n > 0))
@@ -90,7 +97,15 @@ def batch_check_counts(df: DataFrame, scope=(settings.BATCH_COLUMN,),
                            F.lit(f"Non-numeric values found in '{c}'"),
                            F.col(f"_nonnum_{i}") > 0))
     aggs.update(extra or {})
-    counts = df.groupBy(*scope).agg(*[v.alias(k) for k, v in aggs.items()])
+    if counts_keys and len(aggs) == 1:
+        counts = key_counts(df, scope, keys)
+    else:
+        counts = df.groupBy(*scope).agg(*[v.alias(k) for k, v in aggs.items()])
+        if counts_keys:
+            distinct = key_counts(df, scope, keys).select(
+                *[F.col(c).alias(f"_of_{c}") for c in scope], "_distinct_keys")
+            same_batch = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in scope]
+            counts = counts.join(distinct, same_batch).drop(*[f"_of_{c}" for c in scope])
     structs = [F.struct(F.lit(kind).alias("issue_type"), F.lit(col).alias("column"),
                         n.cast("long").alias("count"), d.alias("description"),
                         fires.alias("fires"))

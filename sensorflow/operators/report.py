@@ -69,7 +69,7 @@ def run_reports(enriched: DataFrame, stage_log: DataFrame | None = None, run_ts=
                 scope=(settings.BATCH_COLUMN,)) -> DataFrame:
     """One report per batch: rows, trusted anomaly flags, issue rows, durations.
 
-    Rows, anomalies and issues all come from the one aggregate the quality
+    Rows, anomalies and issues all come from the counts that the quality
     checks use; stage durations are joined on the batch's scheduler run id.
     """
     counts, structs = batch_check_counts(

@@ -114,8 +114,8 @@ def rolling_7day_time_average_job(spark: SparkSession, root: str) -> DataFrame:
 
 def audit_stamp_job(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
     """Per batch: rows, distinct run stamps (always one) and the stamp."""
-    enriched = Lake(spark, root, run_ts).enriched()
-    return enriched.groupBy("batch_hour").agg(
+    stamped = Lake(spark, root, run_ts).flagged()
+    return stamped.groupBy("batch_hour").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("ingestion_ts").alias("stamps"),
         F.max("ingestion_ts").alias("stamp"))

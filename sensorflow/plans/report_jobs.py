@@ -27,12 +27,13 @@ from sensorflow.sources.files import (append_history, csv_export, init_history,
 
 
 def _batch_issues(spark, root, check):
-    return quality_issues(Lake(spark, root).enriched(), checks=(check,))
+    """Issues of one check that does not look at the per-device means."""
+    return quality_issues(Lake(spark, root).flagged(), checks=(check,))
 
 
 def null_check_job(spark: SparkSession, root: str) -> DataFrame:
     """Per batch, each column with missing values and how many."""
-    return _batch_issues(spark, root, "null_check")
+    return quality_issues(Lake(spark, root).enriched(), checks=("null_check",))
 
 
 def duplicate_check_job(spark: SparkSession, root: str) -> DataFrame:

@@ -202,10 +202,9 @@ def compact_partitions_job(spark: SparkSession, root: str, partitions=None,
                            target_bytes: int = settings.COMPACT_TARGET_BYTES) -> DataFrame:
     """Compact a table that received every batch as its own small write.
 
-    The table is loaded batch by batch in effect - each batch's rows are
-    appended by their own tasks, leaving a small file per batch in every
-    partition it touches - and then compacted.  Returns rows per partition
-    before and after, which are equal.
+    Every batch's rows are appended by a task of their own, which leaves a
+    small file per batch in every partition that it touches; then the table is
+    compacted.  Returns rows per partition before and after, which are equal.
     """
     lake = Lake(spark, root)
     location = new_work_dir(spark, "compact")
@@ -214,7 +213,8 @@ def compact_partitions_job(spark: SparkSession, root: str, partitions=None,
     table = TelemetryTable.create(spark, f"{location}/telemetry",
                                   delete_matching_keys(stored, enriched))
     table.evolve(enriched.schema)
-    incoming = conform(latest_batch_rows(enriched).repartition("batch_hour"), table.schema())
+    batches = max(1, lake.batch_hours().count())
+    incoming = conform(latest_batch_rows(enriched).repartitionByRange(batches, "batch_hour"), table.schema())
     table.append(incoming)
     before = table.read().groupBy(*settings.PARTITION_COLUMNS).agg(
         F.count(F.lit(1)).alias("rows_before"))
