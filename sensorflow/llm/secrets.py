@@ -55,9 +55,10 @@ def linked_spans(text: str, strong: list[tuple[int, int, int]], reach: int) -> l
     free = lambda s, e: last_end[bisect_left(taken, (e,))] <= s
     weak = {kind: [(m.start(), m.end()) for m in pattern.finditer(text) if free(m.start(), m.end())]
             for kind, pattern in ((3, LOGIN), (4, ENDPOINT))}
+    links = weak[4]
+    in_link = lambda at: (i := bisect_right(links, (at, len(text)))) > 0 and at < links[i - 1][1]
     weak[5] = [(m.start(), m.end()) for m in TOKEN_RUN.finditer(text)
-               if TOKEN.match(m.group()) and free(m.start(), m.end())
-               and not any(s <= m.start() < e for s, e in weak[4])]
+               if TOKEN.match(m.group()) and free(m.start(), m.end()) and not in_link(m.start())]
     identifiers = sorted([s for s, k, _ in strong if k == 1] + [s for k in (3, 4) for s, _ in weak[k]])
     secrets = sorted([s for s, k, _ in strong if k != 1] + [s for s, _ in weak[5]])
     near = lambda places, at: bisect_left(places, at - reach) < bisect_right(places, at + reach)

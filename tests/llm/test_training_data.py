@@ -10,6 +10,7 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -248,6 +249,34 @@ def test_shards_keep_groups_and_even_sizes(spark, docs, nothing):
         assert loads.agg(F.max("n")).first()[0] == best
 
 
+@pytest.mark.parametrize("shards", [3, 7])
+def test_shard_capacity_is_the_smallest_for_single_groups(spark, monkeypatch, shards):
+    monkeypatch.setattr(sharding, "FIRST_BITS", 3)
+    monkeypatch.setattr(sharding, "MORE_BITS", 2)
+    rng = random.Random(shards)
+    rows = [(i, f"{i // 2} " + "x" * rng.choice([1, 5, 40, 300]), None, None, 0) for i in range(150)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    groups = table.groupBy(F.xxhash64("text").alias("hash")).agg(F.sum(F.length("text") + 1)).orderBy("hash").collect()
+    sizes = [r[1] for r in groups]
+
+    def needed(capacity):
+        n, load = 1, 0
+        for size in sizes:
+            n, load = (n, load + size) if load + size <= capacity else (n + 1, size)
+        return n
+
+    best = next(c for c in range(max(sizes), sum(sizes) + 1) if needed(c) <= shards)
+    loads = sharding.assign_shards(table, shards).groupBy("shard").agg(F.sum("size").alias("n")).collect()
+    assert len(loads) <= shards and max(r.n for r in loads) == best
+
+
+def test_many_links_and_tokens_are_scanned_quickly():
+    text = "https://host.example/ab aB3aB3aB3aB3aB3aB3aB3 " * 50_000  # made up for the test
+    started = time.monotonic()
+    assert len(secrets.text_spans(text, 400)) == 100_000
+    assert time.monotonic() - started < 20
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(5)
     rows = [(i, [float(x) for x in rng.integers(-9, 9, 8)]) for i in range(200)] + [(200, None), (201, [0.0] * 8)]
