@@ -3,13 +3,14 @@
 One view reads the text, as relative frequencies of byte trigrams; the other
 sees only the page's metadata: language, source, size, line structure and the
 make-up of its characters.  Both start from the labelled documents.  In every
-round, each labels the unlabelled documents that it is surest of for the other.
+round, both score all unlabelled documents, and each labels those that it is
+surest of for the other: the surest of every language, source and verdict first.
 Each view's scores are then calibrated to probabilities on labelled documents
 that were left out of its fit, the two are weighed against each other, and all
 documents are scored.
 
-Only fitting uses samples: up to ``most_rows`` labelled documents and as many
-unlabelled ones, those that come first by a hash of their id.
+Only the labelled documents are sampled: up to ``most_rows`` of them, those that
+come first by a hash of their id.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorflow.llm import words
@@ -111,35 +112,22 @@ def _logistic(columns: np.ndarray, good: np.ndarray) -> np.ndarray:
     return weights
 
 
-def co_train(text: np.ndarray, page: np.ndarray, good: np.ndarray, pool_text: np.ndarray, pool_page: np.ndarray,
-             rounds: int = 3, share: float = 0.1, keep_good: float = 0.995) -> Classifier:
-    """Fit both views on labelled rows, exchanging labels for a ``share`` of the pool in each round.
+class Taught(NamedTuple):
+    """Features and labels of documents that one view was surest of, for the other."""
+    features: np.ndarray
+    good: np.ndarray
 
-    The threshold is at most one half, and so low that ``keep_good`` of the
-    good labelled documents pass.
-    """
-    own = {"text": text, "page": page}
-    pool = {"text": pool_text, "page": pool_page}
-    strength = {"text": 0.1, "page": 0.01}
-    taught: dict[str, tuple[np.ndarray, np.ndarray]] = {v: (np.empty(0, np.int64), np.empty(0, bool)) for v in own}
-    for turn in range(rounds + 1):
-        views, left_out, sure = {}, {}, {}
-        for name in own:
-            rows, labels = taught[name]
-            views[name], scores = _fit_view(np.concatenate((own[name], pool[name][rows])),
-                                            np.concatenate((good, labels)), strength[name])
-            left_out[name] = scores[:len(good)]
-            a, b = _logistic(left_out[name][:, None], good)
-            logit = a * (pool[name] @ views[name].weights + views[name].bias) + b
-            surest = np.argsort(-np.abs(logit), kind="stable")[:int(share * (turn + 1) * len(logit))]
-            surest = surest[np.abs(logit[surest]) > 2]
-            sure[name] = surest, logit[surest] > 0
-        if turn < rounds:
-            taught = {"text": sure["page"], "page": sure["text"]}
-    both = np.stack([left_out["text"], left_out["page"]], axis=1)
-    mix = _logistic(both, good)
-    chance = 1 / (1 + np.exp(-(both @ mix[:2] + mix[2])))
-    return Classifier(views["text"], views["page"], mix, min(0.5, float(np.quantile(chance[good], 1 - keep_good))))
+
+def _fit_both(text: np.ndarray, page: np.ndarray, good: np.ndarray, taught: dict[str, Taught]
+              ) -> tuple[View, View, np.ndarray]:
+    """Both views, and their scores of the labelled rows by fits that left these out."""
+    views, scores = [], []
+    for name, own, strength in (("text", text, 0.1), ("page", page, 0.01)):
+        more = taught.get(name, Taught(own[:0], np.empty(0, bool)))
+        view, left_out = _fit_view(np.concatenate((own, more.features)), np.concatenate((good, more.good)), strength)
+        views.append(view)
+        scores.append(left_out[:len(good)])
+    return *views, np.stack(scores, axis=1)
 
 
 def _sample_features(docs: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -155,33 +143,82 @@ def _sample_features(docs: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarra
                     [pa.array(text, pa.binary()), pa.array([p.tobytes() for p in page], pa.binary()), part.column(3)],
                     ["text", "page", "quality"])
 
-    rows = docs.mapInArrow(run, "text binary, page binary, quality int").toPandas()
+    rows = docs.select("text", "lang", "source", "quality").mapInArrow(run, "text binary, page binary, quality int").toPandas()
     unpack = lambda column, kind, width: np.frombuffer(b"".join(column), kind).reshape(-1, width)
     return (unpack(rows["text"], np.float32, TEXT_FEATURES), unpack(rows["page"], np.float64, 8 + 2 * _HASHED),
             rows["quality"].to_numpy())
 
 
-def train(docs: DataFrame, labels: DataFrame, most_rows: int = 2000) -> Classifier | None:
+def _view_scores(text_view: View, page_view: View, texts: pa.Array, langs: list, sources: list
+                 ) -> tuple[np.ndarray, np.ndarray]:
+    buckets, offsets = text_buckets(texts)
+    text = sums_by_row(text_view.weights.astype(np.float64)[buckets], offsets) / np.maximum(np.diff(offsets), 1)
+    return text + text_view.bias, page_features(texts, langs, sources) @ page_view.weights + page_view.bias
+
+
+def surest(docs: DataFrame, known: DataFrame, views: tuple[View, View], scales: list[np.ndarray], most: int) -> DataFrame:
+    """Up to ``most`` documents without a label for each view: ``doc_id``, ``view`` and the ``quality`` that it gives.
+
+    All documents are scored.  The surest of each language, source and verdict
+    come first, then the second surest of each, and so on; documents that a
+    view gives less than seven to one are not taken.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in words.slices(batch, "text", _SLICE_BYTES):
+                scores = _view_scores(*views, part.column(1), part.column(2).to_pylist(), part.column(3).to_pylist())
+                for name, score, (slope, constant) in zip(("text", "page"), scores, scales):
+                    logit = slope * score + constant
+                    sure = np.flatnonzero(np.abs(logit) > 2)
+                    kept = part.take(pa.array(sure))
+                    yield pa.RecordBatch.from_arrays(
+                        [kept.column(0), kept.column(2), kept.column(3), pa.array([name] * len(sure), pa.string()),
+                         pa.array(logit[sure])], ["doc_id", "lang", "source", "view", "logit"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    scored = docs.select("doc_id", "text", "lang", "source").mapInArrow(
+        run, f"doc_id {kind}, lang string, source string, view string, logit double")
+    scored = scored.join(known.select("doc_id"), "doc_id", "left_anti").withColumn("quality", (F.col("logit") > 0).cast("int"))
+    order = [F.desc(F.abs("logit")), F.asc("doc_id")]
+    turn = F.row_number().over(Window.partitionBy("view", "lang", "source", "quality").orderBy(*order))
+    place = F.row_number().over(Window.partitionBy("view").orderBy("turn", *order))
+    return scored.withColumn("turn", turn).where(F.col("turn") <= most).withColumn("place", place).where(
+        F.col("place") <= most).select("doc_id", "view", "quality")
+
+
+def train(docs: DataFrame, labels: DataFrame, most_rows: int = 2000, rounds: int = 3, exchanged: int = 200,
+          keep_good: float = 0.995) -> Classifier | None:
     """Classifier from ``labels`` (``doc_id``, ``quality`` 1 or 0) of some of the documents.
 
-    Null labels are ignored.  Without good and bad labelled documents there is
-    no classifier.
+    In each of the ``rounds``, a view gets ``exchanged`` more documents from the
+    other than in the one before.  The threshold is at most one half, and so low
+    that ``keep_good`` of the good labelled documents pass.
+
+    Null labels are ignored.  A document with several labels counts once for
+    each, and so does each row of a repeated id.  Without good and bad labelled
+    documents there is no classifier.
     """
     known = labels.where("quality is not null").select("doc_id", F.col("quality").cast("int").alias("quality"))
-    first = lambda t: t.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
-    ids = docs.select("doc_id")
-    chosen = first(ids.join(known, "doc_id")).union(
-        first(ids.join(known, "doc_id", "left_anti").withColumn("quality", F.lit(None).cast("int"))))
-    text, page, quality = _sample_features(
-        docs.select("doc_id", "text", "lang", "source").join(F.broadcast(chosen), "doc_id")
-        .select("text", "lang", "source", "quality"))
-    labelled = np.array([q is not None and q == q for q in quality], dtype=bool)
-    good = quality[labelled].astype(float) > 0
+    chosen = docs.select("doc_id").join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
+    text, page, quality = _sample_features(docs.join(F.broadcast(chosen.distinct()), "doc_id"))
+    good = quality > 0
     if good.all() or not good.any():
         return None
-    known_text, other_text = text[labelled], text[~labelled]
-    del text
-    return co_train(known_text, page[labelled], good, other_text, page[~labelled])
+    taught: dict[str, Taught] = {}
+    for turn in range(1, rounds + 1):
+        *views, left_out = _fit_both(text, page, good, taught)
+        scales = [_logistic(scores[:, None], good) for scores in left_out.T]
+        picked = surest(docs, known, tuple(views), scales, exchanged * turn).collect()
+        for at, (pupil, teacher) in enumerate((("text", "page"), ("page", "text"))):
+            given = [(r.doc_id, r.quality) for r in picked if r.view == teacher]
+            rows = docs.sparkSession.createDataFrame(
+                given, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, quality int").dropDuplicates(["doc_id"])
+            *features, labelled = _sample_features(docs.join(F.broadcast(rows), "doc_id").dropDuplicates(["doc_id"]))
+            taught[pupil] = Taught(features[at], labelled > 0)
+    *views, left_out = _fit_both(text, page, good, taught)
+    mix = _logistic(left_out, good)
+    chance = 1 / (1 + np.exp(-(left_out @ mix[:2] + mix[2])))
+    return Classifier(*views, mix, min(0.5, float(np.quantile(chance[good], 1 - keep_good))))
 
 
 def score_batch(model: Classifier | None, texts: pa.Array, langs: list, sources: list) -> list[np.ndarray]:
@@ -189,10 +226,7 @@ def score_batch(model: Classifier | None, texts: pa.Array, langs: list, sources:
     if model is None:
         even = np.full(len(texts), np.nan)
         return [even, even, np.full(len(texts), 1.0), np.full(len(texts), True)]
-    buckets, offsets = text_buckets(texts)
-    text = sums_by_row(model.text.weights.astype(np.float64)[buckets], offsets) / np.maximum(np.diff(offsets), 1)
-    text += model.text.bias
-    page = page_features(texts, langs, sources) @ model.page.weights + model.page.bias
+    text, page = _view_scores(model.text, model.page, texts, langs, sources)
     chance = 1 / (1 + np.exp(-np.clip(model.mix[0] * text + model.mix[1] * page + model.mix[2], -50, 50)))
     return [text, page, chance, chance >= model.threshold]
 

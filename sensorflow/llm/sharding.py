@@ -173,13 +173,6 @@ def assign_shards(docs: DataFrame, shards: int, doc_id: str = "doc_id", text: st
         "doc_id", "size", "text_crc32", "shard", (F.col("start") + F.col("inside") - 1).alias("slot"))
 
 
-def write_shards(docs: DataFrame, path: str, shards: int, doc_id: str = "doc_id", text: str = "text") -> None:
-    """Write the documents under ``path`` as Parquet, one folder per shard."""
-    placed = assign_shards(docs, shards, doc_id, text).select(F.col("doc_id").alias(doc_id), "shard").distinct()
-    (docs.join(placed, doc_id).repartition("shard", F.pmod(F.xxhash64(doc_id), F.lit(8)))
-     .write.partitionBy("shard").parquet(path))
-
-
 def shard_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents in 16 shards of nearly equal size, equal texts together."""
     placed = assign_shards(spark.read.parquet(f"{root}/documents.parquet"), 16)

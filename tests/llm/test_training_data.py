@@ -249,6 +249,20 @@ def test_shards_keep_groups_and_even_sizes(spark, docs, nothing):
         assert loads.agg(F.max("n")).first()[0] == best
 
 
+def test_views_label_documents_of_every_source(spark, nothing):
+    n = 3000
+    rows = [(i, "a" * (2 + i % 5), "en", "rare" if i in (17, 2999) else "common", 0) for i in range(n)]
+    pages = spark.createDataFrame([*rows, (None, None, None, None, None)], SCHEMA)
+    sure = cotraining.View(np.zeros(cotraining.TEXT_FEATURES, np.float32), 5.0)
+    length = cotraining.View(np.eye(8 + 2 * cotraining._HASHED)[0].astype(np.float32), 4.0)
+    known = spark.createDataFrame([(17, 1)], "doc_id long, quality int")
+    got = cotraining.surest(pages, known, (sure, length), [np.array([1.0, 0.0])] * 2, 3).collect()
+    for view in ("text", "page"):
+        ids = [r.doc_id for r in got if r.view == view]
+        assert len(ids) == 3 and 2999 in ids and 17 not in ids
+    assert cotraining.surest(nothing, known, (sure, length), [np.array([1.0, 0.0])] * 2, 3).count() == 0
+
+
 @pytest.mark.parametrize("shards", [3, 7])
 def test_shard_capacity_is_the_smallest_for_single_groups(spark, monkeypatch, shards):
     monkeypatch.setattr(sharding, "FIRST_BITS", 3)
