@@ -27,6 +27,13 @@ def test_enrichment_plan_is_native_with_one_shuffle(spark, small):
     assert "PushedFilters: [IsNotNull(source_path), EqualTo(source_path" in plan
 
 
+def test_enrichment_shuffles_readings_before_they_are_widened(spark, small):
+    tree = _plan(Lake(spark, small).enriched()).split("\n\n")[0].splitlines()
+    joined = next(i for i, line in enumerate(tree) if "BroadcastHashJoin" in line)
+    shuffled = next(i for i, line in enumerate(tree) if "Exchange" in line and "Broadcast" not in line)
+    assert joined < shuffled  # the plan lists the last step first
+
+
 def test_quality_checks_are_one_aggregate(spark, small):
     plan = _plan(quality_issues(Lake(spark, small).enriched()))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
