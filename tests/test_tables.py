@@ -82,6 +82,17 @@ def test_table_upsert_replay_and_type_change(spark):
     assert (D, "irrigation") in parts
 
 
+def test_upsert_stages_incoming_rows_once(spark):
+    target, batch = _frames(spark)
+    location = new_work_dir(spark, "test-once")
+    table = TelemetryTable.create(spark, f"{location}/t", target)
+    upsert(table, batch, f"{location}/s")
+    # The content beside the incoming rows is what the table keeps: C and the row without a device.
+    kept = spark.read.parquet(f"{location}/s").collect()
+    assert sorted(r.value for r in kept) == [3.0, 4.0]
+    assert spark.read.parquet(f"{location}/s-incoming").count() == batch.count()
+
+
 def test_upsert_leaves_untouched_dates_alone(spark):
     target, batch = _frames(spark)
     other_day = spark.createDataFrame([("Z", dt.datetime(2025, 7, 1, 1), "soil", 9.0,
