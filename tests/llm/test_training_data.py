@@ -155,8 +155,8 @@ def test_corpus_keeps_the_order_of_the_mix(spark, docs, tmp_path, monkeypatch):
 
 
 def test_katz_probabilities_add_up_to_one(docs, monkeypatch):
-    vocabulary = katz.Vocabulary(np.empty(0, np.uint64), np.array([0, 5, 9, 4, 2]), 20, 4, 1)
-    assert math.isclose(vocabulary.unigrams().sum(), 1)
+    vocabulary = katz.Vocabulary(np.array([0, 1, 2, 3, 4, 5]), np.array([0, 5, 0, 9, 4, 2]), 20, 3)
+    assert math.isclose(vocabulary.chance(np.arange(katz.END, 6)).sum(), 1)
     scores = {r.doc_id: r for r in katz.score_texts(docs, F.col("doc_id") % 3 != 0).collect()}
     lists = [[*w, None] for w in word_lists()]
     counts = Counter(w for i, ws in enumerate(lists) if i % 3 for w in ws)
@@ -188,6 +188,41 @@ def test_katz_scores_equal_brute_force_over_many_blocks_and_parts(docs, monkeypa
         assert math.isclose(score, expected, rel_tol=1e-9)
 
 
+def test_katz_backs_off_to_unigrams_as_brute_force_does(docs, monkeypatch):
+    monkeypatch.setattr(katz, "TOKENS_PER_PART", 20)
+    monkeypatch.setattr(katz, "SENT_WORDS", 10)
+    scores = {r.doc_id: r.score for r in katz.score_texts(docs, F.col("doc_id") % 3 != 0).collect()}
+    lists = [[*w, "end"] for w in word_lists()]
+    learned = [ws for i, ws in enumerate(lists) if i % 3]
+    counts = Counter(w for ws in learned for w in ws)
+    pairs = Counter(p for ws in learned for p in zip(["start", *ws], ws))
+    keep = katz.good_turing(Counter(pairs.values()))
+    after = {}
+    for (before, word), n in pairs.items():
+        after.setdefault(before, {})[word] = n
+    chance = lambda word: (counts[word] + 1) / (sum(counts.values()) + len(counts) + 1)
+    unseen = 0
+    for i, ws in enumerate(lists):
+        expected = 0
+        for before, word in zip(["start", *ws], ws):
+            seen = after.get(before, {})
+            total, kept = sum(seen.values()), sum(n * keep[min(n, katz.DISCOUNTED + 1)] for n in seen.values())
+            total += total - kept < 1e-6
+            left = (1 - kept / total) / (1 - sum(map(chance, seen))) if seen else 1
+            unseen += word not in seen
+            expected += math.log10(seen[word] * keep[min(seen[word], katz.DISCOUNTED + 1)] / total if word in seen
+                                   else left * chance(word))
+        assert math.isclose(scores[i], expected, rel_tol=1e-9)
+    assert unseen > 100
+
+
+def test_katz_knows_what_follows_a_rare_word_in_a_large_corpus(spark):
+    texts = ["a " * 1_200_000, "red sky", "blue sea", "red sky", "red sea"]
+    rows = spark.createDataFrame([(i, t, None, None, 0) for i, t in enumerate(texts)], SCHEMA)
+    scores = {r.doc_id: r.score for r in katz.score_texts(rows, F.col("doc_id") < 3).collect()}
+    assert scores[3] == scores[1] > scores[4] + 1
+
+
 def test_katz_beats_unigrams_on_unseen_sequences(spark):
     rows = [(i, " ".join(f"k{(i + j) % 20}" for j in range(40)), None, None, 0) for i in range(60)]
     scores = katz.score_texts(spark.createDataFrame(rows, SCHEMA), F.col("doc_id") % 3 != 0)
