@@ -1,10 +1,9 @@
 """Quality rules: word and line statistics of whole texts, and perplexity bands per language.
 
-The language model is a modified Kneser-Ney trigram model over UTF-8 bytes.
-Spark counts the trigrams of all documents that pass the plain rules; the model
-is then three small arrays: sorted trigram codes with their log probabilities,
-and a backoff table over byte pairs.  A trigram code has 24 bits, so the model
-has at most 2**24 entries whatever the input size, and can go to every task.
+The language model is a modified Kneser-Ney model of five bytes in a row, learned
+from the documents that pass the plain rules.  It is a table with the probability
+of every such sequence that occurs in any document, so it grows with the texts.
+The most frequent sequences go to every task; the others are looked up by a join.
 
 A document is rejected if its perplexity lies outside its language's band.  The
 band is set from all documents of the language: the median of their log
@@ -15,11 +14,10 @@ Short texts scatter more, so their distance is judged by their length.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorflow.llm import words
@@ -32,6 +30,9 @@ _SYMBOL[list(b"#*$%&|<>")] = True
 _INNER_BYTE = (np.arange(256) & 0xC0) == 0x80  # UTF-8 bytes that do not start a character
 _SPACES = " \t\n\v\f\r"
 REPEAT_WINDOW = 5
+ORDER = 5  # bytes in a row
+SENT_SEQUENCES = 1 << 20
+_SLICE_BYTES = 4 << 20
 
 STATISTICS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
@@ -84,106 +85,125 @@ def rules_failed(n_words: np.ndarray | Column, n_repeat_words: np.ndarray | Colu
     return (n_words < 10) | (100 * n_repeat_words > 20 * n_words)
 
 
-def trigram_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Code of every byte with the two before it (0 before a text), and each row's start."""
+def byte_sequences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Code of every byte with those before it (0 before a text), and each row's start."""
     data, offsets = words.text_buffer(texts)
-    padded = np.concatenate((np.zeros(2, np.int32), data.astype(np.int32)))
-    before, last = padded[:-2].copy(), padded[1:-1].copy()
-    starts = offsets[:-1][np.diff(offsets) > 0]
-    before[np.minimum(starts + 1, len(data) - 1)] = 0
-    before[starts] = last[starts] = 0
-    return (before << 16) | (last << 8) | padded[2:], offsets
-
-
-class Model(NamedTuple):
-    """Log2 probabilities of seen trigrams by sorted code, and what others get."""
-    codes: np.ndarray
-    seen: np.ndarray
-    backoff: np.ndarray  # of the two bytes before
-    pairs: np.ndarray  # of a byte after one byte
-
-    def score(self, codes: np.ndarray) -> np.ndarray:
-        if not len(self.codes):
-            return np.full(len(codes), -8.0)
-        at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
-        return np.where(self.codes[at] == codes, self.seen[at], self.backoff[codes >> 8] + self.pairs[codes & 0xFFFF])
-
-
-def _discounts(counts: np.ndarray) -> np.ndarray:
-    """Discounts for counts of 0, 1, 2 and 3 or more, from how many there are of each."""
-    n1, n2, n3, n4 = (max(1, int((counts == r).sum())) for r in (1, 2, 3, 4))
-    y = n1 / (n1 + 2 * n2)
-    return np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0, 0.1, 0.1, 0.1], [0, 0.9, 1.8, 2.7])
-
-
-def _level(context: np.ndarray, counts: np.ndarray, contexts: int) -> tuple[np.ndarray, np.ndarray]:
-    """Discounted share of each n-gram in its context, and the share that each context gives away."""
-    cut = _discounts(counts)[np.minimum(counts, 3)]
-    total = np.maximum(np.bincount(context, counts, contexts), 1e-300)
-    given = np.where(np.bincount(context, minlength=contexts) > 0, np.bincount(context, cut, contexts) / total, 1.0)
-    return (counts - cut) / total[context], given
-
-
-def fit(codes: np.ndarray, counts: np.ndarray) -> Model:
-    """Modified Kneser-Ney model of sorted trigram codes and their counts."""
-    pairs, pair_kinds = np.unique_counts(codes & 0xFFFF)
-    singles, single_kinds = np.unique_counts(pairs & 0xFF)
-    order = np.argsort(pairs)
-    pairs, pair_kinds = pairs[order], pair_kinds[order]
-    share, given = _level(np.zeros(len(singles), np.int64), single_kinds, 1)
-    single = np.full(256, given[0] / 256)
-    single[singles] += share
-    share, given = _level(pairs >> 8, pair_kinds, 256)
-    pair = (given[:, None] * single[None, :]).ravel()
-    pair[pairs] += share
-    share, given = _level(codes >> 8, counts, 1 << 16)
-    return Model(codes.astype(np.int32), np.log2(share + given[codes >> 8] * pair[codes & 0xFFFF]).astype(np.float32),
-                 np.log2(given).astype(np.float32), np.log2(pair).astype(np.float32))
-
-
-def count_trigrams(docs: DataFrame, text: str = "text") -> DataFrame:
-    """How often every byte trigram occurs in all texts: ``code`` int, ``n`` long."""
+    place = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
+    codes = data.astype(np.int64)
+    for back in range(1, ORDER):
+        codes[back:] |= np.where(place[back:] >= back, data[:-back], 0).astype(np.int64) << (8 * back)
+    return codes, offsets
+
+
+def count_sequences(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Every byte sequence of all texts: ``code``, ``times`` it occurs, and ``n`` of these in texts that pass the plain rules."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in words.slices(batch, "text"):
-                codes = np.sort(trigram_codes(part.column(0))[0])
-                first = np.flatnonzero(np.append(True, codes[1:] != codes[:-1])[:len(codes)])
+            for part in words.slices(batch, "text", _SLICE_BYTES):
+                data, offsets = words.text_buffer(part.column(0))
+                starts, ends, first = words.word_spans(data, offsets)
+                repeated = repeated_words(words.hash_spans(data, starts, ends, words.EXACT_CODES), first)
+                learned = np.repeat(~rules_failed(np.diff(first), repeated), np.diff(offsets))
+                codes = np.sort((byte_sequences(part.column(0))[0] << 1) | learned)
+                at = np.flatnonzero(np.append(True, codes[1:] != codes[:-1])[:len(codes)])
+                times, codes = np.diff(np.append(at, len(codes))), codes[at]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(codes[first]), pa.array(np.diff(np.append(first, len(codes))))], ["code", "n"])
+                    [pa.array(codes >> 1), pa.array(times), pa.array(times * (codes & 1))], ["code", "times", "n"])
 
-    return docs.select(F.col(text).alias("text")).mapInArrow(run, "code int, n long").groupBy("code").agg(
-        F.sum("n").alias("n"))
+    return docs.select(F.col(text).alias("text")).mapInArrow(run, "code long, times long, n long").groupBy("code").agg(
+        F.sum("times").alias("times"), F.sum("n").alias("n"))
 
 
-def fit_model(docs: DataFrame, text: str = "text") -> Model:
-    """The language model of all texts."""
-    counted = count_trigrams(docs, text).toPandas().sort_values("code")
-    return fit(counted["code"].to_numpy(np.int64), counted["n"].to_numpy(np.int64))
+def _discounts(how_many: dict[int, int]) -> list[float]:
+    """Discounts for counts of 0, 1, 2 and 3 or more; ``how_many`` sequences have each count."""
+    n1, n2, n3, n4 = (max(1, how_many.get(r, 0)) for r in (1, 2, 3, 4))
+    y = n1 / (n1 + 2 * n2)
+    return np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3],
+                   [0, 0.1, 0.1, 0.1], [0, 0.9, 1.8, 2.7]).tolist()
 
 
-def measure(docs: DataFrame, model: Model, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
-    """Per document its statistics and ``log_perplexity``, in bits a byte (null without text)."""
-    sent = docs.sparkSession.sparkContext.broadcast(tuple(model))
+def probabilities(counted: DataFrame) -> DataFrame:
+    """Add the ``chance`` of a sequence's last byte after the others to every ``code`` with its count ``n``, also of 0.
+
+    A shorter sequence counts by how many different bytes it follows.  What
+    discounts free after a context is shared out by the context without its
+    first byte.
+    """
+    spark, path = counted.sparkSession, new_work_dir(counted.sparkSession, "shorter-sequences")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{path}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{path}/{name}")
+
+    levels = [counted]
+    for size in range(ORDER - 1, 0, -1):
+        end = F.col("code").bitwiseAND(F.lit((1 << 8 * size) - 1))
+        levels.append(stored(levels[-1].groupBy(end.alias("code")).agg(F.count_if(F.col("n") > 0).alias("n")), f"n-{size}"))
+    shorter = None
+    for size, level in enumerate(reversed(levels), 1):
+        kept = _discounts({r["n"]: r["count"] for r in level.where("n between 1 and 4").groupBy("n").count().collect()})
+        cut = F.get(F.lit(kept), F.least("n", F.lit(3)).cast("int"))
+        context = Window.partitionBy(F.shiftright("code", 8))
+        level = level.withColumns({"cut": cut, "total": F.sum("n").over(context), "freed": F.sum(cut).over(context)})
+        if shorter is None:
+            level = level.withColumn("lower", F.lit(1 / 256))
+        else:
+            level = level.withColumn("end", F.col("code").bitwiseAND(F.lit((1 << 8 * (size - 1)) - 1))).join(shorter, "end")
+        chance = F.when(F.col("total") > 0, (F.col("n") - F.col("cut") + F.col("freed") * F.col("lower")) / F.col("total"))
+        level = level.withColumn("chance", F.coalesce(chance, "lower"))
+        if size < ORDER:
+            shorter = stored(level.select(F.col("code").alias("end"), F.col("chance").alias("lower")), f"chance-{size}")
+    return level.select(*counted.columns, "chance")
+
+
+def fit_model(docs: DataFrame, text: str = "text") -> DataFrame:
+    """The language model: ``code``, ``times`` and ``bits`` (log2 probability) of every byte sequence in the texts."""
+    spark, path = docs.sparkSession, new_work_dir(docs.sparkSession, "byte-sequences")
+    count_sequences(docs, text).write.parquet(f"{path}/counted")
+    probabilities(spark.read.parquet(f"{path}/counted")).select(
+        "code", "times", F.log2("chance").cast("float").alias("bits")).write.parquet(f"{path}/model")
+    return spark.read.parquet(f"{path}/model")
+
+
+def measure(docs: DataFrame, model: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",
+            sent_sequences: int = SENT_SEQUENCES) -> DataFrame:
+    """Per document its statistics and ``log_perplexity``, in bits a byte (null without text).
+
+    ``model`` must be fitted on texts that include these.
+    """
+    spark, path = docs.sparkSession, new_work_dir(docs.sparkSession, "measured-texts")
+    frequent = model.orderBy(F.desc("times"), "code").limit(sent_sequences).select("code", "bits").toArrow().sort_by("code")
+    sent = spark.sparkContext.broadcast((frequent["code"].to_numpy(), frequent["bits"].to_numpy()))
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(lang), F.lit("")).alias("lang"),
                        F.col(text).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Model(*sent.value)
+        known, bits = sent.value
         for batch in batches:
-            for part in words.slices(batch, "text"):
-                codes, offsets = trigram_codes(part.column(2))
-                size = np.diff(offsets)
-                bits = -sums_by_row(known.score(codes), offsets) / np.maximum(size, 1)
+            for part in words.slices(batch, "text", _SLICE_BYTES):
+                codes, offsets = byte_sequences(part.column(2))
+                at = np.minimum(np.searchsorted(known, codes), len(known) - 1)
+                found = known[at] == codes if len(known) else np.zeros(len(codes), bool)
+                value = np.where(found, bits[at].astype(np.float64), 0) if len(known) else np.zeros(len(codes))
+                ends = np.cumsum(sums_by_row(~found, offsets))
+                others = pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), codes[~found])
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns[:2], *(pa.array(c, pa.int64()) for c in text_statistics(part.column(2))),
-                     pa.array(bits, pa.float64(), mask=size == 0)],
-                    ["doc_id", "lang", *(c.split()[0] for c in STATISTICS.split(", ")), "log_perplexity"])
+                     pa.array(np.diff(offsets)), pa.array(sums_by_row(value, offsets), pa.float64()), others],
+                    ["doc_id", "lang", *(c.split()[0] for c in STATISTICS.split(", ")), "size", "bits", "others"])
 
-    return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, lang string, "
-                                f"{STATISTICS}, log_perplexity double")
+    rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, lang string, {STATISTICS}, "
+                         "size long, bits double, others array<long>").withColumn(
+        "row", F.monotonically_increasing_id()).write.parquet(path)
+    measured = spark.read.parquet(path)
+    looked_up = measured.select("row", F.explode("others").alias("code")).join(model, "code").groupBy("row").agg(
+        F.sum("bits").alias("more"))
+    bits = F.col("bits") + F.coalesce("more", F.lit(0.0))
+    return measured.drop("others").join(looked_up, "row", "left").withColumn(
+        "log_perplexity", F.when(F.col("size") > 0, -bits / F.col("size"))).drop("row", "size", "bits", "more")
 
 
-def judge(measured: DataFrame, width: float = 3.0, full_length: int = 64) -> DataFrame:
+def judge(measured: DataFrame, width: float = 1.5, full_length: int = 64) -> DataFrame:
     """Add ``base_failed`` and ``kept`` to measured documents.
 
     ``width`` is the distance of a band's ends from the quartiles, in quartile
@@ -204,8 +224,6 @@ def judge(measured: DataFrame, width: float = 3.0, full_length: int = 64) -> Dat
 def quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Every document's statistics, whether it fails the plain rules, and whether it is kept."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
-    path = new_work_dir(spark, "measured-texts")
-    measure(docs, fit_model(docs)).write.parquet(path)
-    return judge(spark.read.parquet(path)).select(
+    return judge(measure(docs, fit_model(docs))).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "log_perplexity", "lower", "upper")

@@ -337,13 +337,36 @@ def test_top_k_equals_brute_force(spark):
     assert {tuple(r) for r in got} == want
 
 
-def test_trigram_model_is_normalised(docs, nothing):
-    model = perplexity.fit_model(docs)
-    for context in (0, (ord("w") << 8) | ord("1"), 0x7F7F):
-        assert math.isclose(np.exp2(model.score((context << 8) + np.arange(256))).sum(), 1, rel_tol=1e-4)
-    measured = perplexity.judge(perplexity.measure(docs, model))
+def test_trigram_model_is_normalised(docs, nothing, tmp_path):
+    spark, path = docs.sparkSession, str(tmp_path / "counted")
+    perplexity.count_sequences(docs).write.parquet(path)
+    counted = {r["code"] for r in spark.read.parquet(path).collect()}
+    contexts = [0, int.from_bytes(b" w1"), int.from_bytes(b"5 w1"), 0x7F7F]
+    codes = [(c << 8) + b for c in contexts for b in range(256)]
+    spark.createDataFrame([(c, 0, 0) for c in codes if c not in counted], "code long, times long, n long").coalesce(
+        1).write.mode("append").parquet(path)
+    scored = perplexity.probabilities(spark.read.parquet(path))
+    sums = {r[0]: r[1] for r in scored.groupBy(F.shiftright("code", 8)).agg(F.sum("chance")).collect()}
+    for context in contexts:
+        assert math.isclose(sums[context], 1, rel_tol=1e-4)
+    measured = perplexity.judge(perplexity.measure(docs, perplexity.fit_model(docs)))
     assert measured.count() == len(texts())
-    assert perplexity.judge(perplexity.measure(nothing, model)).count() == 0
+    assert perplexity.judge(perplexity.measure(nothing, perplexity.fit_model(nothing))).count() == 0
+
+
+def test_language_model_learns_long_sequences_of_good_texts_only(spark):
+    good = " ".join(f"{a}{b}" for a in "abcdefgh" for b in "ijklmnop")
+    rows = [(0, good, "en", "s", 0), (1, "wxyz " * 40, "en", "s", 0), (2, None, "en", "s", 0)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    n = {r["code"]: r["n"] for r in perplexity.count_sequences(docs).collect()}
+    assert n[int.from_bytes(b"ai aj")] == 1
+    assert n[int.from_bytes(b"wxyz ")] == 0
+    model = perplexity.fit_model(docs)
+    sent, joined = ({r["doc_id"]: r["log_perplexity"] for r in perplexity.measure(docs, model, sent_sequences=most).collect()}
+                    for most in (1 << 20, 5))
+    assert sent[2] is None and joined[2] is None
+    assert all(math.isclose(sent[i], joined[i], rel_tol=1e-6) for i in (0, 1))
+    assert sent[0] < sent[1]
 
 
 def test_repeats_within_a_text():
