@@ -15,7 +15,7 @@ from sensorflow.plans.lake import Lake, RawLake
 from sensorflow.plans.loading import Warehouse, repair, stage_replacement, upsert
 from sensorflow.session import new_work_dir
 from sensorflow.sources.readings import latest_batch_hour
-from sensorflow.sources.target_table import TelemetryTable, compact, staged, with_origin
+from sensorflow.sources.target_table import TelemetryTable, compact, stage_marked, staged, with_origin
 
 
 def _evolved(lake: Lake, enriched: DataFrame):
@@ -62,7 +62,7 @@ def _upserted(spark: SparkSession, root: str, run_ts=None) -> tuple[Lake, Teleme
     lake = Lake(spark, root, run_ts)
     location = new_work_dir(spark, "upsert")
     table = TelemetryTable.create(spark, f"{location}/telemetry", lake.table("stored_telemetry"))
-    upsert(table, lake.enriched(), f"{location}/staging")
+    upsert(table, lake.enriched(), f"{location}/staging", lake.typed_readings())
     return lake, table
 
 
@@ -82,8 +82,9 @@ def merge_upsert_job(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
     repeated = staged(repeated_keys(source), f"{location}/repeated")
     present = staged(table.read().select(*settings.KEY_COLUMNS), f"{location}/present")
     copies = with_origin(merge_copies(present, source, table.schema(), repeated=repeated))
-    stage_replacement(table, copies, f"{location}/staging")
-    table.replace_partitions(f"{location}/staging", copies)
+    incoming = stage_marked(copies.withColumn("_outdated", F.lit(False)), f"{location}/staging")
+    stage_replacement(table, incoming, f"{location}/staging")
+    table.replace_partitions(f"{location}/staging")
     return table.read()
 
 
@@ -163,7 +164,9 @@ def withdraw_hours_job(spark: SparkSession, root: str, hours: list[str] | None =
     lake = Lake(spark, root, run_ts)
     wh = Warehouse.start(spark, lake)
     batches = sorted(r[0] for r in lake.batch_hours().collect())
-    wh.apply_once(wh.save_batches(lake.enriched(), batches), batches)
+    enriched = lake.enriched()
+    wh.save_batches(enriched, batches)
+    wh.apply_once(enriched, batches, lake.typed_readings())
     wh.withdraw(hours if hours is not None else [f"2026-04-10/{h:02d}" for h in range(24)])
     return wh.table.read()
 

@@ -1,10 +1,15 @@
 """The keyed target table: a catalog Parquet table partitioned by date and type.
 
-Plain Parquet has no row-level ``MERGE`` or ``DELETE``, so a change rewrites
-whole partitions: what is left of every touched partition is staged under the
-table's work folder beside the rows that come in, and then both are written over
-the old.  Staging lets the job overwrite a table it also reads, and writing the
-same staged content again finishes a write that was cut short.
+Plain Parquet has no row-level ``MERGE`` or ``DELETE``, so a change replaces
+whole partitions: what is left of every touched partition is written to a new
+folder, the rows that come in to another, and then the catalog is pointed at
+these folders.  No row is written twice, and a change that was cut short is
+finished by pointing at the same folders again.  Folders that no partition
+points at any more stay where they are.
+
+For this a partition has two layers in the catalog, ``LAYER_COLUMN``: 0 for rows
+that the last change left and those appended since, 1 for rows that it brought.
+Where the layers lie is also noted beside the table.
 
 The table's logical column order (which the catalog does not keep, as it
 moves partition columns last) is stored as a table property.  Name and
@@ -24,6 +29,7 @@ import json
 import time
 import uuid
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,15 +37,13 @@ from pyspark.sql import types as T
 
 from sensorflow import settings
 from sensorflow.operators.enrich import sized_for_broadcast
-from sensorflow.operators.tables import evolved_schema, latest_batch_rows, repeated_keys, resent_keys
+from sensorflow.operators.tables import evolved_schema, repeated_keys, resent_keys
 
 ORDER_PROPERTY = "sensorflow.column_order"
+LAYOUT_PROPERTY = "sensorflow.layout_ns"
 ORIGIN_COLUMN = "_origin_batch"
-PARTITION_SCHEMA = "event_date date, device_type string"
-RESENT_SCHEMA = "device_id string, event_ts timestamp_ntz, _latest string"
-
-# Rows have many equal or similar values, which this codec stores in about two thirds of the default's space.
-COMPRESSION = "zstd"
+LAYER_COLUMN = "_layer"
+LAYOUT_SCHEMA = "event_date date, device_type string, layer int, folder string"
 
 
 def _quote(name: str) -> str:
@@ -74,29 +78,35 @@ class TelemetryTable:
                name: str | None = None) -> "TelemetryTable":
         """Create the table at ``location`` from ``rows`` (their schema and content)."""
         name = name or f"telemetry_{uuid.uuid4().hex[:10]}"
-        (with_origin(rows).hint("rebalance", *settings.PARTITION_COLUMNS)
-         .write.mode("errorifexists").partitionBy(*settings.PARTITION_COLUMNS)
-         .option("path", location).option("compression", COMPRESSION).saveAsTable(name))
+        (with_origin(rows).withColumn(LAYER_COLUMN, F.lit(0)).hint("rebalance", *settings.PARTITION_COLUMNS)
+         .write.mode("errorifexists").partitionBy(*settings.PARTITION_COLUMNS, LAYER_COLUMN)
+         .option("path", location).option("compression", settings.COMPRESSION).saveAsTable(name))
         table = cls(spark, name, location)
         table._set_order([f.name for f in rows.schema.fields if f.name != ORIGIN_COLUMN])
         table._save_definition()
         misfiled_keys(rows).write.parquet(table.misfiled_path)
+        table._note_layout(spark.createDataFrame([], LAYOUT_SCHEMA))
         return table
 
     @classmethod
     def open(cls, spark: SparkSession, location: str) -> "TelemetryTable":
-        """The table created at ``location`` earlier, put into the catalog if it is missing there."""
+        """The table created at ``location`` earlier, put into the catalog if it is missing there.
+
+        Changes that other processes have made since are taken over.
+        """
         saved = spark.read.parquet(f"{location}-definition").orderBy(F.desc("saved_ns")).first()
         table = cls(spark, saved["name"], location)
         if not spark.catalog.tableExists(table.name):
             fields = T.StructType.fromJson(json.loads(saved["fields"])).fields
-            stored = [*fields, T.StructField(ORIGIN_COLUMN, T.StringType())]
+            stored = [*fields, T.StructField(ORIGIN_COLUMN, T.StringType()),
+                      T.StructField(LAYER_COLUMN, T.IntegerType())]
             spec = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in stored)
             folder = location.replace("\\", "\\\\").replace("'", "\\'")
-            spark.sql(f"CREATE TABLE {_quote(table.name)} ({spec}) USING parquet OPTIONS (compression '{COMPRESSION}') "
-                      f"PARTITIONED BY ({', '.join(settings.PARTITION_COLUMNS)}) LOCATION '{folder}'")
+            spark.sql(f"CREATE TABLE {_quote(table.name)} ({spec}) USING parquet OPTIONS (compression '{settings.COMPRESSION}') "
+                      f"PARTITIONED BY ({', '.join(settings.PARTITION_COLUMNS)}, {LAYER_COLUMN}) LOCATION '{folder}'")
             spark.sql(f"MSCK REPAIR TABLE {_quote(table.name)}")
             table._set_order([f.name for f in fields])
+        table._follow_layout()
         return table
 
     def _save_definition(self) -> None:
@@ -109,10 +119,11 @@ class TelemetryTable:
         self.spark.sql(f"ALTER TABLE {_quote(self.name)} SET TBLPROPERTIES "
                        f"('{ORDER_PROPERTY}' = '{','.join(columns)}')")
 
+    def _properties(self) -> dict[str, str]:
+        return {r[0]: r[1] for r in self.spark.sql(f"SHOW TBLPROPERTIES {_quote(self.name)}").collect()}
+
     def columns(self) -> list[str]:
-        props = {r[0]: r[1] for r in
-                 self.spark.sql(f"SHOW TBLPROPERTIES {_quote(self.name)}").collect()}
-        return props[ORDER_PROPERTY].split(",")
+        return self._properties()[ORDER_PROPERTY].split(",")
 
     def schema(self) -> T.StructType:
         physical = {f.name: f for f in self.spark.table(self.name).schema.fields}
@@ -147,7 +158,8 @@ class TelemetryTable:
 
     def append(self, rows: DataFrame) -> None:
         physical = self.spark.table(self.name).columns
-        with_origin(rows).select(*physical).write.insertInto(self.name, overwrite=False)
+        (with_origin(rows).withColumn(LAYER_COLUMN, F.lit(0)).select(*physical)
+         .write.insertInto(self.name, overwrite=False))
         self.note_misfiled(rows)
 
     def note_misfiled(self, rows: DataFrame) -> None:
@@ -170,43 +182,58 @@ class TelemetryTable:
         return here.unionByName(noted).join(keys, list(settings.KEY_COLUMNS), "left_semi")
 
     def stage_partitions(self, content: DataFrame, partitions: set[tuple], path: str,
-                         incoming: DataFrame | None = None) -> None:
-        """Stage the new ``content`` of the given partitions under the new folder ``path``.
+                         incoming: bool = False) -> None:
+        """Write the new ``content`` of the given partitions to the new folder ``path``.
 
-        ``incoming`` are more rows of these partitions, which are not written
-        again: they lie in :func:`stage_incoming`'s folder, or the caller gives
-        them to :meth:`replace_partitions`.  Partitions that are left without a
-        row are listed beside the content.
+        With ``incoming``, the rows that :func:`stage_incoming` has written for
+        ``path`` belong to it too.  Where the layers of each partition will lie
+        is listed beside the content.
         """
-        filled = partitions_of(staged(content, path))
-        if incoming is None:
-            stage_incoming(self.spark.createDataFrame([], self.stored_schema()), path)
-        else:
-            filled |= partitions_of(incoming)
-        self.spark.createDataFrame(sorted(partitions - filled, key=str), PARTITION_SCHEMA).write.parquet(
-            f"{path}-emptied")
-
-    def replace_partitions(self, path: str, incoming: DataFrame | None = None) -> None:
-        """Write the partitions staged under ``path`` over the table's; others stay as they are."""
-        schema = self.stored_schema()
-        rows = self.spark.read.schema(schema).parquet(path).unionByName(
-            staged_incoming(self.spark, schema, path) if incoming is None else incoming)
-        physical = self.spark.table(self.name).columns
-        with overwrite_mode(self.spark, "dynamic"):
-            rows.select(*physical).write.insertInto(self.name, overwrite=True)
-        emptied = self.spark.read.schema(PARTITION_SCHEMA).parquet(f"{path}-emptied").collect()
-        if emptied:
-            data_columns = [c for c in physical if c not in settings.PARTITION_COLUMNS]
-            nothing = f"nothing_{uuid.uuid4().hex[:10]}"
-            rows.where(F.lit(False)).select(*data_columns).createOrReplaceTempView(nothing)
-            try:
-                with overwrite_mode(self.spark, "static"):
-                    for date, kind in emptied:
-                        self.spark.sql(
-                            f"INSERT OVERWRITE TABLE {_quote(self.name)} PARTITION "
-                            f"(event_date = {_literal(date)}, device_type = {_literal(kind)}) SELECT * FROM {nothing}")
-            finally:
-                self.spark.catalog.dropTempView(nothing)
+        _write_partitions(content, path)
+        kept = _folders(self.spark, path)
+        new = _folders(self.spark, f"{path}-incoming", "not _outdated") if incoming else {}
+        layout = []
+        for number, key in enumerate(sorted(partitions | set(new), key=str)):
+            # A partition that keeps nothing gets an empty folder, so that rows appended later don't meet its old ones.
+            layout.append((*key, 0, kept.get(key, f"{path}-empty/{number}")))
+            layout.append((*key, 1, new.get(key)))
+        self.spark.createDataFrame(layout, LAYOUT_SCHEMA).coalesce(1).write.parquet(f"{path}-layout")
+
+    def replace_partitions(self, path: str) -> None:
+        """Put the partitions staged for ``path`` in place of the table's; others stay as they are."""
+        layout = self.spark.read.schema(LAYOUT_SCHEMA).parquet(f"{path}-layout")
+        self._note_layout(layout)
+        self._follow_layout()
+
+    def drop_layer(self, partitions: set[tuple]) -> None:
+        """Leave the given partitions with only the rows of their first layer."""
+        self._note_layout(self.spark.createDataFrame([(*key, 1, None) for key in partitions], LAYOUT_SCHEMA))
+        self._follow_layout()
+
+    @property
+    def layout_path(self) -> str:
+        return f"{self.location}-layout"
+
+    def _note_layout(self, layout: DataFrame) -> None:
+        layout.withColumn("noted_ns", F.lit(time.time_ns())).coalesce(1).write.mode("append").parquet(self.layout_path)
+
+    def _follow_layout(self) -> None:
+        """Point the catalog's partitions at the folders noted since it last did so."""
+        seen = int(self._properties().get(LAYOUT_PROPERTY, 0))
+        notes = self.spark.read.schema(f"{LAYOUT_SCHEMA}, noted_ns long").parquet(self.layout_path)
+        layers = (notes.where(F.col("noted_ns") > seen).groupBy(*settings.PARTITION_COLUMNS, "layer")
+                  .agg(F.max(F.struct("noted_ns", "folder")).alias("last")).collect())
+        if not layers:
+            return
+        table = f"ALTER TABLE {_quote(self.name)}"
+        specs = [(f"PARTITION (event_date = {_literal(r['event_date'])}, device_type = {_literal(r['device_type'])}, "
+                  f"{LAYER_COLUMN} = {r['layer']})", r["last"]["folder"]) for r in layers]
+        self.spark.sql(f"{table} DROP IF EXISTS {', '.join(spec for spec, _ in specs)}")
+        placed = [f"{spec} LOCATION {_literal(folder)}" for spec, folder in specs if folder is not None]
+        if placed:
+            self.spark.sql(f"{table} ADD {' '.join(placed)}")
+        latest = max(r["last"]["noted_ns"] for r in layers)
+        self.spark.sql(f"{table} SET TBLPROPERTIES ('{LAYOUT_PROPERTY}' = '{latest}')")
         self.spark.catalog.refreshTable(self.name)
 
 
@@ -238,26 +265,44 @@ def partitions_of(rows: DataFrame) -> set[tuple]:
 
 def staged(rows: DataFrame, path: str) -> DataFrame:
     """``rows`` written to the new folder ``path`` and read from there."""
-    rows.write.mode("errorifexists").option("compression", COMPRESSION).parquet(path)
+    rows.write.mode("errorifexists").option("compression", settings.COMPRESSION).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def stage_incoming(rows: DataFrame, path: str) -> DataFrame:
-    """Stage rows of any number of batches for the load at ``path``; returns those of each key's latest batch.
+def _write_partitions(rows: DataFrame, path: str, *first: str) -> None:
+    """Write rows to the new folder ``path``, with a folder for each of the table's partitions."""
+    (rows.write.mode("errorifexists").option("compression", settings.COMPRESSION)
+     .partitionBy(*first, *settings.PARTITION_COLUMNS).parquet(path))
+
+
+def _folders(spark: SparkSession, path: str, where: str = "true") -> dict[tuple, str]:
+    """The folder of each partition that has rows below ``path``."""
+    rows = spark.read.schema("event_date date, device_type string, _outdated boolean").parquet(path).where(where)
+    files = rows.select(*settings.PARTITION_COLUMNS, "_metadata.file_path").distinct().collect()
+    return {(date, kind): unquote(file).rsplit("/", 1)[0] for date, kind, file in files}
+
+
+def stage_incoming(rows: DataFrame, path: str, arrivals: DataFrame | None = None) -> DataFrame:
+    """Write the rows that the load at ``path`` brings, of any number of batches; returns those of each key's latest.
 
-    Older rows of a key stay in the folder but are never read into the table.
+    Older rows of a key lie in a folder of their own, which never becomes part
+    of the table.  ``arrivals`` has the key and origin of all rows, where that
+    is had for less than from the rows themselves.
     """
-    spark, schema = rows.sparkSession, rows.schema
-    rows = staged(rows, f"{path}-incoming")
-    repeated = staged(repeated_keys(rows), f"{path}-repeated")
-    staged(resent_keys(rows, batch=ORIGIN_COLUMN, repeated=repeated), f"{path}-resent")
-    return staged_incoming(spark, schema, path)
+    keys = list(settings.KEY_COLUMNS)
+    arrivals = (rows if arrivals is None else arrivals).select(*keys, ORIGIN_COLUMN)
+    repeated = staged(repeated_keys(arrivals), f"{path}-repeated")
+    resent = staged(resent_keys(arrivals, batch=ORIGIN_COLUMN, repeated=repeated), f"{path}-resent")
+    marked = rows.join(sized_for_broadcast(resent, settings.BROADCAST_MAX_KEYS), keys, "left").select(
+        *rows.columns, F.coalesce(F.col(ORIGIN_COLUMN) < F.col("_latest"), F.lit(False)).alias("_outdated"))
+    return stage_marked(marked, path)
 
 
-def staged_incoming(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
-    """The rows that :func:`stage_incoming` staged for the load at ``path``."""
-    return latest_batch_rows(spark.read.schema(schema).parquet(f"{path}-incoming"), batch=ORIGIN_COLUMN,
-                             resent=spark.read.schema(RESENT_SCHEMA).parquet(f"{path}-resent"))
+def stage_marked(rows: DataFrame, path: str) -> DataFrame:
+    """Write the rows that the load at ``path`` brings; returns those not marked ``_outdated``."""
+    _write_partitions(rows, f"{path}-incoming", "_outdated")
+    return (rows.sparkSession.read.schema(rows.schema).parquet(f"{path}-incoming").where("not _outdated")
+            .select(*[c for c in rows.columns if c != "_outdated"]))
 
 
 def rows_in_partitions(rows: DataFrame, partitions) -> DataFrame:
@@ -270,7 +315,7 @@ def rows_in_partitions(rows: DataFrame, partitions) -> DataFrame:
     on_dates = F.col("event_date").isin(dates)
     if any(d is None for d, _ in partitions):
         on_dates = on_dates | F.col("event_date").isNull()
-    chosen = rows.sparkSession.createDataFrame(partitions, "_date date, _type string")
+    chosen = F.broadcast(rows.sparkSession.createDataFrame(partitions, "_date date, _type string"))
     same = (rows["event_date"].eqNullSafe(chosen["_date"])
             & rows["device_type"].eqNullSafe(chosen["_type"]))
     return rows.where(on_dates).join(chosen, same, "left_semi")
@@ -305,6 +350,7 @@ def compact(table: TelemetryTable, staging_path: str, partitions=None,
         "_file", F.pmod(F.xxhash64(*content.columns), F.col("_files")))
     files = sizes.agg(F.sum("_files")).first()[0] or 1
     with overwrite_mode(spark, "dynamic"):
-        (dealt.repartition(files, *settings.PARTITION_COLUMNS, "_file")
+        (dealt.withColumn(LAYER_COLUMN, F.lit(0)).repartition(files, *settings.PARTITION_COLUMNS, "_file")
          .select(*spark.table(table.name).columns).write.insertInto(table.name, overwrite=True))
     spark.catalog.refreshTable(table.name)
+    table.drop_layer(partitions_of(content))

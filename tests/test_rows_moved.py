@@ -21,6 +21,24 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_table_reads_incoming_rows_where_they_were_first_written(spark):
+    columns = "device_id string, event_ts timestamp_ntz, device_type string, value double, event_date date"
+    stored = spark.createDataFrame([("A", ONE, "soil", 1.0, DAY), ("B", ONE, "air: 5%/+", 2.0, DAY)], columns)
+    location = new_work_dir(spark, "test-moved")
+    table = TelemetryTable.create(spark, f"{location}/t", stored)
+    batch = spark.createDataFrame([("h1", "B", ONE, "soil", 3.0, DAY), ("h1", "C", ONE, None, 4.0, DAY)], f"batch_hour string, {columns}")
+    upsert(table, batch, f"{location}/s")
+    files = {r.value: r.file_path for r in spark.table(table.name).select("value", "_metadata.file_path").collect()}
+    assert sorted(files) == [1.0, 3.0, 4.0]
+    assert all("/s-incoming/" in files[value] for value in (3.0, 4.0)), files
+    # The partition that B left is empty, and what is appended to it later doesn't meet its old rows.
+    table.append(spark.createDataFrame([("D", TWO, "air: 5%/+", 5.0, DAY)], columns))
+    assert sorted(r.value for r in table.read().collect()) == [1.0, 3.0, 4.0, 5.0]
+    spark.sql(f"DROP TABLE {table.name}")
+    again = TelemetryTable.open(spark, f"{location}/t")
+    assert sorted(r.value for r in again.read().where("device_type is null or device_type = 'soil'").collect()) == [1.0, 3.0, 4.0]
+
+
 def test_enriched_store_is_compressed_well(spark, small):
     path = new_work_dir(spark, "test-store")
     write_enriched(Lake(spark, small).enriched().where("batch_hour like '2026-04-1%'"), path)
