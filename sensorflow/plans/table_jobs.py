@@ -55,7 +55,7 @@ def append_by_name_job(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
     enriched = lake.enriched()
     stored, _, schema = _evolved(lake, enriched)
-    return append_by_name(delete_matching_keys(stored, enriched), conform(enriched, schema))
+    return append_by_name(delete_matching_keys(stored, lake.typed_readings()), conform(enriched, schema))
 
 
 def _upserted(spark: SparkSession, root: str, run_ts=None) -> tuple[Lake, TelemetryTable]:

@@ -39,6 +39,10 @@ def test_table_reads_incoming_rows_where_they_were_first_written(spark):
     assert sorted(r.value for r in again.read().where("device_type is null or device_type = 'soil'").collect()) == [1.0, 3.0, 4.0]
 
 
+def test_append_enriches_the_readings_once(spark, small):
+    assert plan_of(table_jobs.append_by_name_job(spark, small)).count("rangepartitioning") == 1
+
+
 def test_enriched_store_is_compressed_well(spark, small):
     path = new_work_dir(spark, "test-store")
     write_enriched(Lake(spark, small).enriched().where("batch_hour like '2026-04-1%'"), path)
