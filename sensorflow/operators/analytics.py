@@ -207,7 +207,8 @@ def anomaly_episodes(rows: DataFrame) -> DataFrame:
     per device-day plus earlier days); flagged rows sharing a run id form
     one episode, reduced by a grouped aggregate.
     """
-    marked = seq.flagged_runs(rows)
+    # The rows are saved in order, so only what an episode tells goes along.
+    marked = seq.flagged_runs(rows.select("device_id", "event_ts", "calibrated_temperature", "anomaly_flag"))
     return (marked.where("anomaly_flag").groupBy("device_id", "_run")
             .agg(F.min("event_ts").alias("episode_start"), F.max("event_ts").alias("episode_end"),
                  F.count(F.lit(1)).alias("readings"),

@@ -43,6 +43,13 @@ def test_append_enriches_the_readings_once(spark, small):
     assert plan_of(table_jobs.append_by_name_job(spark, small)).count("rangepartitioning") == 1
 
 
+def test_episodes_save_only_what_they_tell(spark, small, monkeypatch):
+    saved, in_chunks = [], sequences.in_chunks
+    monkeypatch.setattr(sequences, "in_chunks", lambda rows, *a: saved.append(rows.columns) or in_chunks(rows, *a))
+    analytics.anomaly_episodes(Lake(spark, small).flagged().where("device_id is not null and event_ts is not null"))
+    assert saved == [["device_id", "event_ts", "calibrated_temperature", "anomaly_flag"]]
+
+
 def test_enriched_store_is_compressed_well(spark, small):
     path = new_work_dir(spark, "test-store")
     write_enriched(Lake(spark, small).enriched().where("batch_hour like '2026-04-1%'"), path)
