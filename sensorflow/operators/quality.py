@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from sensorflow import settings
 from sensorflow.functions.scalar import nan_to_null, timestamp_literal
-from sensorflow.operators.enrich import utc_now
+from sensorflow.operators.enrich import sized_for_broadcast, utc_now
 
 ISSUE_COLUMNS = ("issue_type", "column", "count", "description")
 CALIBRATED = ("calibrated_temperature", "calibrated_humidity")
@@ -154,17 +154,26 @@ def outlier_rows(df: DataFrame, column: str, low: float | None, high: float | No
     return df.where(cond)
 
 
-def quarantine_reasons(readings: DataFrame, scope=(settings.BATCH_COLUMN,)) -> DataFrame:
+def first_of_repeated(readings: DataFrame, scope=(settings.BATCH_COLUMN,)) -> DataFrame:
+    """Non-null keys that several rows of a batch have, with the smallest file position (``_first_row``)."""
+    key = ["device_id", "event_ts"]
+    return (readings.where(F.col("device_id").isNotNull() & F.col("event_ts").isNotNull())
+            .groupBy(*scope, *key).agg(F.min(settings.ROW_COLUMN).alias("_first_row"), F.count(F.lit(1)).alias("_n"))
+            .where("_n > 1").drop("_n"))
+
+
+def quarantine_reasons(readings: DataFrame, scope=(settings.BATCH_COLUMN,), repeated: DataFrame | None = None) -> DataFrame:
     """Tag each typed reading with the first failing null or duplicate rule.
 
     A duplicate repeats the key of a row of its batch with a smaller file
-    position; the earliest row of each key is the one that loads.  The
-    earliest position per key comes from a grouped aggregate joined back,
-    so a very common key is reduced map-side instead of sorted in one task.
+    position; the earliest row of each key is the one that loads.  Only keys
+    are compared (:func:`first_of_repeated`, ``repeated`` if the caller has
+    saved it); the readings meet just the repeated ones and stay where they
+    are while those can be broadcast.
     """
     key = ["device_id", "event_ts"]
-    first = (readings.where(F.col("device_id").isNotNull() & F.col("event_ts").isNotNull())
-             .groupBy(*scope, *key).agg(F.min(settings.ROW_COLUMN).alias("_first_row")))
+    first = sized_for_broadcast(first_of_repeated(readings, scope) if repeated is None else repeated,
+                                settings.BROADCAST_MAX_KEYS)
     tagged = readings.join(first, on=[*scope, *key], how="left")
     reason = (F.when(F.col("device_id").isNull(), "null_device_id")
               .when(F.col("event_ts").isNull(), "null_event_ts")

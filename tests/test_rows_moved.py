@@ -55,3 +55,9 @@ def test_enriched_store_is_compressed_well(spark, small):
     write_enriched(Lake(spark, small).enriched().where("batch_hour like '2026-04-1%'"), path)
     files = [r[0] for r in spark.read.parquet(path).select("_metadata.file_name").distinct().collect()]
     assert files and all(f.endswith(".zstd.parquet") for f in files)
+
+
+def test_readings_stay_where_they_are_in_quarantine(spark, small):
+    readings = Lake(spark, small).typed_readings()
+    assert "hashpartitioning" not in plan_of(quarantine_reasons(
+        readings, repeated=first_of_repeated(readings).localCheckpoint()))
