@@ -61,3 +61,11 @@ def test_readings_stay_where_they_are_in_quarantine(spark, small):
     readings = Lake(spark, small).typed_readings()
     assert "hashpartitioning" not in plan_of(quarantine_reasons(
         readings, repeated=first_of_repeated(readings).localCheckpoint()))
+
+
+def test_run_reports_are_made_once_for_both_deliveries(spark, small, monkeypatch):
+    plans, append = [], report_jobs.append_history
+    monkeypatch.setattr(report_jobs, "append_history",
+                        lambda s, path, reports: plans.append(plan_of(reports)) or append(s, path, reports))
+    report_jobs.run_history_append_job(spark, small)
+    assert len(plans) == 2 and not any("Aggregate" in p for p in plans)
